@@ -62,7 +62,7 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     bounds = staged.groupBy(*keys).agg(
         F.percentile_approx("_ov", fractions, accuracy).alias("_bounds"))
     if keys:
-        joined = staged.join(bounds, keys, "left")
+        joined = join_keys(staged, bounds, keys, "left")
     else:
         joined = staged.crossJoin(F.broadcast(bounds))  # exactly one row
     bucket = F.when(F.col("_ov").isNull(), F.lit(buckets)).otherwise(
@@ -70,6 +70,21 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     return joined.withColumn(BUCKET, bucket).drop("_bounds", "_ov")
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+              how: str = "left") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL key is a group of its own)."""
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right)
+    renamed = right.select(*[F.col(k).alias("_rk_" + k) for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed["_rk_" + k])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*["_rk_" + k for k in keys])
+
+
 def _group_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
@@ -100,7 +115,7 @@ def with_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
     b = b.withColumn("_local", local)
     offsets = bucket_offsets(b, keys).select(*keys, BUCKET, "_off")
-    return (b.join(offsets, keys + [BUCKET], "left")
+    return (join_keys(b, offsets, keys + [BUCKET], "left")
             .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
             .select(*df.columns, out))
 
@@ -134,7 +149,7 @@ def _fill_bucketed(b: DataFrame, keys: list[str], order_by: list[str], value: st
     carry_w = _group_window(keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     carry = edge.withColumn("_carry", F.last("_edge", ignorenulls=True).over(carry_w)) \
                 .select(*keys, BUCKET, "_carry")
-    return (b.join(carry, keys + [BUCKET], "left")
+    return (join_keys(b, carry, keys + [BUCKET], "left")
             .withColumn(out, F.coalesce(F.col("_run"), F.col("_carry")))
             .drop("_run", "_carry"))
 
@@ -148,7 +163,7 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     local = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
     b = b.withColumn("_local", local)
     offsets = bucket_offsets(b, keys).select(*keys, BUCKET, "_off")
-    b = (b.join(offsets, keys + [BUCKET], "left")
+    b = (join_keys(b, offsets, keys + [BUCKET], "left")
          .withColumn("_pos", F.col("_off") + F.col("_local")).drop("_off", "_local")
          .withColumn("_pv", F.when(F.col(value).isNotNull(), F.struct(
              F.col("_pos").alias("p"), F.col(value).cast("double").alias("v")))))
@@ -190,7 +205,8 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str,
         Window.partitionBy(*keys, BUCKET).orderBy("value")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranks = (counts.withColumn("_local", below)
-             .join(offsets.select(*keys, BUCKET, "_off"), keys + [BUCKET], "left")
+             .transform(lambda d: join_keys(d, offsets.select(*keys, BUCKET, "_off"),
+                                            keys + [BUCKET], "left"))
              .withColumn("_before", F.col("_off") + F.col("_local"))
              .drop("_off", "_local"))
     groups = offsets.groupBy(*keys).agg(F.sum("_bn").alias("_n"))
@@ -211,14 +227,12 @@ def values_at_ranks(vr: ValueRanks, targets: DataFrame) -> DataFrame:
     on (group, bucket), so a huge group is spread over its buckets.
     """
     keys = vr.keys
-    if keys:
-        paired = targets.join(vr.offsets, keys, "inner")
-    else:  # one group: a few targets against at most ``buckets`` offset rows
-        paired = targets.crossJoin(vr.offsets)
+    # With no keys this pairs a few targets with at most ``buckets`` offset rows.
+    paired = join_keys(targets, vr.offsets, keys, "inner")
     located = paired.where(
         (F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_bn"))) \
         .drop("_off", "_bn")
-    hit = located.join(vr.ranks, keys + [BUCKET], "inner").where(
+    hit = join_keys(located, vr.ranks, keys + [BUCKET], "inner").where(
         (F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_cnt")))
     return hit.drop(BUCKET, "_cnt", "_before")
 
