@@ -100,17 +100,22 @@ def bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
             .withColumn("_n", F.sum("_bn").over(_group_window(keys))))
 
 
-def with_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+def _lead_number(df: DataFrame, first) -> Column:
+    return sort_number(df, first) if isinstance(first, str) else first.cast("double")
+
+
+def with_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence,
                    out: str = "pos", buckets: int | None = None) -> DataFrame:
     """Zero-based position of each row within its group in ``order_by`` order.
 
-    ``order_by`` must make the order total up to rows that are identical in every
-    column that matters (re-sent copies), so any tie order gives the same answer.
+    ``order_by`` holds names or sort expressions; the first must be an ascending name
+    or numeric expression (it decides the buckets). The order must be total up to rows
+    that are identical in every column that matters, so any tie order gives one answer.
     """
     keys, order_by = list(keys), list(order_by)
     spark = df.sparkSession
     buckets = buckets or default_buckets(spark)
-    b = with_buckets(df, keys, sort_number(df, order_by[0]), buckets)
+    b = with_buckets(df, keys, _lead_number(df, order_by[0]), buckets)
     local = F.row_number().over(
         Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
     b = b.withColumn("_local", local)
