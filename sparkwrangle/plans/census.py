@@ -34,7 +34,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_space(c: Column) -> Column:
     """Trim white space and no-break spaces at both ends."""
-    return F.regexp_replace(c, r"^[\s ]+|[\s ]+$", "")
+    return F.regexp_replace(c, r"^[\s\u00A0]+|[\s\u00A0]+$", "")
 
 
 def parse_count(c: Column) -> Column:
