@@ -786,3 +786,64 @@ SELECT zone_id, source, CAST(ts AS DATE) AS activity_date, COUNT(*) AS activitie
   UNION ALL
   SELECT pickup_zone_id, 'delivery', created_at FROM delivery_orders) GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- monthly load
+
+
+def _month_table_schema():
+    from pyspark.sql import types as T
+    from sparkwrangle.sources.tables import SCHEMAS
+    return T.StructType(SCHEMAS["taxi_trips"].fields + [T.StructField("pickup_date", T.DateType())])
+
+
+def load_month(spark: SparkSession, raw_path: str, table_dir: str, quarantine_dir: str,
+               month_start: str = DEFAULT_MONTH) -> DataFrame:
+    """Validate one month of raw trips, quarantine bad rows, publish clean rows by day.
+
+    Raw files are read under the declared schema. A row is valid when its pickup lies in
+    the month and its dropoff is later; re-sent copies (same trip_id) are kept once.
+    Clean rows are staged first and then published with a dynamic partition overwrite of
+    the month's pickup_date partitions, so a rerun replaces the month without duplicates
+    and a failed run leaves the published month as it was.
+    """
+    import uuid
+
+    from sparkwrangle.sources.tables import SCHEMAS
+
+    raw = spark.read.schema(SCHEMAS["taxi_trips"]).parquet(raw_path)
+    start, end = dt.month_range(month_start)
+    pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
+    in_window = F.coalesce(dt.in_range(pickup, start, end), F.lit(False))
+    ordered = F.coalesce(dropoff > pickup, F.lit(False))
+    reason = (F.when(~in_window, F.lit("pickup outside the month"))
+              .when(~ordered, F.lit("dropoff not after pickup")))
+    tagged = raw.withColumn("reason", reason)
+    (tagged.where(F.col("reason").isNotNull())
+     .withColumn("month", F.lit(month_start[:7]))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(quarantine_dir))
+    clean = (tagged.where(F.col("reason").isNull()).drop("reason")
+             .dropDuplicates(["trip_id"]).withColumn("pickup_date", F.to_date(PICKUP)))
+    stage = f"{table_dir}/_staging/{uuid.uuid4().hex}"
+    clean.write.mode("overwrite").partitionBy("pickup_date").parquet(stage)
+    (spark.read.parquet(stage).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date").parquet(table_dir))
+    first = F.to_date(F.lit(month_start))
+    return (spark.read.schema(_month_table_schema()).parquet(table_dir)
+            .where((F.col("pickup_date") >= first) & (F.col("pickup_date") < F.add_months(first, 1))))
+
+
+def trip_month_load_job(spark: SparkSession, data_dir: str, month_start: str = DEFAULT_MONTH) -> DataFrame:
+    from sparkwrangle.session import run_dir
+    from sparkwrangle.sources.tables import table_path
+    base = run_dir(spark, "trip_month_load")
+    return load_month(spark, table_path(data_dir, "taxi_trips"), f"{base}/trips",
+                      f"{base}/quarantine", month_start)
+
+
+TRIP_MONTH_LOAD_SQL = """
+SELECT DISTINCT ON (trip_id) *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM taxi_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-12-01' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01'
+  AND tpep_dropoff_datetime > tpep_pickup_datetime
+"""
