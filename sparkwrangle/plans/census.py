@@ -150,3 +150,20 @@ def indicator_transpose(rows: DataFrame, labels: Sequence[str] = INDICATORS,
 
 def census_indicator_transpose_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_transpose(_rows(spark, data_dir))
+
+
+CENSUS_INDICATOR_TRANSPOSE_SQL = r"""
+WITH s AS (SELECT * FROM census_sheet_rows WHERE sheet = 'indicators'),
+p AS (SELECT file_name, u.v AS period, u.i AS i FROM s,
+      LATERAL (SELECT unnest(cells) AS v, generate_subscripts(cells, 1) AS i) u WHERE row_no = 0 AND u.i > 1),
+v AS (SELECT file_name,
+             regexp_replace(regexp_replace(lower(replace(cells[1], '\xa0', ' ')), '[^\p{L}\p{N}]+', '_', 'g'), '^_+|_+$', '', 'g') AS label,
+             u.v AS value, u.i AS i FROM s,
+      LATERAL (SELECT unnest(cells) AS v, generate_subscripts(cells, 1) AS i) u WHERE row_no > 0 AND u.i > 1)
+SELECT p.file_name, trim(p.period)::INT AS period,
+       MAX(CASE WHEN label = 'crude_birth_rate' THEN NULLIF(trim(value), '')::DOUBLE END) AS crude_birth_rate,
+       MAX(CASE WHEN label = 'crude_death_rate' THEN NULLIF(trim(value), '')::DOUBLE END) AS crude_death_rate,
+       MAX(CASE WHEN label = 'natural_increase' THEN NULLIF(trim(value), '')::DOUBLE END) AS natural_increase,
+       MAX(CASE WHEN label = 'marriages_thousands' THEN NULLIF(trim(value), '')::DOUBLE END) AS marriages_thousands
+FROM p JOIN v ON p.file_name = v.file_name AND p.i = v.i GROUP BY 1, 2
+"""

@@ -267,3 +267,9 @@ def housing_text_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame
     write_text_records(complete_task(_samples(spark, data_dir), "housing"), folder)
     return read_text_records(spark, folder)
 
+
+
+HOUSING_TEXT_ROUND_TRIP_SQL = """
+SELECT (ROW_NUMBER() OVER (ORDER BY sample_id) - 1)::BIGINT AS record_no, features, target FROM model_samples
+WHERE task = 'housing' AND NOT list_contains(list_transform(features, lambda x: x IS NULL), true)
+"""
