@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.operators import summaries
+from sparkwrangle.operators.features import regression_metrics
 from sparkwrangle.sources.tables import read_table
 
 PEAK_HOURS = (11, 12, 13, 18, 19, 20)
@@ -82,16 +83,7 @@ WHERE delivery_time < lower_fence OR delivery_time > upper_fence
 
 def error_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """MAE, RMSE, MSLE, RMSLE and R squared over rows where both values are numbers."""
-    y, p = F.col(actual), F.col(predicted)
-    kept = df.where(y.isNotNull() & p.isNotNull() & ~F.isnan(y) & ~F.isnan(p))
-    stats = kept.agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.abs(p - y)).alias("mae"),
-        F.avg(F.pow(p - y, 2)).alias("mse"),
-        F.avg(F.pow(F.log1p(p) - F.log1p(y), 2)).alias("msle"),
-        F.sum(F.pow(p - y, 2)).alias("_sse"), F.var_pop(y).alias("_var"))
-    return stats.select(
-        "n", "mae", F.sqrt("mse").alias("rmse"), "msle", F.sqrt("msle").alias("rmsle"),
-        (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_var") * F.col("n"))).alias("r2"))
+    return regression_metrics(df, actual, predicted)
 
 
 def delivery_error_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

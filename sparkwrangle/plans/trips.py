@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.functions import bits, datetime as dt
 from sparkwrangle.operators import missing, ordering, summaries
+from sparkwrangle.operators.aggregates import describe
 from sparkwrangle.sources.tables import read_table
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -390,29 +391,6 @@ SELECT trip_id, total_amount, threshold FROM taxi_trips, t WHERE total_amount >
 DESCRIBE_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount"]
 
 
-def describe(df: DataFrame, columns: Sequence[str], decimals: int = 1) -> DataFrame:
-    """count, mean, std, min, 25%, 50%, 75%, max per column, rounded half to even.
-
-    The columns are unpivoted once so one pass computes every column's statistics.
-    """
-    columns = list(columns)
-    long = missing.melt_values(df, [], columns, cast="double").where(F.col("value").isNotNull())
-    basic = long.groupBy("variable").agg(
-        F.count(F.lit(1)).cast("double").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    qs = ordering.exact_quantiles(long, ["variable"], "value", [0.25, 0.5, 0.75])
-    quart = qs.groupBy("variable").agg(*[
-        F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
-        for q, name in ((0.25, "25%"), (0.5, "50%"), (0.75, "75%"))])
-    stats = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
-    wide = basic.join(quart, "variable", "left")
-    stat_long = wide.unpivot(["variable"], stats, "stat", "v")
-    return (stat_long.groupBy("stat").pivot("variable", columns)
-            .agg(F.first(F.bround("v", decimals)))
-            .select("stat", *[F.col(c).cast("double") for c in columns]))
-
-
 def trip_fare_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(_trips(spark, data_dir), DESCRIBE_COLUMNS)
 
