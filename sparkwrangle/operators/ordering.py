@@ -104,6 +104,26 @@ def _lead_number(df: DataFrame, first) -> Column:
     return sort_number(df, first) if isinstance(first, str) else first.cast("double")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate feeds several branches (a window pass and its per-bucket
+    summary), so the source is scanned once and recovery after a lost executor reads
+    the copy instead of recomputing the whole lineage.
+    """
+    from sparkwrangle.session import work_dir
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _bucketed_window(df: DataFrame, keys: list[str], order_by: list, buckets: int | None) -> DataFrame:
+    """Rows with ``_bucket`` and ``_local`` (position inside the bucket), materialised."""
+    buckets = buckets or default_buckets(df.sparkSession)
+    b = with_buckets(df, keys, _lead_number(df, order_by[0]), buckets)
+    local = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
+    return materialize(b.withColumn("_local", local))
+
+
 def with_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence,
                    out: str = "pos", buckets: int | None = None) -> DataFrame:
     """Zero-based position of each row within its group in ``order_by`` order.
@@ -113,18 +133,23 @@ def with_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence,
     that are identical in every column that matters, so any tie order gives one answer.
     """
     keys, order_by = list(keys), list(order_by)
-    spark = df.sparkSession
-    buckets = buckets or default_buckets(spark)
-    b = with_buckets(df, keys, _lead_number(df, order_by[0]), buckets)
-    local = F.row_number().over(
-        Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
-    b = b.withColumn("_local", local)
-    offsets = bucket_offsets(b, keys).select(*keys, BUCKET, "_off")
-    return (join_keys(b, offsets, keys + [BUCKET], "left")
+    w = _bucketed_window(df, keys, order_by, buckets)
+    offsets = bucket_offsets(w, keys).select(*keys, BUCKET, "_off")
+    return (join_keys(w, offsets, keys + [BUCKET], "left")
             .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
             .select(*df.columns, out))
 
 
+def _carry(edges: DataFrame, keys: list[str], edge: str, forward: bool, out: str) -> DataFrame:
+    """Per (group, bucket): the nearest non-NULL ``edge`` of an earlier (later) bucket.
+
+    ``edges`` has one row per group and bucket, so this window is small.
+    """
+    border = F.col(BUCKET) if forward else F.col(BUCKET).desc()
+    w = _group_window(keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    return edges.select(*keys, BUCKET, F.last(edge, ignorenulls=True).over(w).alias(out))
+
+
 def fill_along(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
                out: str, forward: bool = True, buckets: int | None = None) -> DataFrame:
     """Fill NULLs of ``value`` from the nearest earlier (or later) non-NULL row of the group.
@@ -132,55 +157,54 @@ def fill_along(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], valu
     ``value`` may be any type, structs included; the result goes to ``out``.
     """
     keys, order_by = list(keys), list(order_by)
-    buckets = buckets or default_buckets(df.sparkSession)
-    b = with_buckets(df, keys, sort_number(df, order_by[0]), buckets)
-    filled = _fill_bucketed(b, keys, order_by, value, out, forward)
-    return filled.select(*df.columns, out)
-
-
-def _fill_bucketed(b: DataFrame, keys: list[str], order_by: list[str], value: str,
-                   out: str, forward: bool) -> DataFrame:
-    cols = [F.col(c) for c in order_by]
-    order = cols if forward else [c.desc() for c in cols]
-    running = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    w = _bucketed_window(df, keys, order_by, buckets)
+    local = F.col("_local") if forward else F.col("_local").desc()
+    running = (Window.partitionBy(*keys, BUCKET).orderBy(local)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    b = b.withColumn("_run", F.last(value, ignorenulls=True).over(running))
-    key_struct = F.struct(*cols)
+    run = w.withColumn("_run", F.last(value, ignorenulls=True).over(running))
     known = F.col(value).isNotNull()
     pick = F.max_by if forward else F.min_by
-    edge = b.groupBy(*keys, BUCKET).agg(
-        pick(F.when(known, F.col(value)), F.when(known, key_struct)).alias("_edge"))
-    border = F.col(BUCKET) if forward else F.col(BUCKET).desc()
-    carry_w = _group_window(keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    carry = edge.withColumn("_carry", F.last("_edge", ignorenulls=True).over(carry_w)) \
-                .select(*keys, BUCKET, "_carry")
-    return (join_keys(b, carry, keys + [BUCKET], "left")
+    edges = w.groupBy(*keys, BUCKET).agg(
+        pick(F.when(known, F.col(value)), F.when(known, F.col("_local"))).alias("_edge"))
+    carry = _carry(edges, keys, "_edge", forward, "_carry")
+    return (join_keys(run, carry, keys + [BUCKET], "left")
             .withColumn(out, F.coalesce(F.col("_run"), F.col("_carry")))
-            .drop("_run", "_carry"))
+            .select(*df.columns, out))
 
 
 def interpolate_linear(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                        value: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Linear interpolation in row position within each group; edge NULLs stay NULL."""
+    """Linear interpolation in row position within each group; edge NULLs stay NULL.
+
+    One bucketed pass numbers the rows; the nearest known (position, value) before and
+    after each row comes from running windows inside its bucket, or else from a carry
+    table with one row per group and bucket.
+    """
     keys, order_by = list(keys), list(order_by)
-    buckets = buckets or default_buckets(df.sparkSession)
-    b = with_buckets(df, keys, sort_number(df, order_by[0]), buckets)
-    local = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
-    b = b.withColumn("_local", local)
-    offsets = bucket_offsets(b, keys).select(*keys, BUCKET, "_off")
-    b = (join_keys(b, offsets, keys + [BUCKET], "left")
-         .withColumn("_pos", F.col("_off") + F.col("_local")).drop("_off", "_local")
-         .withColumn("_pv", F.when(F.col(value).isNotNull(), F.struct(
-             F.col("_pos").alias("p"), F.col(value).cast("double").alias("v")))))
-    # Positions are unique, so they break ties between copies consistently.
-    b = _fill_bucketed(b, keys, ["_pos"], "_pv", "_prev", True)
-    b = _fill_bucketed(b, keys, ["_pos"], "_pv", "_next", False)
-    p0, v0 = F.col("_prev.p"), F.col("_prev.v")
-    p1, v1 = F.col("_next.p"), F.col("_next.v")
-    interp = v0 + (v1 - v0) * (F.col("_pos") - p0) / (p1 - p0)
-    filled = F.when(F.col(value).isNotNull(), F.col(value).cast("double")) \
-              .when(p1 == p0, v0).otherwise(interp)
-    return b.withColumn(out, filled).select(*df.columns, out)
+    w = _bucketed_window(df, keys, order_by, buckets)
+    offsets = bucket_offsets(w, keys).select(*keys, BUCKET, "_off")
+    known = F.when(F.col(value).isNotNull(), F.struct(
+        (F.col("_off") + F.col("_local")).alias("p"), F.col(value).cast("double").alias("v")))
+    placed = join_keys(w, offsets, keys + [BUCKET], "left").withColumn("_pv", known)
+    part = Window.partitionBy(*keys, BUCKET)
+    fwd = part.orderBy(F.col("_local")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bwd = part.orderBy(F.col("_local").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (placed.withColumn("_prev_in", F.last("_pv", ignorenulls=True).over(fwd))
+            .withColumn("_next_in", F.last("_pv", ignorenulls=True).over(bwd)))
+    has = F.col("_pv").isNotNull()
+    edges = placed.groupBy(*keys, BUCKET).agg(
+        F.max_by(F.col("_pv"), F.when(has, F.col("_local"))).alias("_last"),
+        F.min_by(F.col("_pv"), F.when(has, F.col("_local"))).alias("_first"))
+    carry = join_keys(_carry(edges, keys, "_last", True, "_carry_prev"),
+                      _carry(edges, keys, "_first", False, "_carry_next"), keys + [BUCKET], "inner")
+    both = join_keys(runs, carry, keys + [BUCKET], "left")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_carry_prev"))
+    nxt = F.coalesce(F.col("_next_in"), F.col("_carry_next"))
+    pos = F.col("_off") + F.col("_local")
+    interp = prev["v"] + (nxt["v"] - prev["v"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"])
+    filled = (F.when(F.col(value).isNotNull(), F.col(value).cast("double"))
+              .when(nxt["p"] == prev["p"], prev["v"]).otherwise(interp))
+    return both.withColumn(out, filled).select(*df.columns, out)
 
 
 @dataclass
@@ -204,8 +228,8 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str,
     buckets = buckets or default_buckets(df.sparkSession)
     base = df.select(*keys, F.col(value).alias("value")).where(F.col("value").isNotNull())
     b = with_buckets(base, keys, F.col("value").cast("double"), buckets)
-    counts = b.groupBy(*keys, BUCKET, "value").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = bucket_offsets_from_counts(counts, keys)
+    counts = materialize(b.groupBy(*keys, BUCKET, "value").agg(F.count(F.lit(1)).alias("_cnt")))
+    offsets = materialize(bucket_offsets_from_counts(counts, keys))
     below = F.coalesce(F.sum("_cnt").over(
         Window.partitionBy(*keys, BUCKET).orderBy("value")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -284,7 +308,7 @@ def rows_at_positions(df: DataFrame, order_by: Sequence[str], start: int, stop:
     """
     order_by = list(order_by)
     buckets = buckets or default_buckets(df.sparkSession)
-    b = with_buckets(df, [], sort_number(df, order_by[0]), buckets)
+    b = materialize(with_buckets(df, [], _lead_number(df, order_by[0]), buckets))
     offsets = bucket_offsets(b, [])
     wanted = offsets.where((F.col("_off") < stop) & (F.col("_off") + F.col("_bn") > start)) \
                     .select(BUCKET, "_off")

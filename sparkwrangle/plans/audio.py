@@ -46,7 +46,7 @@ def audio_clip_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clips = _clips(spark, data_dir)
     clips.where(F.size("samples") == 0).select(
         "clip_id", "origin", "sr", F.lit("empty recording").alias("reason")).write.mode(
-        "overwrite").parquet(run_dir(spark, "audio_invalid"))
+        "errorifexists").parquet(run_dir(spark, "audio_invalid"))
     return clip_profile(clips)
 
 

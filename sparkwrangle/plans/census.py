@@ -78,7 +78,7 @@ def load_age_bands(rows: DataFrame, sheet: str = "age_bands") -> DataFrame:
 def census_sheet_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the age-band sheets, write the long table and read it back."""
     folder = run_dir(spark, "census_load")
-    load_age_bands(_rows(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    load_age_bands(_rows(spark, data_dir)).write.mode("errorifexists").parquet(folder)
     return spark.read.schema(_LOAD_SCHEMA).parquet(folder)
 
 

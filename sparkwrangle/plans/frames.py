@@ -52,7 +52,7 @@ def frame_decode_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "image_id", "video_id", "frame_no", "origin", "height", "width", "n_channels",
         F.when(F.col("data").isNull(), F.lit("no data")).otherwise(
             F.lit("data length does not match height x width x channels")).alias("reason"))
-    quarantine.write.mode("overwrite").parquet(run_dir(spark, "frame_quarantine"))
+    quarantine.write.mode("errorifexists").parquet(run_dir(spark, "frame_quarantine"))
     return im.decode_summary(frames)
 
 
@@ -326,7 +326,7 @@ def blend_overlays(frames: DataFrame, points: DataFrame, overlay: np.ndarray) ->
 def frame_keypoint_overlay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = _frames(spark, data_dir)
     pts = keypoints(frames)
-    blend_overlays(frames, pts, im.disc_overlay()).write.mode("overwrite").parquet(
+    blend_overlays(frames, pts, im.disc_overlay()).write.mode("errorifexists").parquet(
         run_dir(spark, "frame_overlays"))
     return pts
 

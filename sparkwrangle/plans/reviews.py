@@ -23,7 +23,7 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_by_split(reviews: DataFrame, folder: str) -> None:
     """Write the corpus partitioned by split, so a split filter reads only its files."""
-    reviews.write.mode("overwrite").partitionBy("split").parquet(folder)
+    reviews.write.mode("errorifexists").partitionBy("split").parquet(folder)
 
 
 def read_split_store(spark: SparkSession, folder: str) -> DataFrame:

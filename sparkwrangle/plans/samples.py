@@ -184,8 +184,8 @@ def model_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tumor_pipeline().fit(train)
     folder = run_dir(spark, "tumor_model")
     before = _score_binary(model, test, "_before")
-    before.write.mode("overwrite").parquet(folder + "/before")
-    model.write().overwrite().save(folder + "/model")
+    before.write.mode("errorifexists").parquet(folder + "/before")
+    model.write().save(folder + "/model")
     fresh = spark.newSession()
     loaded = PipelineModel.load(folder + "/model")
     again = _score_binary(loaded, _tumor_data(fresh, data_dir).where(
@@ -241,7 +241,7 @@ def write_text_records(samples: DataFrame, folder: str, parts: int = 4,
 
     ordered = samples.select("sample_id", "features", "target").repartitionByRange(
         parts, "sample_id").sortWithinPartitions("sample_id")
-    ordered.mapInPandas(run, "value string").write.mode("overwrite").text(folder)
+    ordered.mapInPandas(run, "value string").write.mode("errorifexists").text(folder)
 
 
 def read_text_records(spark: SparkSession, folder: str, n_features: int = 13) -> DataFrame:

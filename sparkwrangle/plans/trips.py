@@ -781,12 +781,12 @@ def load_month(spark: SparkSession, raw_path: str, table_dir: str, quarantine_di
 
     Raw files are read under the declared schema. A row is valid when its pickup lies in
     the month and its dropoff is later; re-sent copies (same trip_id) are kept once.
-    Clean rows are staged first and then published with a dynamic partition overwrite of
-    the month's pickup_date partitions, so a rerun replaces the month without duplicates
-    and a failed run leaves the published month as it was.
+    Clean rows are written, partitioned by pickup_date, as a new write-once run of the
+    table and only then committed as the month's current version; invalid rows go to
+    the quarantine table with a reason the same way. A rerun publishes a newer version
+    of the month (no duplicates, nothing deleted) and a failed run is never visible.
     """
-    import uuid
-
+    from sparkwrangle.sources import versions
     from sparkwrangle.sources.tables import SCHEMAS
 
     raw = spark.read.schema(SCHEMAS["taxi_trips"]).parquet(raw_path)
@@ -797,19 +797,24 @@ def load_month(spark: SparkSession, raw_path: str, table_dir: str, quarantine_di
     reason = (F.when(~in_window, F.lit("pickup outside the month"))
               .when(~ordered, F.lit("dropoff not after pickup")))
     tagged = raw.withColumn("reason", reason)
-    (tagged.where(F.col("reason").isNotNull())
-     .withColumn("month", F.lit(month_start[:7]))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(quarantine_dir))
+    part = f"month={month_start[:7]}"
+    run = versions.new_run_id()
+    versions.write_run(tagged.where(F.col("reason").isNotNull()), quarantine_dir, run)
+    versions.commit(spark, quarantine_dir, part, run)
     clean = (tagged.where(F.col("reason").isNull()).drop("reason")
              .dropDuplicates(["trip_id"]).withColumn("pickup_date", F.to_date(PICKUP)))
-    stage = f"{table_dir}/_staging/{uuid.uuid4().hex}"
-    clean.write.mode("overwrite").partitionBy("pickup_date").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date").parquet(table_dir))
-    first = F.to_date(F.lit(month_start))
-    return (spark.read.schema(_month_table_schema()).parquet(table_dir)
-            .where((F.col("pickup_date") >= first) & (F.col("pickup_date") < F.add_months(first, 1))))
+    versions.write_run(clean, table_dir, run, ["pickup_date"])
+    versions.commit(spark, table_dir, part, run)
+    return read_month(spark, table_dir, month_start)
+
+
+def read_month(spark: SparkSession, table_dir: str, month_start: str = DEFAULT_MONTH) -> DataFrame:
+    """The current published version of one month of clean trips."""
+    from sparkwrangle.sources import versions
+    run = versions.latest_run(spark, table_dir, f"month={month_start[:7]}")
+    if run is None:
+        return spark.createDataFrame([], _month_table_schema())
+    return spark.read.schema(_month_table_schema()).parquet(versions.run_path(table_dir, run))
 
 
 def trip_month_load_job(spark: SparkSession, data_dir: str, month_start: str = DEFAULT_MONTH) -> DataFrame:

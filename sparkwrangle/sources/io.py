@@ -50,7 +50,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str, header:
 
 
 def sink_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:
-    df.write.mode("overwrite").option("header", True).option("dateFormat", date_format).csv(path)
+    df.write.mode("errorifexists").option("header", True).option("dateFormat", date_format).csv(path)
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
@@ -65,7 +65,7 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
 
 def store_dataset_splits(df: DataFrame, path: str, split: str = "split") -> None:
     """Store a labelled dataset partitioned by split, so one split reads only its files."""
-    df.write.mode("overwrite").partitionBy(split).parquet(path)
+    df.write.mode("errorifexists").partitionBy(split).parquet(path)
 
 
 def split_sizes(df: DataFrame, split: str = "split") -> DataFrame:

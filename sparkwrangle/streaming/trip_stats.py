@@ -2,9 +2,11 @@
 
 The stream aggregates passenger and distance sums and row counts per pickup date in
 Spark's state store (the month filter bounds the keys to the days of one month, so no
-watermark is needed and late rows are never dropped). Each micro-batch upserts the
-changed dates into a table partitioned by pickup_date with a dynamic partition
-overwrite, which is idempotent when a batch is replayed after a failure.
+watermark is needed and late rows are never dropped). Each micro-batch writes the
+changed dates (with their full running totals) as a new write-once run of the output
+table and commits it; readers keep, per pickup_date, the row of the newest run. A batch
+replayed after a failure writes the same rows again, so the result does not change,
+and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkwrangle.plans.trips import DEFAULT_MONTH, PICKUP, in_month
+from sparkwrangle.sources import versions
 from sparkwrangle.sources.tables import SCHEMAS
 
 STATS_SCHEMA = T.StructType([
+    T.StructField("pickup_date", T.DateType()),
     T.StructField("total_passenger", T.LongType()), T.StructField("mean_passenger", T.DoubleType()),
-    T.StructField("total_distance", T.DoubleType()), T.StructField("mean_distance", T.DoubleType()),
-    T.StructField("pickup_date", T.DateType())])
+    T.StructField("total_distance", T.DoubleType()), T.StructField("mean_distance", T.DoubleType())])
+PART = "daily"
 
 
 def daily_sums(trips: DataFrame, month_start: str = DEFAULT_MONTH) -> DataFrame:
@@ -42,11 +46,12 @@ def start_daily_stats(spark: SparkSession, source_dir: str, table_dir: str, chec
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            "total_passenger", (F.col("total_passenger") / F.col("_rows")).alias("mean_passenger"),
-            "total_distance", (F.col("total_distance") / F.col("_rows")).alias("mean_distance"),
-            "pickup_date")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pickup_date").parquet(table_dir))
+            "pickup_date", "total_passenger",
+            (F.col("total_passenger") / F.col("_rows")).alias("mean_passenger"),
+            "total_distance", (F.col("total_distance") / F.col("_rows")).alias("mean_distance"))
+        run = versions.new_run_id(f"{batch_id:012d}-")
+        versions.write_run(out, table_dir, run)
+        versions.commit(batch.sparkSession, table_dir, PART, run)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
@@ -55,5 +60,8 @@ def start_daily_stats(spark: SparkSession, source_dir: str, table_dir: str, chec
 
 
 def read_daily_stats(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(STATS_SCHEMA).parquet(table_dir).select(
-        "pickup_date", "total_passenger", "mean_passenger", "total_distance", "mean_distance")
+    """Per pickup_date, the row of the newest committed batch (runs sort by batch id)."""
+    runs = versions.read_all_runs(spark, table_dir, PART, STATS_SCHEMA)
+    rest = [c for c in STATS_SCHEMA.fieldNames() if c != "pickup_date"]
+    newest = runs.groupBy("pickup_date").agg(F.max_by(F.struct(*rest), F.col("_run")).alias("_r"))
+    return newest.select("pickup_date", *[F.col(f"_r.{c}").alias(c) for c in rest])

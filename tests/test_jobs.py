@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.plans import audio, categories, census, exams, prices, reviews, samples, trips
 from sparkwrangle.sources import history, workbooks
-from sparkwrangle.sources.tables import read_table, table_path
+from sparkwrangle.sources.tables import SCHEMAS, read_table, table_path
 
 
 def _rows(df):
@@ -41,8 +41,9 @@ def test_price_upserts_in_any_order(spark, sf001, tmp_path):
     files = [r.source_file for r in bars.select("source_file").distinct().collect()]
     for f in sorted(files, reverse=True) + sorted(files):
         history.upsert(spark, table, bars.where(F.col("source_file") == f), prices.KEYS,
-                       prices.VERSION, "trade_month", F.date_format("trade_date", "yyyy-MM"))
-    got = spark.read.parquet(table).drop("trade_month").select(*bars.columns)
+                       prices.VERSION, "trade_month", F.date_format("trade_date", "yyyy-MM"),
+                       SCHEMAS["price_bars"])
+    got = history.read_current(spark, table, SCHEMAS["price_bars"])
     assert _rows(got) == want
 
 
