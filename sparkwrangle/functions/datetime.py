@@ -59,3 +59,29 @@ def hms_text(total_seconds: Column) -> Column:
     s = F.pmod(total_seconds, F.lit(60))
     text = F.format_string("%02d:%02d:%02d", h.cast("long"), m.cast("long"), s.cast("long"))
     return F.when(total_seconds >= 0, text)
+
+
+def parse_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Naive timestamp from text; NULL when the text does not match ``pattern``."""
+    return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+
+
+def parse_date(text: Column, pattern: str = "yyyyMMdd") -> Column:
+    """Date from compact or other patterned text (such as '20240430')."""
+    return F.to_date(F.try_to_timestamp(text, F.lit(pattern)))
+
+
+def make_datetime(year, month, day, hour=0, minute=0, second=0) -> Column:
+    """A naive timestamp from its parts (columns or numbers)."""
+    parts = [v if isinstance(v, Column) else F.lit(v) for v in (year, month, day, hour, minute, second)]
+    return F.make_timestamp_ntz(*parts)
+
+
+def truncate(ts: Column, unit: str) -> Column:
+    """Naive timestamp truncated to 'second', 'minute', 'hour', 'day' or 'month'."""
+    return F.date_trunc(unit, ts).cast("timestamp_ntz")
+
+
+def month_period(ts: Column) -> Column:
+    """The monthly period of a timestamp as the first day of its month."""
+    return F.trunc(F.to_date(ts), "month")

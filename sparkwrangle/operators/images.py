@@ -49,6 +49,36 @@ def gray(img: np.ndarray) -> np.ndarray:
     return ((299 * r + 587 * g + 114 * b + 500) // 1000).astype(np.uint8)
 
 
+def bgr_to_rgb(img: np.ndarray) -> np.ndarray:
+    """Swap the first and third channels (alpha, if any, stays last)."""
+    if img.shape[2] < 3:
+        return img
+    out = img.copy()
+    out[:, :, 0], out[:, :, 2] = img[:, :, 2], img[:, :, 0]
+    return out
+
+
+def to_tensor(img: np.ndarray) -> np.ndarray:
+    """Channel-first float32 values scaled to [0, 1]."""
+    return (img.astype(np.float32) / 255.0).transpose(2, 0, 1)
+
+
+def paste(img: np.ndarray, x0: int, y0: int, patch: np.ndarray | tuple) -> np.ndarray:
+    """Copy a patch (or fill a colour over a (w, h) box given as (w, h, colour)) at (x0, y0),
+    clipped at the frame borders."""
+    out = img.copy()
+    h, w, c = out.shape
+    if isinstance(patch, tuple):
+        pw, ph, colour = patch
+        patch = np.broadcast_to(np.array(colour, dtype=np.uint8)[:c], (ph, pw, c))
+    ph, pw = patch.shape[:2]
+    ya, yb = max(0, y0), min(h, y0 + ph)
+    xa, xb = max(0, x0), min(w, x0 + pw)
+    if ya < yb and xa < xb:
+        out[ya:yb, xa:xb] = patch[ya - y0:yb - y0, xa - x0:xb - x0]
+    return out
+
+
 def resize_area(img: np.ndarray, fx: int, fy: int) -> np.ndarray:
     """Integer shrink: each output pixel is its fx x fy block mean, halves to even."""
     h, w, c = img.shape

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwrangle.functions.numbers import floor_div
 from sparkwrangle.functions.strings import clean_label
 from sparkwrangle.session import run_dir
 from sparkwrangle.sources.tables import read_table
@@ -103,11 +104,6 @@ FROM y
 """
 
 
-def floor_div(a: Column, b: int) -> Column:
-    """Integer division rounding toward negative infinity (b > 0)."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
-
-
 def pyramid(long: DataFrame) -> DataFrame:
     """Male and female counts per region and band in thousands, the male side negated first."""
     mf = long.where(F.col("sex").isin("male", "female")).groupBy(

@@ -542,10 +542,11 @@ def zone_head_tail(trips: DataFrame, n: int = 5) -> DataFrame:
     slim = trips.select(*cols)
     asc = Window.partitionBy("pu_location_id").orderBy(F.col(PICKUP), F.col("trip_id"))
     desc = Window.partitionBy("pu_location_id").orderBy(F.col(PICKUP).desc(), F.col("trip_id").desc())
-    head = slim.withColumn("pos", F.row_number().over(asc) - 1).where(F.col("pos") < n) \
-               .withColumn("end", F.lit("head"))
-    tail = slim.withColumn("pos", F.row_number().over(desc) - 1).where(F.col("pos") < n) \
-               .withColumn("end", F.lit("tail"))
+    # A filter directly on row_number lets Spark cut each group to n rows before the shuffle.
+    head = slim.withColumn("_rn", F.row_number().over(asc)).where(F.col("_rn") <= n) \
+               .withColumn("pos", F.col("_rn") - 1).withColumn("end", F.lit("head"))
+    tail = slim.withColumn("_rn", F.row_number().over(desc)).where(F.col("_rn") <= n) \
+               .withColumn("pos", F.col("_rn") - 1).withColumn("end", F.lit("tail"))
     return head.unionByName(tail).select(
         "pu_location_id", "end", F.col("pos").cast("int"), "trip_id", PICKUP, "total_amount")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.functions import bits, datetime as dt, strings
 from sparkwrangle.plans.categories import shortest_text
-from sparkwrangle.plans.census import floor_div, parse_count, trim_space
+from sparkwrangle.functions.numbers import floor_div, parse_base
+from sparkwrangle.plans.census import parse_count, trim_space
 
 # Made-up names for the test, with odd spacing, punctuation and digits.
 NAMES = ["o'neil mc-donald a1b", "KIM  min-JUN ", "lee", "", "x", "ÉCOLE dé", None]
@@ -100,3 +101,24 @@ def test_shortest_text_matches_repr(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r.t for r in df.select(shortest_text(F.col("x")).alias("t")).collect()]
     assert got == [("" if v is None else repr(v)) for v in vals]
+
+
+def test_split_translate_slice_and_base(spark):
+    df = _one_col(spark, ["a-b-c", "x", None])
+    got = df.select(*strings.split_expand(F.col("s"), "-", 3), strings.slice_text(F.col("s"), 1, 3).alias("sl"),
+                    strings.translate_chars(F.col("s"), "ab", "AB").alias("tr")).collect()
+    assert [tuple(r) for r in got] == [("a", "b", "c", "-b", "A-B-c"), ("x", None, None, "", "x"),
+                                       (None, None, None, None, None)]
+    nums = _one_col(spark, ["0b1101", "-0b101", "111"]).select(parse_base(F.col("s"), 2).alias("v"))
+    assert [r.v for r in nums.collect()] == [13, -5, 7]
+
+
+def test_parse_and_truncate(spark):
+    df = _one_col(spark, ["20240430", "2024-04-30", None])
+    got = [r.d for r in df.select(dt.parse_date(F.col("s")).alias("d")).collect()]
+    assert got == [pydt.date(2024, 4, 30), None, None]
+    ts = spark.createDataFrame([(pydt.datetime(2024, 12, 5, 10, 11, 12, 345),)], "t timestamp_ntz")
+    r = ts.select(dt.truncate(F.col("t"), "second").alias("s"), dt.month_period(F.col("t")).alias("m"),
+                  dt.make_datetime(2024, 12, 5, 10).alias("mk")).first()
+    assert (r.s, r.m, r.mk) == (pydt.datetime(2024, 12, 5, 10, 11, 12), pydt.date(2024, 12, 1),
+                                pydt.datetime(2024, 12, 5, 10))

@@ -94,6 +94,8 @@ def test_png_round_trip():
     for c in (1, 3, 4):
         img = RNG.integers(0, 256, size=(5, 6, c), dtype=np.uint8)
         assert png.decode(png.encode(img.tobytes(), 5, 6, c)) == (5, 6, c, img.tobytes())
+        if c == 3:
+            assert png.decode(png.encode(img.tobytes(), 5, 6, c), bgr=False)[3] == img[:, :, ::-1].tobytes()
 
 
 def test_workbook_round_trip():
@@ -130,3 +132,23 @@ def test_frame_jobs_on_built_frames(spark, frame_df, tmp_path):
         assert (h, w, c, data) == (raw[i][5], raw[i][6], raw[i][7], raw[i][9])
     again = frames.export_png(frame_df, str(tmp_path / "png")).collect()
     assert sorted(r.path for r in again) == sorted(r.path for r in out.values())
+
+
+def test_colour_order_tensor_and_paste():
+    img = np.arange(2 * 2 * 3, dtype=np.uint8).reshape(2, 2, 3)
+    assert im.bgr_to_rgb(img)[0, 0].tolist() == [2, 1, 0]
+    t = im.to_tensor(img)
+    assert t.shape == (3, 2, 2) and t[2, 0, 0] == np.float32(2 / 255)
+    pasted = im.paste(np.zeros((4, 4, 1), np.uint8), 3, 3, (2, 2, (9,)))
+    assert pasted.sum() == 9 and pasted[3, 3, 0] == 9
+
+
+def test_png_files_read_back_through_spark_image_source(spark, frame_df, tmp_path):
+    from sparkwrangle.sources.io import scan_images
+    folder = str(tmp_path / "pngs")
+    written = {r.path.rsplit("/", 1)[-1]: r.image_id for r in frames.export_png(frame_df, folder).collect()}
+    back = scan_images(spark, folder + "/*").collect()
+    raw = {r[0]: r for r in _frame_rows()}
+    for r in back:
+        src = raw[written[r.origin.rsplit("/", 1)[-1]]]
+        assert (r.height, r.width, r.n_channels, bytes(r.data)) == (src[5], src[6], src[7], src[9])
