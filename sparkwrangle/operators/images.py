@@ -87,6 +87,20 @@ def resize_area(img: np.ndarray, fx: int, fy: int) -> np.ndarray:
     return np.round(blocks.mean(axis=(1, 3))).astype(np.uint8)
 
 
+def resize_linear(img: np.ndarray, out_w: int, out_h: int) -> np.ndarray:
+    """Bilinear resize with pixel centres aligned (edges repeated), rounded to bytes."""
+    h, w, c = img.shape
+    ys = np.clip((np.arange(out_h) + 0.5) * h / out_h - 0.5, 0, h - 1)
+    xs = np.clip((np.arange(out_w) + 0.5) * w / out_w - 0.5, 0, w - 1)
+    y0, x0 = np.floor(ys).astype(int), np.floor(xs).astype(int)
+    y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
+    fy, fx = (ys - y0)[:, None, None], (xs - x0)[None, :, None]
+    f = img.astype(np.float64)
+    top = f[y0][:, x0] * (1 - fx) + f[y0][:, x1] * fx
+    bot = f[y1][:, x0] * (1 - fx) + f[y1][:, x1] * fx
+    return np.clip(np.rint(top * (1 - fy) + bot * fy), 0, 255).astype(np.uint8)
+
+
 def crop(img: np.ndarray, x0: int, y0: int, x1: int, y1: int) -> np.ndarray:
     h, w, _ = img.shape
     xa, xb = max(0, min(x0, w)), max(0, min(x1, w))
@@ -382,9 +396,22 @@ def disc_overlay(size: int = 7, colour=(0, 0, 255)) -> np.ndarray:
 # ---------------------------------------------------------------- applying kernels
 
 
+MEDIA_BATCH_ROWS = 64
+
+
+def limit_batch_rows(spark, rows: int = MEDIA_BATCH_ROWS) -> None:
+    """Lower (never raise) the Arrow batch size: media rows are large, and a Python worker
+    holds a whole batch in memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(key, str(rows))
+
+
 def map_frames(frames: DataFrame, fn: Callable[[pd.Series], list[dict]],
                schema: T.StructType, columns=FRAME_COLUMNS) -> DataFrame:
     """Apply ``fn`` to each frame row (a pandas Series); it returns zero or more output rows."""
+    limit_batch_rows(frames.sparkSession)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

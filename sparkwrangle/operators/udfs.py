@@ -35,3 +35,15 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
         for pdf in batches:
             yield fn(pdf)
     return df.mapInPandas(run, schema)
+
+
+def batch_predict(make_predict_fn: Callable, return_type, batch_size: int = 64,
+                  input_tensor_shapes=None) -> Callable[..., Column]:
+    """Score a caller's model over a whole table in Arrow batches.
+
+    ``make_predict_fn`` builds the model once per Python worker and returns a function
+    from input arrays to outputs, as ``pyspark.ml.functions.predict_batch_udf`` expects.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    return predict_batch_udf(make_predict_fn, return_type=return_type, batch_size=batch_size,
+                             input_tensor_shapes=input_tensor_shapes)

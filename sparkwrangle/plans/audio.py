@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwrangle.operators.images import limit_batch_rows
 from sparkwrangle.session import run_dir, ship_package
 from sparkwrangle.sources.tables import read_table
 
@@ -25,6 +26,7 @@ _BLOCK = 256  # frames transformed together
 
 def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
+    limit_batch_rows(spark, 8)  # a clip can hold minutes of samples
     return read_table(spark, data_dir, "audio_clips")
 
 

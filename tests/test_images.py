@@ -152,3 +152,10 @@ def test_png_files_read_back_through_spark_image_source(spark, frame_df, tmp_pat
     for r in back:
         src = raw[written[r.origin.rsplit("/", 1)[-1]]]
         assert (r.height, r.width, r.n_channels, bytes(r.data)) == (src[5], src[6], src[7], src[9])
+
+
+def test_bilinear_resize_keeps_constant_and_corners():
+    flat = np.full((5, 7, 3), 42, dtype=np.uint8)
+    assert np.array_equal(im.resize_linear(flat, 10, 3), np.full((3, 10, 3), 42, dtype=np.uint8))
+    ramp = np.tile(np.arange(0, 200, 50, dtype=np.uint8), (2, 1))[:, :, None]
+    assert im.resize_linear(ramp, 4, 2)[:, :, 0].tolist() == ramp[:, :, 0].tolist()

@@ -128,3 +128,20 @@ def test_value_ranks_give_average_ranks(spark):
     vr = ordering.value_ranks(df, ["k"], "v", buckets=2)
     got = {(r.k, r.value): (r._before, r._cnt) for r in vr.ranks.collect()}
     assert got == {(1, 3.0): (0, 1), (1, 5.0): (1, 2), (2, 1.0): (0, 1)}
+
+
+def test_null_drops_and_fills(spark):
+    df = spark.createDataFrame([(1, None, "x", float("nan")), (2, 5, None, 1.0), (None, None, None, None)],
+                               "a long, b long, s string, f double")
+    assert [r.a for r in missing.drop_null_rows(df).collect()] == []
+    assert sorted(r.a or 0 for r in missing.drop_null_rows(df, "all").collect()) == [1, 2]
+    assert missing.drop_null_columns(df.where("a is not null"), "any").columns == ["a", "f"]  # NaN is a value
+    assert [r.a for r in missing.drop_nan_rows(df).collect()] == [2, None]
+    typed = missing.fill_typed(df, 0).collect()
+    assert [(r.a, r.b, r.s) for r in typed] == [(1, 0, "x"), (2, 5, None), (0, 0, None)]
+    lit = missing.fill_literal(df, "7", ["a", "s"]).collect()
+    assert [(r.a, r.s) for r in lit] == [(1, "x"), (2, "7"), (7, "7")]
+    mean = {r.a: r.b for r in missing.fill_statistic(df.where("a is not null"), ["b"], "mean").collect()}
+    assert mean == {1: 5.0, 2: 5.0}
+    mask = missing.null_mask(df).first()
+    assert tuple(mask) == (False, True, False, False)
