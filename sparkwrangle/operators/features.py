@@ -47,7 +47,10 @@ def minmax_scale(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     """Each column scaled to [0, 1] by its group's min and max (0 when flat)."""
     stats = df.groupBy(*keys).agg(*[F.min(c).alias(f"_lo_{c}") for c in columns],
                                   *[F.max(c).alias(f"_hi_{c}") for c in columns])
-    j = ordering.join_keys(df, stats, keys, "left") if keys else df.crossJoin(F.broadcast(stats))
+    if keys:
+        j = ordering.join_keys(df, stats, keys, "left")
+    else:  # one row of statistics, as scalar subqueries
+        j = df.withColumns({c: stats.select(c).scalar() for c in stats.columns})
     out = {c: F.when(F.col(f"_hi_{c}") == F.col(f"_lo_{c}"), F.lit(0.0)).otherwise(
         (F.col(c) - F.col(f"_lo_{c}")) / (F.col(f"_hi_{c}") - F.col(f"_lo_{c}"))) for c in columns}
     return j.withColumns(out).drop(*[f"_lo_{c}" for c in columns], *[f"_hi_{c}" for c in columns])

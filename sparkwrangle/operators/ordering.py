@@ -63,8 +63,8 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
         F.percentile_approx("_ov", fractions, accuracy).alias("_bounds"))
     if keys:
         joined = join_keys(staged, bounds, keys, "left")
-    else:
-        joined = staged.crossJoin(F.broadcast(bounds))  # exactly one row
+    else:  # one row: the boundaries enter the plan as a scalar subquery
+        joined = staged.withColumn("_bounds", bounds.select("_bounds").scalar())
     bucket = F.when(F.col("_ov").isNull(), F.lit(buckets)).otherwise(
         _bucket_of(F.col("_bounds"), F.col("_ov"), len(fractions)))
     return joined.withColumn(BUCKET, bucket).drop("_bounds", "_ov")
