@@ -29,12 +29,23 @@ def pre_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"({PRE_TOKEN})"), 1)
 
 
-def build_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 8000) -> DataFrame:
+def token_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """(token, n) for every distinct pre-token of the corpus, counted once and kept.
+
+    The vocabulary and the subword segmentation both start from this table, so the
+    texts are split only once for them.
+    """
+    from sparkwrangle.operators.ordering import materialize
+    toks = texts.select(F.explode(pre_tokens(F.col(text_col))).alias("token"))
+    return materialize(toks.groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+
+
+def build_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 8000,
+                     counts: DataFrame | None = None) -> DataFrame:
     """(token, id): specials, the ``size`` most frequent words, then characters and
     their continuation forms in code point order, skipping tokens already listed."""
     spark = texts.sparkSession
-    toks = texts.select(F.explode(pre_tokens(F.col(text_col))).alias("token"))
-    counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts if counts is not None else token_counts(texts, text_col)
     words = counts.where(F.col("token").rlike(WORD)).orderBy(
         F.col("n").desc(), F.col("token").asc()).limit(size)  # a top-k: distributed, bounded
     words = words.withColumn("_rank", F.row_number().over(
@@ -80,10 +91,18 @@ def wordpiece(word: str, vocab: dict[str, int], max_chars: int = 1 << 20) -> lis
     return out
 
 
-def segment_tokens(distinct_tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+MAX_VOCABULARY = 2_000_000
+
+
+def segment_tokens(distinct_tokens: DataFrame, vocab: DataFrame,
+                   max_entries: int = MAX_VOCABULARY) -> DataFrame:
     """(token, ids) for each distinct pre-token, segmented against the vocabulary."""
     spark = distinct_tokens.sparkSession
-    # The vocabulary is bounded (words parameter + alphabet); ship it once as a broadcast.
+    # The vocabulary is bounded (words parameter + alphabet); its size is checked before
+    # it is shipped once to every worker as a broadcast.
+    n = vocab.count()
+    if n > max_entries:
+        raise ValueError(f"vocabulary of {n} entries exceeds {max_entries}")
     mapping = {r.token: r.id for r in vocab.select("token", "id").collect()}
     shared = spark.sparkContext.broadcast(mapping)
 
@@ -100,10 +119,15 @@ def segment_tokens(distinct_tokens: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def encode(docs: DataFrame, vocab: DataFrame, id_col: str, text_col: str = "text",
-           max_len: int = 512) -> DataFrame:
-    """[CLS] ids [SEP], truncated to ``max_len`` (keeping [SEP]) and padded, with a mask."""
+           max_len: int = 512, counts: DataFrame | None = None) -> DataFrame:
+    """[CLS] ids [SEP], truncated to ``max_len`` (keeping [SEP]) and padded, with a mask.
+
+    ``counts`` (from ``token_counts`` over the same texts) supplies the distinct
+    pre-tokens to segment; without it they are found from the texts.
+    """
     toks = docs.select(id_col, F.posexplode(pre_tokens(F.col(text_col))).alias("_pos", "token"))
-    segs = segment_tokens(toks.select("token").distinct(), vocab)
+    distinct = counts.select("token") if counts is not None else toks.select("token").distinct()
+    segs = segment_tokens(distinct, vocab)
     joined = toks.join(segs, "token", "inner")
     grouped = joined.groupBy(id_col).agg(
         F.sort_array(F.collect_list(F.struct("_pos", "ids"))).alias("_parts"))

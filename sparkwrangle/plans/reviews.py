@@ -67,16 +67,18 @@ def review_tokenize_encode_job(spark: SparkSession, data_dir: str, max_len: int
                                size: int = VOCAB_SIZE) -> DataFrame:
     ship_package(spark)
     reviews = _reviews(spark, data_dir)
-    vocab = text.build_vocabulary(reviews, "text", size)
-    return text.encode(reviews, vocab, "review_id", "text", max_len)
+    counts = text.token_counts(reviews, "text")
+    vocab = text.build_vocabulary(reviews, "text", size, counts)
+    return text.encode(reviews, vocab, "review_id", "text", max_len, counts)
 
 
 def review_decode_tokens_job(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN,
                              size: int = VOCAB_SIZE) -> DataFrame:
     ship_package(spark)
     reviews = _reviews(spark, data_dir)
-    vocab = text.build_vocabulary(reviews, "text", size)
-    encoded = text.encode(reviews, vocab, "review_id", "text", max_len)
+    counts = text.token_counts(reviews, "text")
+    vocab = text.build_vocabulary(reviews, "text", size, counts)
+    encoded = text.encode(reviews, vocab, "review_id", "text", max_len, counts)
     return text.decode(encoded, vocab, "review_id")
 
 
