@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -40,18 +41,29 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per Spark context)."""
+    """Make this package importable in Python workers (once per Spark context).
+
+    The package is zipped in memory, written into the shared work folder through the
+    cluster's file system and added with ``addPyFile``; nothing goes to a folder that
+    only one machine sees.
+    """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="sparkwrangle-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w") as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(path)
+    content = buf.getvalue()
+    target = f"{run_dir(spark, 'pyfiles')}/sparkwrangle.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    out.write(bytearray(content))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
