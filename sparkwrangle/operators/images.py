@@ -243,20 +243,84 @@ def polygon_area(points: list[tuple[int, int]]) -> float:
     return float(abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))) / 2)
 
 
-def outer_contours(mask: np.ndarray) -> list[dict]:
-    """Outer outline of each 8-connected foreground component with area and box."""
-    lab = _label(mask > 0)
-    out = []
-    for i, v in enumerate(np.unique(lab[lab > 0])):
-        pts = _trace(lab == v)
-        ys = [p[0] for p in pts]
-        xs = [p[1] for p in pts]
-        out.append({"contour_id": i, "n_points": len(pts), "area": polygon_area(pts),
-                    "x": min(xs), "y": min(ys), "w": max(xs) - min(xs) + 1,
-                    "h": max(ys) - min(ys) + 1})
+def _label4(mask: np.ndarray) -> np.ndarray:
+    """4-connected labels of a boolean mask (0 outside), by min-propagation."""
+    h, w = mask.shape
+    big = h * w + 1
+    lab = np.where(mask, np.arange(1, h * w + 1).reshape(h, w), big)
+    while True:
+        pad = np.pad(lab, 1, mode="constant", constant_values=big)
+        nb = np.minimum.reduce([pad[1:1 + h, 1:1 + w], pad[:h, 1:1 + w], pad[2:, 1:1 + w],
+                                pad[1:1 + h, :w], pad[1:1 + h, 2:]])
+        new = np.where(mask, np.minimum(lab, nb), big)
+        if np.array_equal(new, lab):
+            return np.where(mask, lab, 0)
+        lab = new
+
+
+def _compress(points: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Keep only the points where the chain changes direction."""
+    if len(points) < 3:
+        return points
+    keep = []
+    n = len(points)
+    for i, p in enumerate(points):
+        a, c = points[i - 1], points[(i + 1) % n]
+        if (p[0] - a[0], p[1] - a[1]) != (c[0] - p[0], c[1] - p[1]):
+            keep.append(p)
+    return keep or points[:1]
+
+
+def contours(mask: np.ndarray, mode: str = "external", approx: str = "none") -> list[dict]:
+    """Outlines of a binary mask: foreground components (8-connected) and, for ``list``
+    and ``tree``, their holes (4-connected background regions off the border).
+
+    ``tree`` gives each outline its parent (a hole's parent is the component around it,
+    a component's parent the hole it sits in); ``approx='simple'`` keeps only the
+    corners of straight runs.
+    """
+    fg = mask > 0
+    lab = _label(fg)
+    bg = _label4(~fg)
+    h, w = fg.shape
+    border = set(np.unique(np.concatenate([bg[0], bg[-1], bg[:, 0], bg[:, -1]]))) - {0}
+    out: list[dict] = []
+    ids: dict[tuple[str, int], int] = {}
+    for v in np.unique(lab[lab > 0]):
+        ids[("fg", int(v))] = len(ids)
+    holes = [int(v) for v in np.unique(bg[bg > 0]) if int(v) not in border]
+    if mode != "external":
+        for v in holes:
+            ids[("hole", v)] = len(ids)
+    for (kind, v), cid in ids.items():
+        region = (lab == v) if kind == "fg" else (bg == v)
+        pts = _trace(region)
+        ys, xs = np.nonzero(region)
+        y0, x0 = int(ys.min()), int(xs[ys == ys.min()].min())
+        parent = -1
+        if mode == "tree":
+            if kind == "fg" and x0 > 0 and bg[y0, x0 - 1] in holes:
+                parent = ids.get(("hole", int(bg[y0, x0 - 1])), -1)
+            elif kind == "hole":
+                around = lab[y0 - 1, x0] if y0 > 0 else 0
+                parent = ids.get(("fg", int(around)), -1)
+        elif kind == "fg" and mode == "external" and x0 > 0 and bg[y0, x0 - 1] in holes:
+            continue  # inside a hole: not an outer outline
+        if approx == "simple":
+            pts = _compress(pts)
+        out.append({"contour_id": cid, "parent_id": parent, "hole": kind == "hole",
+                    "n_points": len(pts), "area": polygon_area(pts),
+                    "x": int(xs.min()), "y": int(ys.min()),
+                    "w": int(xs.max() - xs.min() + 1), "h": int(ys.max() - ys.min() + 1)})
     return out
 
 
+def outer_contours(mask: np.ndarray) -> list[dict]:
+    """Outer outline of each top-level 8-connected foreground component with area and box."""
+    keep = ("contour_id", "n_points", "area", "x", "y", "w", "h")
+    return [{k: c[k] for k in keep} for c in contours(mask, "external")]
+
+
 def canny(g: np.ndarray, low: float, high: float) -> np.ndarray:
     """Edges: 3 x 3 Sobel, L1 magnitude, 4-direction non-maximum suppression, hysteresis."""
     f = np.pad(g.astype(np.float64), 1, mode="reflect")

@@ -159,3 +159,19 @@ def test_bilinear_resize_keeps_constant_and_corners():
     assert np.array_equal(im.resize_linear(flat, 10, 3), np.full((3, 10, 3), 42, dtype=np.uint8))
     ramp = np.tile(np.arange(0, 200, 50, dtype=np.uint8), (2, 1))[:, :, None]
     assert im.resize_linear(ramp, 4, 2)[:, :, 0].tolist() == ramp[:, :, 0].tolist()
+
+
+def test_contour_modes_on_a_ring():
+    m = np.zeros((12, 12), dtype=np.uint8)
+    m[2:10, 2:10] = 255
+    m[4:8, 4:8] = 0      # a hole
+    m[5:7, 5:7] = 255    # an island inside the hole
+    outer = im.contours(m, "external")
+    assert len(outer) == 1 and outer[0]["w"] == 8
+    tree = {(c["hole"], c["w"]): c for c in im.contours(m, "tree")}
+    ring, hole, island = tree[(False, 8)], tree[(True, 4)], tree[(False, 2)]
+    assert ring["parent_id"] == -1 and hole["parent_id"] == ring["contour_id"]
+    assert island["parent_id"] == hole["contour_id"]
+    assert all(c["parent_id"] == -1 for c in im.contours(m, "list"))
+    simple = im.contours(m, "external", "simple")[0]
+    assert simple["n_points"] == 4 and simple["area"] == outer[0]["area"] == 49.0
