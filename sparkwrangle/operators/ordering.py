@@ -1,15 +1,17 @@
 """Order-dependent work that stays parallel when one group is huge.
 
 A window partitioned only by a group key runs each group in one task, and a window with
-no key at all runs the whole table in one task. Every helper here first cuts each group
+no key at all runs the whole table in one task. Every helper here cuts each big group
 into ordered *range buckets* (boundaries from ``percentile_approx``), works inside
 ``(group, bucket)`` partitions, and then carries results across buckets through a small
-per-bucket table (one row per group and bucket). Results are exact: the approximate
-boundaries only decide how the work is split, never what it returns.
+per-bucket table (one row per group and bucket). Groups small enough for one task stay
+whole. Results are exact: the approximate boundaries only decide how the work is split,
+never what it returns.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -19,12 +21,8 @@ from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 _FINE = 64  # boundaries per step of the two-level bucket lookup
-
-
-def default_buckets(spark: SparkSession) -> int:
-    """Buckets per group: follows ``spark.sql.shuffle.partitions``, between 8 and 4096."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(4096, n))
+SPLIT_ROWS = 2_000_000  # groups with more rows than this are cut into buckets
+MAX_BUCKETS = 4096
 
 
 def sort_number(df: DataFrame, name: str) -> Column:
@@ -51,22 +49,42 @@ def _bucket_of(bounds: Column, v: Column, n_bounds: int) -> Column:
 
 
 def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
-                 buckets: int, accuracy: int = 10000) -> DataFrame:
+                 buckets: int | None = None, accuracy: int = 10000,
+                 split_rows: int | None = None) -> DataFrame:
     """Add ``_bucket``: the ordered range bucket of ``order_value`` within its group.
 
-    Equal order values always share a bucket, NULL order values go to the last bucket.
+    Only groups with more than ``split_rows`` rows are split. Without an explicit
+    ``buckets``, one small aggregate finds the largest group: if none is big, every row
+    gets bucket 0 and no boundaries are computed; otherwise big groups get
+    ceil(largest / split_rows) buckets (at most 4096) from ``percentile_approx`` over
+    their rows only. An explicit ``buckets`` splits every group that many ways.
+    Equal order values share a bucket; NULL order values come first (bucket -1).
     """
     keys = list(keys)
-    fractions = [i / buckets for i in range(1, buckets)]
     staged = df.withColumn("_ov", order_value)
-    bounds = staged.groupBy(*keys).agg(
-        F.percentile_approx("_ov", fractions, accuracy).alias("_bounds"))
+    if buckets is not None and split_rows is None:
+        split_rows = 0
+    split_rows = SPLIT_ROWS if split_rows is None else split_rows
+    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
+    if buckets is None:
+        biggest = sizes.agg(F.max("_gn")).first()[0] or 0  # one number
+        if biggest <= split_rows:
+            return staged.withColumn(BUCKET, F.when(F.col("_ov").isNull(), F.lit(-1))
+                                     .otherwise(F.lit(0))).drop("_ov")
+        buckets = min(MAX_BUCKETS, max(2, math.ceil(biggest / max(split_rows, 1))))
+    fractions = [i / buckets for i in range(1, buckets)]
     if keys:
+        hot = sizes.where(F.col("_gn") > split_rows).select(*keys)
+        src = join_keys(staged, hot, keys, "left_semi")
+        bounds = src.groupBy(*keys).agg(
+            F.percentile_approx("_ov", fractions, accuracy).alias("_bounds"))
         joined = join_keys(staged, bounds, keys, "left")
-    else:  # one row: the boundaries enter the plan as a scalar subquery
+    else:  # one group: its boundaries enter the plan as a scalar subquery
+        bounds = staged.agg(F.percentile_approx("_ov", fractions, accuracy).alias("_bounds"))
         joined = staged.withColumn("_bounds", bounds.select("_bounds").scalar())
-    bucket = F.when(F.col("_ov").isNull(), F.lit(buckets)).otherwise(
-        _bucket_of(F.col("_bounds"), F.col("_ov"), len(fractions)))
+    bucket = (F.when(F.col("_ov").isNull(), F.lit(-1))
+              .when(F.col("_bounds").isNull(), F.lit(0))
+              .otherwise(_bucket_of(F.col("_bounds"), F.col("_ov"), len(fractions))))
     return joined.withColumn(BUCKET, bucket).drop("_bounds", "_ov")
 
 
@@ -118,7 +136,6 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def _bucketed_window(df: DataFrame, keys: list[str], order_by: list, buckets: int | None) -> DataFrame:
     """Rows with ``_bucket`` and ``_local`` (position inside the bucket), materialised."""
-    buckets = buckets or default_buckets(df.sparkSession)
     b = with_buckets(df, keys, _lead_number(df, order_by[0]), buckets)
     local = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
     return materialize(b.withColumn("_local", local))
@@ -225,7 +242,6 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str,
                 buckets: int | None = None) -> ValueRanks:
     """Count each distinct non-NULL ``value`` per group and the rows below it, in parallel."""
     keys = list(keys)
-    buckets = buckets or default_buckets(df.sparkSession)
     base = df.select(*keys, F.col(value).alias("value")).where(F.col("value").isNotNull())
     b = with_buckets(base, keys, F.col("value").cast("double"), buckets)
     counts = materialize(b.groupBy(*keys, BUCKET, "value").agg(F.count(F.lit(1)).alias("_cnt")))
@@ -307,7 +323,6 @@ def rows_at_positions(df: DataFrame, order_by: Sequence[str], start: int, stop:
     buckets has at most ``buckets`` rows, so broadcasting it is bounded.
     """
     order_by = list(order_by)
-    buckets = buckets or default_buckets(df.sparkSession)
     b = materialize(with_buckets(df, [], _lead_number(df, order_by[0]), buckets))
     offsets = bucket_offsets(b, [])
     wanted = offsets.where((F.col("_off") < stop) & (F.col("_off") + F.col("_bn") > start)) \

@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkwrangle.operators import missing, ordering
 
@@ -145,3 +146,23 @@ def test_null_drops_and_fills(spark):
     assert mean == {1: 5.0, 2: 5.0}
     mask = missing.null_mask(df).first()
     assert tuple(mask) == (False, True, False, False)
+
+
+def test_adaptive_split_of_hot_groups_only(spark, frame, monkeypatch):
+    """With a low split threshold only the dominant group is cut; results stay exact."""
+    monkeypatch.setattr(ordering, "SPLIT_ROWS", 40)
+    b = ordering.with_buckets(frame, ["g"], F.col("t").cast("double"))
+    per_group = {r.g: r.n for r in b.groupBy("g").agg(F.countDistinct("_bucket").alias("n")).collect()}
+    assert per_group["hot"] > 1 and per_group["single"] == 1
+    got = ordering.with_positions(frame, ["g"], ["t", "id"], "pos").collect()
+    want = {}
+    for g, rs in _by_group(_rows()).items():
+        for p, r in enumerate(rs):
+            want.setdefault((g, r[0]), set()).add(p)
+    seen = {}
+    for r in got:
+        seen.setdefault((r.g, r.id), set()).add(r.pos)
+    assert seen == want
+    q = {(r.g, r.q): r.quantile for r in ordering.exact_quantiles(frame, ["g"], "x", [0.5]).collect()}
+    xs = sorted(r[4] for r in _rows() if r[1] == "hot")
+    assert math.isclose(q[("hot", 0.5)], float(np.quantile(xs, 0.5)))
