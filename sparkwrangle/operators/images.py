@@ -475,6 +475,8 @@ def limit_batch_rows(spark, rows: int = MEDIA_BATCH_ROWS) -> None:
 def map_frames(frames: DataFrame, fn: Callable[[pd.Series], list[dict]],
                schema: T.StructType, columns=FRAME_COLUMNS) -> DataFrame:
     """Apply ``fn`` to each frame row (a pandas Series); it returns zero or more output rows."""
+    from sparkwrangle.session import ship_package
+    ship_package(frames.sparkSession)
     limit_batch_rows(frames.sparkSession)
     names = [f.name for f in schema.fields]
 

@@ -97,7 +97,9 @@ MAX_VOCABULARY = 2_000_000
 def segment_tokens(distinct_tokens: DataFrame, vocab: DataFrame,
                    max_entries: int = MAX_VOCABULARY) -> DataFrame:
     """(token, ids) for each distinct pre-token, segmented against the vocabulary."""
+    from sparkwrangle.session import ship_package
     spark = distinct_tokens.sparkSession
+    ship_package(spark)
     # The vocabulary is bounded (words parameter + alphabet); its size is checked before
     # it is shipped once to every worker as a broadcast.
     n = vocab.count()

@@ -98,6 +98,7 @@ def stft_summary(clips: DataFrame) -> DataFrame:
                         "clip_id": int(clip_id), "frame": (start + rows).astype(np.int32),
                         "peak_bin": peak.astype(np.int32), "peak_hz": peak * float(sr) / N_FFT,
                         "peak_magnitude": mag[rows, peak], "energy": (mag ** 2).sum(axis=1)})
+    ship_package(clips.sparkSession)
     return clips.select("clip_id", "sr", "samples").mapInPandas(run, _STFT_SCHEMA)
 
 
@@ -157,6 +158,7 @@ def mel_db(clips: DataFrame, n_mels: int = N_MELS, amin: float = 1e-10, top_db:
                     yield pd.DataFrame({"clip_id": int(clip_id),
                                         "frame": np.arange(start, start + len(d), dtype=np.int32),
                                         "mel_db": list(d)})
+    ship_package(clips.sparkSession)
     return clips.select("clip_id", "sr", "samples").mapInPandas(run, _MEL_SCHEMA)
 
 

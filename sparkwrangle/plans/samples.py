@@ -239,6 +239,7 @@ def write_text_records(samples: DataFrame, folder: str, parts: int = 4,
                 out.append(" ".join(vals[FIRST_LINE:] + [repr(float(target))]))
             yield pd.DataFrame({"value": out})
 
+    ship_package(samples.sparkSession)
     ordered = samples.select("sample_id", "features", "target").repartitionByRange(
         parts, "sample_id").sortWithinPartitions("sample_id")
     ordered.mapInPandas(run, "value string").write.mode("errorifexists").text(folder)

@@ -137,6 +137,8 @@ def _decode_wav(content: bytes) -> tuple[int, np.ndarray]:
 
 def scan_audio(spark: SparkSession, path: str, glob: str = "*.wav") -> DataFrame:
     """A folder of PCM WAV files as (origin, sr, mono samples), decoded inside tasks."""
+    from sparkwrangle.session import ship_package
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,6 +153,8 @@ def scan_audio(spark: SparkSession, path: str, glob: str = "*.wav") -> DataFrame
 
 def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """A folder of .xlsx workbooks as (file_name, sheet, row_no, cells), parsed in tasks."""
+    from sparkwrangle.session import ship_package
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     schema = "file_name string, sheet string, row_no long, cells array<string>"
 
