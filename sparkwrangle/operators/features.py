@@ -58,12 +58,17 @@ def minmax_scale(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 def sequence_windows(df: DataFrame, keys: Sequence[str], order_by: str, features: Sequence[str],
                      label: str, size: int = 10) -> DataFrame:
-    """Windows of ``size`` consecutive rows per series, labelled with the next row's value."""
+    """Windows of ``size`` consecutive rows per series, labelled with the next row's value.
+
+    Adds ``window`` (rows as arrays of doubles), ``label`` and ``label_<order_by>``, the
+    order value of the labelling row; series with ``size`` rows or fewer give no window.
+    """
     w = Window.partitionBy(*keys).orderBy(order_by)
     row = F.array(*[F.col(c).cast("double") for c in features])
     return (df.withColumn("window", F.collect_list(row).over(w.rowsBetween(0, size - 1)))
             .withColumn("label", F.lead(label, size).over(w).cast("double"))
-            .where(F.col("label").isNotNull()))
+            .withColumn(f"label_{order_by}", F.lead(order_by, size).over(w))
+            .where(F.col(f"label_{order_by}").isNotNull()))
 
 
 def split_chronological(df: DataFrame, keys: Sequence[str], order_by: str,

@@ -472,9 +472,9 @@ def limit_batch_rows(spark, rows: int = MEDIA_BATCH_ROWS) -> None:
         spark.conf.set(key, str(rows))
 
 
-def map_frames(frames: DataFrame, fn: Callable[[pd.Series], list[dict]],
+def map_frames(frames: DataFrame, fn: Callable[[dict], list[dict]],
                schema: T.StructType, columns=FRAME_COLUMNS) -> DataFrame:
-    """Apply ``fn`` to each frame row (a pandas Series); it returns zero or more output rows."""
+    """Apply ``fn`` to each frame row (a dict of its columns); it returns zero or more rows."""
     from sparkwrangle.session import ship_package
     ship_package(frames.sparkSession)
     limit_batch_rows(frames.sparkSession)
@@ -483,14 +483,14 @@ def map_frames(frames: DataFrame, fn: Callable[[pd.Series], list[dict]],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for _, row in pdf.iterrows():
+            for row in pdf.to_dict("records"):
                 rows.extend(fn(row))
             yield pd.DataFrame(rows, columns=names)
 
     return frames.select(*columns).mapInPandas(run, schema)
 
 
-def frame_of(row: pd.Series) -> np.ndarray:
+def frame_of(row: dict) -> np.ndarray:
     return to_array(row["data"], int(row["height"]), int(row["width"]), int(row["n_channels"]))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators import summaries
+from sparkwrangle.operators import aggregates, summaries
 from sparkwrangle.operators.features import regression_metrics
 from sparkwrangle.sources.tables import read_table
 
@@ -100,16 +100,10 @@ FROM k
 """
 
 
-def nan_extremes(df: DataFrame, keys, value: str, prefix: str = "pred") -> DataFrame:
+def nan_extremes(df: DataFrame, keys, value: str, suffix: str = "pred") -> DataFrame:
     """Max and min skipping NaN, and their NaN-propagating forms (NULLs always skipped)."""
-    v = F.col(value)
-    num = F.when(~F.isnan(v), v)
-    has_nan = F.bool_or(F.isnan(v))
-    nan = F.lit(float("nan"))
-    return df.groupBy(*keys).agg(
-        F.max(num).alias(f"max_{prefix}"), F.min(num).alias(f"min_{prefix}"),
-        F.when(has_nan, nan).otherwise(F.max(num)).alias(f"nan_max_{prefix}"),
-        F.when(has_nan, nan).otherwise(F.min(num)).alias(f"nan_min_{prefix}"))
+    out = aggregates.nan_extremes(df, keys, value)
+    return out.withColumnsRenamed({n: f"{n}_{suffix}" for n in ("max", "min", "nan_max", "nan_min")})
 
 
 def delivery_nan_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.functions import strings
 from sparkwrangle.operators import summaries
+from sparkwrangle.operators.columns import row_mean, row_modes
 from sparkwrangle.sources.tables import read_table
 
 SUBJECTS = ["korean", "english", "math", "science", "social"]
@@ -17,13 +18,6 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "exam_scores")
 
 
-def row_mean(cols: list[Column]) -> Column:
-    """Mean of the non-NULL values among ``cols``; NULL when all are NULL."""
-    total = sum((F.coalesce(c.cast("double"), F.lit(0.0)) for c in cols), F.lit(0.0))
-    present = sum((c.isNotNull().cast("int") for c in cols), F.lit(0))
-    return F.try_divide(total, present)
-
-
 def class_totals(scores: DataFrame, minimum: float = 80.0) -> DataFrame:
     """Math plus English total and mean per student; keep means >= minimum; sum per class."""
     m, e = F.col("score_math"), F.col("score_english")
@@ -86,17 +80,11 @@ def exam_name_cases_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_stats(scores: DataFrame) -> DataFrame:
     """Per student: count and mean of present scores, and every most frequent score."""
-    present = F.filter(F.array(*[F.col(c) for c in SCORE_COLUMNS]), lambda x: x.isNotNull())
-    counted = scores.select("student_id", present.alias("_v"))
-    freq = F.transform(F.array_distinct("_v"), lambda u: F.struct(
-        u.alias("v"), F.size(F.filter("_v", lambda x: x == u)).alias("c")))
-    top = F.array_max(F.transform("_f", lambda s: s["c"]))
-    modes = F.array_sort(F.transform(F.filter("_f", lambda s: s["c"] == top), lambda s: s["v"]))
-    total = F.aggregate("_v", F.lit(0).cast("long"), lambda acc, x: acc + x)
-    return counted.withColumn("_f", freq).select(
-        "student_id", F.size("_v").alias("scores_present"),
-        F.try_divide(total.cast("double"), F.size("_v")).alias("score_mean"),
-        F.coalesce(modes, F.array().cast("array<bigint>")).alias("row_modes"))
+    cols = [F.col(c) for c in SCORE_COLUMNS]
+    present = sum((c.isNotNull().cast("int") for c in cols), F.lit(0))
+    return scores.select(
+        "student_id", present.alias("scores_present"), row_mean(cols).alias("score_mean"),
+        F.coalesce(row_modes(cols), F.array().cast("array<bigint>")).alias("row_modes"))
 
 
 def exam_row_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ import os
 from typing import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,7 +72,7 @@ _GRAY_SCHEMA = _schema(("image_id", _L), ("height", _I), ("width", _I), ("gray",
 
 def gray_frames(frames: DataFrame) -> DataFrame:
     """Readable frames as one gray channel, with their 256-bin histogram and Otsu threshold."""
-    def one(row: pd.Series) -> list[dict]:
+    def one(row: dict) -> list[dict]:
         g = im.gray(im.frame_of(row))
         hist = im.histogram256(g)
         return [{"image_id": int(row["image_id"]), "height": g.shape[0], "width": g.shape[1],

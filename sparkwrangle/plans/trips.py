@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.functions import bits, datetime as dt
 from sparkwrangle.operators import missing, ordering, summaries
-from sparkwrangle.operators.aggregates import describe
+from sparkwrangle.operators.aggregates import describe, group_arg_extreme
+from sparkwrangle.operators.joins import interval_lookup
 from sparkwrangle.sources.tables import read_table
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -342,19 +343,8 @@ FARE_BREAKS = [0.0, 10.0, 20.0, 30.0, 50.0, 100.0, 1000.0]
 
 
 def fare_bands(trips: DataFrame, breaks: Sequence[float] = FARE_BREAKS) -> DataFrame:
-    """Right-closed bands (lo, hi] of total_amount; values in no band get NULL edges.
-
-    The band is found by counting breaks below the value, so no join is needed and
-    the break list stays a literal of the plan.
-    """
-    arr = F.array(*[F.lit(float(b)) for b in breaks])
-    x = F.col("total_amount")
-    idx = F.size(F.filter(arr, lambda b: b < x))
-    inside = (idx >= 1) & (idx <= len(breaks) - 1)
-    return trips.select(
-        "trip_id", "total_amount",
-        F.when(inside, F.get(arr, idx - 1)).alias("band_lo"),
-        F.when(inside, F.get(arr, idx)).alias("band_hi"))
+    """Right-closed bands (lo, hi] of total_amount; values in no band get NULL edges."""
+    return interval_lookup(trips.select("trip_id", "total_amount"), "total_amount", breaks)
 
 
 def trip_fare_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,19 +559,11 @@ SELECT pu_location_id, 'tail', t::INT, trip_id, tpep_pickup_datetime, total_amou
 def zone_arg_extreme(trips: DataFrame) -> DataFrame:
     """Per zone, pickup-order positions of the largest and smallest total (earliest on ties).
 
-    No row numbering is needed: a position is the count of zone rows ordered before the
-    winning row, so everything is a pair of partial aggregations and a small join.
+    A position is the count of zone rows ordered before the winning row, so no row
+    numbering is needed (see ``aggregates.group_arg_extreme``).
     """
     slim = trips.select("pu_location_id", "trip_id", PICKUP, "total_amount")
-    key = F.struct(F.col(PICKUP).alias("t"), F.col("trip_id").alias("i"))
-    ext = slim.groupBy("pu_location_id").agg(
-        F.max("total_amount").alias("_hi"), F.min("total_amount").alias("_lo"))
-    winners = slim.join(ext, "pu_location_id", "inner").groupBy("pu_location_id").agg(
-        F.min(F.when(F.col("total_amount") == F.col("_hi"), key)).alias("_kmax"),
-        F.min(F.when(F.col("total_amount") == F.col("_lo"), key)).alias("_kmin"))
-    return slim.join(winners, "pu_location_id", "inner").groupBy("pu_location_id").agg(
-        F.count_if(key < F.col("_kmax")).alias("arg_max"),
-        F.count_if(key < F.col("_kmin")).alias("arg_min"))
+    return group_arg_extreme(slim, ["pu_location_id"], PICKUP_ORDER, "total_amount")
 
 
 def trip_zone_arg_extreme_job(spark: SparkSession, data_dir: str) -> DataFrame:
