@@ -16,6 +16,7 @@ from sparkwrangle.functions import bits, datetime as dt
 from sparkwrangle.operators import missing, ordering, summaries
 from sparkwrangle.operators.aggregates import describe, group_arg_extreme
 from sparkwrangle.operators.joins import interval_lookup
+from sparkwrangle.operators.windows import group_nth, head_tail
 from sparkwrangle.sources.tables import read_table
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -500,15 +501,8 @@ SELECT * FROM r WHERE pos >= 1000 AND pos < 1100
 
 def vendor_nth(trips: DataFrame, positions: Sequence[int] = (0, 1, -1)) -> DataFrame:
     """Per vendor, rows at requested positions in pickup order; negatives count from the end."""
-    spark = trips.sparkSession
     slim = trips.select("vendor_id", "trip_id", PICKUP)
-    placed = ordering.with_positions(slim, ["vendor_id"], PICKUP_ORDER)
-    sizes = slim.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("_n"))
-    wanted = spark.createDataFrame([(int(p),) for p in positions], "nth int")
-    targets = sizes.crossJoin(F.broadcast(wanted)).withColumn(
-        "pos", F.when(F.col("nth") < 0, F.col("_n") + F.col("nth")).otherwise(F.col("nth")))
-    targets = targets.where((F.col("pos") >= 0) & (F.col("pos") < F.col("_n")))
-    return placed.join(targets, ["vendor_id", "pos"], "inner").select(
+    return group_nth(slim, ["vendor_id"], PICKUP_ORDER, positions).select(
         "vendor_id", "nth", "trip_id", PICKUP)
 
 
@@ -527,17 +521,9 @@ SELECT vendor_id, nth::INT AS nth, trip_id, tpep_pickup_datetime FROM r JOIN w
 
 
 def zone_head_tail(trips: DataFrame, n: int = 5) -> DataFrame:
-    """First and last n trips per zone; Spark plans these as per-partition group limits."""
-    cols = ["pu_location_id", "trip_id", PICKUP, "total_amount"]
-    slim = trips.select(*cols)
-    asc = Window.partitionBy("pu_location_id").orderBy(F.col(PICKUP), F.col("trip_id"))
-    desc = Window.partitionBy("pu_location_id").orderBy(F.col(PICKUP).desc(), F.col("trip_id").desc())
-    # A filter directly on row_number lets Spark cut each group to n rows before the shuffle.
-    head = slim.withColumn("_rn", F.row_number().over(asc)).where(F.col("_rn") <= n) \
-               .withColumn("pos", F.col("_rn") - 1).withColumn("end", F.lit("head"))
-    tail = slim.withColumn("_rn", F.row_number().over(desc)).where(F.col("_rn") <= n) \
-               .withColumn("pos", F.col("_rn") - 1).withColumn("end", F.lit("tail"))
-    return head.unionByName(tail).select(
+    """First and last n trips per zone; Spark cuts each group to n rows before the shuffle."""
+    slim = trips.select("pu_location_id", "trip_id", PICKUP, "total_amount")
+    return head_tail(slim, ["pu_location_id"], PICKUP_ORDER, n).select(
         "pu_location_id", "end", F.col("pos").cast("int"), "trip_id", PICKUP, "total_amount")
 
 
