@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
-_FINE = 64  # boundaries per step of the two-level bucket lookup
 SPLIT_ROWS = 2_000_000  # groups with more rows than this are cut into buckets
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 1 << 16
 
 
 def sort_number(df: DataFrame, name: str) -> Column:
@@ -38,14 +37,20 @@ def sort_number(df: DataFrame, name: str) -> Column:
     return c.cast("double")
 
 
-def _bucket_of(bounds: Column, v: Column, n_bounds: int) -> Column:
-    """Number of boundaries below ``v``; a two-level search keeps it O(sqrt(n))."""
-    if n_bounds <= _FINE:
-        return F.size(F.filter(bounds, lambda b: b < v))
-    coarse = F.filter(bounds, lambda b, i: (i % _FINE) == _FINE - 1)
-    c = F.size(F.filter(coarse, lambda b: b < v))
-    fine = F.size(F.filter(F.slice(bounds, c * _FINE + 1, _FINE), lambda b: b < v))
-    return c * _FINE + fine
+def _bucket_of(bounds: Column, v: Column, max_len: int) -> Column:
+    """Number of (ascending) boundaries below ``v``, by binary search: O(log n) per row."""
+    steps = max(1, math.ceil(math.log2(max_len + 1)))
+    init = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.shiftright(lo + hi, 1)
+        below = F.coalesce(F.get(bounds, mid) < v, F.lit(False))
+        moved = F.when(below, F.struct((mid + 1).alias("lo"), hi.alias("hi"))) \
+                 .otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
+        return F.when(lo < hi, moved).otherwise(acc)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
 
 
 def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
@@ -55,13 +60,16 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
 
     Only groups with more than ``split_rows`` rows are split. Without an explicit
     ``buckets``, one small aggregate finds the largest group: if none is big, every row
-    gets bucket 0 and no boundaries are computed; otherwise big groups get
-    ceil(largest / split_rows) buckets (at most 4096) from ``percentile_approx`` over
-    their rows only. An explicit ``buckets`` splits every group that many ways.
-    Equal order values share a bucket; NULL order values come first (bucket -1).
+    gets bucket 0 and no boundaries are computed. Otherwise ``percentile_approx`` runs
+    over the rows of the big groups only, and each big group keeps about
+    ceil(its rows / split_rows) buckets (at most 65,536), so bucket sizes stay near
+    ``split_rows`` however large a group grows. An explicit ``buckets`` splits every
+    group that many ways. Equal order values share a bucket; NULL order values come
+    first (bucket -1).
     """
     keys = list(keys)
     staged = df.withColumn("_ov", order_value)
+    per_group = buckets is None
     if buckets is not None and split_rows is None:
         split_rows = 0
     split_rows = SPLIT_ROWS if split_rows is None else split_rows
@@ -73,15 +81,21 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
                                      .otherwise(F.lit(0))).drop("_ov")
         buckets = min(MAX_BUCKETS, max(2, math.ceil(biggest / max(split_rows, 1))))
     fractions = [i / buckets for i in range(1, buckets)]
+    sketch = F.percentile_approx("_ov", fractions, max(accuracy, 4 * buckets)).alias("_bounds")
     if keys:
-        hot = sizes.where(F.col("_gn") > split_rows).select(*keys)
-        src = join_keys(staged, hot, keys, "left_semi")
-        bounds = src.groupBy(*keys).agg(
-            F.percentile_approx("_ov", fractions, accuracy).alias("_bounds"))
+        hot = sizes.where(F.col("_gn") > split_rows)
+        src = join_keys(staged, hot.select(*keys), keys, "left_semi")
+        bounds = src.groupBy(*keys).agg(sketch)
+        if per_group:  # thin each group's boundaries to its own bucket count
+            want = F.greatest(F.lit(2), F.ceil(F.col("_gn") / F.lit(max(split_rows, 1))))
+            stride = F.ceil(F.lit(buckets) / want)
+            bounds = join_keys(bounds, hot, keys, "inner").withColumn(
+                "_bounds", F.filter("_bounds", lambda b, i: (i + 1) % stride == 0))
+        bounds = bounds.select(*keys, F.array_distinct("_bounds").alias("_bounds"))
         joined = join_keys(staged, bounds, keys, "left")
     else:  # one group: its boundaries enter the plan as a scalar subquery
-        bounds = staged.agg(F.percentile_approx("_ov", fractions, accuracy).alias("_bounds"))
-        joined = staged.withColumn("_bounds", bounds.select("_bounds").scalar())
+        bounds = staged.agg(sketch).select(F.array_distinct("_bounds").alias("_bounds"))
+        joined = staged.withColumn("_bounds", bounds.scalar())
     bucket = (F.when(F.col("_ov").isNull(), F.lit(-1))
               .when(F.col("_bounds").isNull(), F.lit(0))
               .otherwise(_bucket_of(F.col("_bounds"), F.col("_ov"), len(fractions))))

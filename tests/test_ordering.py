@@ -166,3 +166,26 @@ def test_adaptive_split_of_hot_groups_only(spark, frame, monkeypatch):
     q = {(r.g, r.q): r.quantile for r in ordering.exact_quantiles(frame, ["g"], "x", [0.5]).collect()}
     xs = sorted(r[4] for r in _rows() if r[1] == "hot")
     assert math.isclose(q[("hot", 0.5)], float(np.quantile(xs, 0.5)))
+
+
+def test_bucket_lookup_is_a_binary_search(spark):
+    import bisect
+    rnd = random.Random(9)
+    rows = []
+    for _ in range(60):
+        n = rnd.randint(0, 300)
+        bounds = sorted(rnd.uniform(-50, 50) for _ in range(n))
+        rows.append((bounds, rnd.uniform(-60, 60)))
+    rows.append(([1.0, 2.0, 3.0], 2.0))
+    df = spark.createDataFrame(rows, "b array<double>, v double")
+    got = [r.k for r in df.select(ordering._bucket_of(F.col("b"), F.col("v"), 300).alias("k")).collect()]
+    assert got == [bisect.bisect_left(b, v) for b, v in rows]
+
+
+def test_each_hot_group_gets_its_own_bucket_count(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SPLIT_ROWS", 100)
+    rows = [("big", i) for i in range(1000)] + [("mid", i) for i in range(250)] + [("small", i) for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, t long")
+    b = ordering.with_buckets(df, ["g"], F.col("t").cast("double"))
+    n = {r.g: r.n for r in b.groupBy("g").agg(F.countDistinct("_bucket").alias("n")).collect()}
+    assert n["small"] == 1 and 2 <= n["mid"] <= 4 and 8 <= n["big"] <= 11
