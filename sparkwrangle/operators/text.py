@@ -102,10 +102,10 @@ def segment_tokens(distinct_tokens: DataFrame, vocab: DataFrame,
     ship_package(spark)
     # The vocabulary is bounded (words parameter + alphabet); its size is checked before
     # it is shipped once to every worker as a broadcast.
-    rows = vocab.select("token", "id").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"vocabulary exceeds {max_entries} entries")
-    mapping = {r.token: r.id for r in rows}
+    n = vocab.count()
+    if n > max_entries:
+        raise ValueError(f"vocabulary of {n} entries exceeds {max_entries}")
+    mapping = {r.token: r.id for r in vocab.select("token", "id").collect()}
     shared = spark.sparkContext.broadcast(mapping)
 
     def seg(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
