@@ -29,8 +29,7 @@ def work_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="sparkwrangle-work-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    spark.sparkContext.setCheckpointDir(local)  # read back by getCheckpointDir() above
     return local
 
 
