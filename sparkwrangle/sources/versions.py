@@ -90,12 +90,11 @@ def read_parts(spark: SparkSession, table: str, schema: T.StructType,
 
 def read_all_runs(spark: SparkSession, table: str, part: str, schema: T.StructType,
                   run_col: str = "_run") -> DataFrame:
-    """Every committed run of ``part`` with its id in ``run_col`` (for newest-row-wins)."""
-    frames = [spark.read.schema(schema).parquet(run_path(table, r)).withColumn(run_col, F.lit(r))
-              for r in committed_runs(spark, table, part)]
-    if not frames:
+    """Every committed run of ``part`` in one scan, with each row's run id in ``run_col``
+    (for newest-row-wins reads)."""
+    runs = committed_runs(spark, table, part)
+    if not runs:
         return spark.createDataFrame([], schema).withColumn(run_col, F.lit(None).cast("string"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    paths = [run_path(table, r) for r in runs]
+    return spark.read.schema(schema).parquet(*paths).withColumn(
+        run_col, F.regexp_extract(F.col("_metadata.file_path"), r"run=([^/]+)/", 1))
