@@ -64,8 +64,10 @@ def build_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 8000,
         "token", (F.lit(len(SPECIALS)) + n_words + F.col("_before") + F.col("_k")).alias("id"))
     specials = spark.createDataFrame([(t, i) for i, t in enumerate(SPECIALS)], "token string, id long")
     word_rows = words.select("token", (F.col("_rank") - 1 + len(SPECIALS)).alias("id"))
-    return specials.unionByName(word_rows).unionByName(char_rows).select(
-        "token", F.col("id").cast("int"))
+    from sparkwrangle.operators.ordering import materialize
+    # Small and used several times (size check, broadcast, decoding): computed once.
+    return materialize(specials.unionByName(word_rows).unionByName(char_rows).select(
+        "token", F.col("id").cast("int")))
 
 
 def wordpiece(word: str, vocab: dict[str, int], max_chars: int = 1 << 20) -> list[int]:
