@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 SPLIT_ROWS = 2_000_000  # groups with more rows than this are cut into buckets
+SPLIT_ROWS_SETTING = "sparkwrangle.splitRows"  # session setting that overrides it
 MAX_BUCKETS = 1 << 16
 
 
@@ -72,7 +73,8 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
     per_group = buckets is None
     if buckets is not None and split_rows is None:
         split_rows = 0
-    split_rows = SPLIT_ROWS if split_rows is None else split_rows
+    if split_rows is None:
+        split_rows = int(df.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(SPLIT_ROWS)))
     sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
     if buckets is None:
         biggest = sizes.agg(F.max("_gn")).first()[0] or 0  # one number

@@ -103,12 +103,9 @@ def seeded_normal(key, seed: int = 42):
     return F.sqrt(-2 * F.log(u1)) * F.cos(2 * math.pi * u2)
 
 
-def export_records(df: DataFrame, orient: str = "records") -> DataFrame:
-    """Rows as JSON objects ('records'), or one JSON object of column lists ('list')."""
-    if orient == "records":
-        return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
-    return df.agg(*[F.collect_list(F.struct(F.col(c).alias("v"))).alias(c) for c in df.columns]).select(
-        F.to_json(F.struct(*[F.transform(c, lambda s: s["v"]).alias(c) for c in df.columns])).alias("record"))
+def export_records(df: DataFrame) -> DataFrame:
+    """Each row as one JSON object (keys in column order, NULLs written as null)."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
 
 
 def scan_images(spark: SparkSession, path: str) -> DataFrame:

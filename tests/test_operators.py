@@ -183,3 +183,20 @@ def test_sources(spark, tmp_path):
     clip = io.scan_audio(spark, str(sounds)).first()
     assert clip.sr == 8000 and len(clip.samples) == 800
     assert np.allclose(clip.samples, pcm / 32768.0, atol=1e-6)
+
+
+def test_clustered_keys_and_column_records(spark, ev):
+    clustered = labels.index_keys(ev, ["k", "t"], cluster=True, partitions=2)
+    assert clustered.columns[:2] == ["k", "t"] and clustered.count() == len(EV)
+    recs = sorted(r.record for r in io.export_records(ev.select("id", "k").where("id <= 2")).collect())
+    assert recs == ['{"id":1,"k":"a"}', '{"id":2,"k":"a"}']
+
+
+def test_split_threshold_setting(spark, ev):
+    from sparkwrangle.operators import ordering
+    spark.conf.set(ordering.SPLIT_ROWS_SETTING, "1")
+    try:
+        b = ordering.with_buckets(ev, ["k"], F.col("t").cast("double"))
+        assert b.where("k = 'a'").select("_bucket").distinct().count() > 1
+    finally:
+        spark.conf.unset(ordering.SPLIT_ROWS_SETTING)
