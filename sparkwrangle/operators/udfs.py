@@ -45,5 +45,9 @@ def batch_predict(make_predict_fn: Callable, return_type, batch_size: int = 64,
     from input arrays to outputs, as ``pyspark.ml.functions.predict_batch_udf`` expects.
     """
     from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+    if isinstance(return_type, str):  # a simple type name such as "double" or "float"
+        return_type = {"double": T.DoubleType(), "float": T.FloatType(), "long": T.LongType(),
+                       "int": T.IntegerType(), "string": T.StringType()}[return_type]
     return predict_batch_udf(make_predict_fn, return_type=return_type, batch_size=batch_size,
                              input_tensor_shapes=input_tensor_shapes)

@@ -200,3 +200,43 @@ def test_split_threshold_setting(spark, ev):
         assert b.where("k = 'a'").select("_bucket").distinct().count() > 1
     finally:
         spark.conf.unset(ordering.SPLIT_ROWS_SETTING)
+
+
+def test_remaining_helpers(spark, ev):
+    vals = spark.createDataFrame([(i, float(i) * 10) for i in range(6)], "vid long, score double")
+    att = joins.attach_by_position(ev.select("id", "t"), vals, ["id"], ["vid"]).orderBy("id").collect()
+    assert [(r.id, r.score) for r in att] == [(i + 1, i * 10.0) for i in range(6)]
+    side = joins.concat_columns([ev.select("id", "t"), ev.select("id", F.col("t").alias("u"), "x")], ["id"])
+    assert side.columns == ["id", "t", "u", "x"] and side.count() == 6
+    g = aggregates.group_all_columns(ev.select("k", "t", "x"), ["k"], F.max)
+    assert g.columns == ["k", "t", "x"]
+    q = {r.k: r.quantile for r in aggregates.group_quantile(ev, ["k"], "t", 0.5).collect()}
+    assert q["a"] == 20.0
+    assert aggregates.table_shape(ev) == (6, 4)
+    glob = aggregates.agg_global(ev.where("k = 'a'"), "t").first()
+    assert (glob.sum, glob.max, glob.min, glob.median) == (50, 20, 10, 20.0)
+    prod = {r.k: r.product for r in aggregates.group_product(ev.where("k is not null"), ["k"], "t").collect()}
+    assert prod == {"a": 4000.0, "b": 50.0}
+    assert {r.k for r in labels.index_levels(ev, ["k", "t"])["k"].collect()} == {"a", "b", None}
+    assert labels.swap_levels(ev, ["k", "t"], "k", "t").columns[:2] == ["t", "k"]
+    renamed = labels.rename_labels(ev, "k", {"a": "A"}).where("k = 'A'").count()
+    assert renamed == 3
+    assert labels.drop_labels(ev, "id", [1, 2]).count() == 4
+    rest, popped = columns.pop_column(ev, "x")
+    assert rest.columns == ["id", "k", "t"] and popped.columns == ["x"]
+    assert columns.rename_columns(ev, ["a", "b", "c", "d"]).columns == ["a", "b", "c", "d"]
+    doubled = columns.map_columns(ev, ["t"], lambda c: c * 2)
+    assert sorted(r.t for r in doubled.collect()) == [10, 20, 20, 40, 40, 60]
+    names = spark.createDataFrame([([0.1, 0.7, 0.2],)], "p array<double>").select(
+        features.label_of(F.col("p"), ["cat", "dog", "cow"]).alias("n")).first().n
+    assert names == "dog"
+
+
+def test_batch_predict_hook(spark):
+    def make():
+        def predict(x):
+            return x.sum(axis=1)
+        return predict
+    score = udfs.batch_predict(make, "double", batch_size=4, input_tensor_shapes=[[3]])
+    df = spark.createDataFrame([([1.0, 2.0, 3.0],), ([0.5, 0.5, 0.0],)], "v array<double>")
+    assert [r.s for r in df.select(score("v").alias("s")).collect()] == [6.0, 1.0]
