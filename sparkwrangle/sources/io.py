@@ -109,9 +109,13 @@ def export_records(df: DataFrame) -> DataFrame:
 
 
 def scan_images(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of images through Spark's image source, flattened to frame columns."""
+    """A folder of images through Spark's image source, flattened to frame columns.
+
+    ``image_id`` is a hash of the file path, so the rows feed the frame jobs directly.
+    """
     img = spark.read.format("image").option("dropInvalid", True).load(path)
-    return img.select(F.col("image.origin").alias("origin"), F.col("image.height").alias("height"),
+    return img.select(F.xxhash64(F.col("image.origin")).alias("image_id"),
+                      F.col("image.origin").alias("origin"), F.col("image.height").alias("height"),
                       F.col("image.width").alias("width"), F.col("image.nChannels").alias("n_channels"),
                       F.col("image.mode").alias("mode"), F.col("image.data").alias("data"))
 

@@ -147,7 +147,9 @@ def test_png_files_read_back_through_spark_image_source(spark, frame_df, tmp_pat
     from sparkwrangle.sources.io import scan_images
     folder = str(tmp_path / "pngs")
     written = {r.path.rsplit("/", 1)[-1]: r.image_id for r in frames.export_png(frame_df, folder).collect()}
-    back = scan_images(spark, folder + "/*").collect()
+    scanned = scan_images(spark, folder + "/*")
+    assert frames.gray_frames(scanned).count() == len(written)  # feeds the frame jobs directly
+    back = scanned.collect()
     raw = {r[0]: r for r in _frame_rows()}
     for r in back:
         src = raw[written[r.origin.rsplit("/", 1)[-1]]]
