@@ -1,0 +1 @@
+"""Column functions built from Spark expressions: strings, dates and times, numbers and bits."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: statistics kept current from arriving files; per-frame work."""
