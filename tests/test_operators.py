@@ -240,3 +240,9 @@ def test_batch_predict_hook(spark):
     score = udfs.batch_predict(make, "double", batch_size=4, input_tensor_shapes=[[3]])
     df = spark.createDataFrame([([1.0, 2.0, 3.0],), ([0.5, 0.5, 0.0],)], "v array<double>")
     assert [r.s for r in df.select(score("v").alias("s")).collect()] == [6.0, 1.0]
+
+
+def test_transpose_discovers_labels(spark):
+    wide = spark.createDataFrame([("b", 1.0, 2.0), ("a", 3.0, None)], "label string, p1 double, p2 double")
+    t = reshape.transpose(wide, "label", new_label="period").orderBy("period").collect()
+    assert [tuple(r) for r in t] == [("p1", 3.0, 1.0), ("p2", None, 2.0)]
