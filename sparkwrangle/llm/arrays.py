@@ -103,9 +103,15 @@ def key_windows(keys: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray
     return mix(h), bounds
 
 
-def split_words(texts: list, lower: bool = False) -> Words:
-    """Words between the white-space characters of ASCII; a missing text has none."""
+def split_words(texts: list, lower: bool = False, blank: bytes = b"") -> Words:
+    """Words between the white-space characters of ASCII; a missing text has none.
+
+    ``blank`` lists more bytes that separate words.
+    """
     parts = [((t or "").lower() if lower else (t or "")).encode("utf-8", "replace") for t in texts]
+    if blank:
+        table = bytes.maketrans(blank, b" " * len(blank))
+        parts = [p.translate(table) for p in parts]
     data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
     offset = np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts])]).astype(np.int64)
     space = _SPACE[data]

@@ -168,15 +168,15 @@ def code_kinds() -> np.ndarray:
 class Memo:
     """Results for pieces seen before, in a table of fixed size where newer pieces replace older ones.
 
-    Each entry is a size and, if ``width`` allows, as many ids.
+    Each entry is a size and, if ``width`` allows, as many values.
     """
 
-    def __init__(self, width: int = 0, bits: int = 19):
+    def __init__(self, width: int = 0, bits: int = 19, dtype=np.int32):
         self.width = width
         self.shift = np.uint64(64 - bits)
         self.keys = np.zeros(1 << bits, np.uint64)
         self.size = np.zeros(1 << bits, np.int64)
-        self.ids = np.zeros((1 << bits, width), np.int32)
+        self.ids = np.zeros((1 << bits, width), dtype)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (mix(keys) >> self.shift).astype(np.int64)
@@ -187,7 +187,7 @@ class Memo:
         return self.keys[slot] == keys, slot
 
     def put(self, keys: np.ndarray, size: np.ndarray, ids: np.ndarray | None = None) -> None:
-        """Keep sizes and, row by row, padded ids."""
+        """Keep sizes and, row by row, padded values."""
         slot, which = np.unique(self._slot(keys), return_index=True)
         self.keys[slot] = keys[which]
         self.size[slot] = size[which]
