@@ -128,7 +128,7 @@ def bad_word_scores(sites: DataFrame) -> np.ndarray:
     words = stored(words.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url_words")
     counts = {k: _table(words, k) for k in ("bad", "good")}
     for word in UNWANTED:
-        counts["bad"][_slot(word)] += 5
+        counts["bad"][_slot(word)] += 25
     used = np.count_nonzero(counts["bad"] + counts["good"])
     share = {k: np.log((c + 0.5) / (c.sum() + 0.5 * used)) for k, c in counts.items()}
     return share["bad"] - share["good"]
