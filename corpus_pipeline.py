@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.llm.bpe_automaton import with_decoded_text, with_token_ids
+from sparkwrangle.llm.bpe_automaton import with_token_ids
 from sparkwrangle.llm.decontamination import without_leaks
 from sparkwrangle.llm.language_id import UNKNOWN, train_on, with_language
 from sparkwrangle.llm.line_dedup import without_boilerplate_lines
@@ -51,8 +51,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's token ids, their number, and whether they decode to the same text."""
-    decoded = with_decoded_text(with_token_ids(docs), to="__decoded")
-    return decoded.withColumns({
+    return with_token_ids(docs, decoded="__decoded").withColumns({
         "n_tokens": F.size("token_ids").cast("long"),
         "exact": F.col("__decoded") == F.coalesce("text", F.lit(""))}).drop("__decoded")
 

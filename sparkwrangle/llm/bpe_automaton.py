@@ -15,19 +15,22 @@ from. ``allows`` reads an arc back from these tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkwrangle.llm.arrays import blocks, gather, sums
+from sparkwrangle.llm.arrays import BLOCK_BYTES, blocks, gather, sums
 from sparkwrangle.llm.vocabulary import NONE, Memo, PairTable, Vocabulary, default_vocabulary
 from sparkwrangle.session import ship_package
 from sparkwrangle.sources.tables import read_table
 
 _START = -1
+ROWS_AT_ONCE = 250
 
 
 class Automaton:
@@ -162,10 +165,17 @@ class Automaton:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """Emit the label of every arc; bytes that are no UTF-8 become U+FFFD."""
-        size = self.label_size[ids]
-        data = gather(self.label_data, self.label_start[ids], size).tobytes()
-        ends = np.cumsum(sums(size, np.concatenate([[0], np.cumsum(counts)]))).tolist()
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
+        texts: list[str] = []
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        while len(texts) < len(counts):  # some texts at a time, a long one alone
+            a = len(texts)
+            b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + BLOCK_BYTES // 4, side="right")) - 1)
+            some = ids[bounds[a]:bounds[b]]
+            size = self.label_size[some]
+            data = gather(self.label_data, self.label_start[some], size).tobytes()
+            ends = np.cumsum(sums(size, bounds[a:b + 1] - bounds[a])).tolist()
+            texts += [data[i:j].decode("utf-8", "replace") for i, j in zip([0, *ends], ends)]
+        return texts
 
 
 @lru_cache(2)
@@ -180,20 +190,29 @@ def _shared_file(spark: SparkSession, path: str | None):
 
 
 def with_token_ids(df: DataFrame, vocabulary_file: str | None = None, text: str = "text",
-                   to: str = "token_ids") -> DataFrame:
+                   to: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of each whole text, without begin or end tokens.
 
     A special string inside a text gets its own id. Null and empty texts have an empty list.
-    A column named as ``to`` is replaced; all others and repeated rows stay.
+    ``decoded`` names a column for the text that the ids spell, as proof that nothing was lost.
+    Columns of these names are replaced; all others and repeated rows stay.
     """
     content = _shared_file(df.sparkSession, vocabulary_file)
+    kept, at = [c for c in df.columns if c not in (to, decoded)], df.columns.index(text)
+    fields = [*[df.schema[c] for c in kept], T.StructField(to, T.ArrayType(T.IntegerType()))]
+    fields += [T.StructField(decoded, T.StringType())] if decoded else []
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, counts = _automaton(content.value).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(content.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):  # ids take more room than texts
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids, counts = automaton.encode(part.column(at).to_pylist())
+                new = [pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)]
+                new += [pa.array(automaton.decode(ids, counts), pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), *new], [f.name for f in fields])
 
-    return df.withColumn(to, encode(F.col(text)))
+    return df.mapInArrow(encode, T.StructType(fields))
 
 
 def with_decoded_text(df: DataFrame, vocabulary_file: str | None = None, ids: str = "token_ids",
@@ -212,7 +231,7 @@ def with_decoded_text(df: DataFrame, vocabulary_file: str | None = None, ids: st
 def document_token_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of ids and text to compare runs by."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ids = with_decoded_text(with_token_ids(documents))
+    ids = with_token_ids(documents, decoded="decoded")
     return ids.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
