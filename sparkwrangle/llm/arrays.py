@@ -1,6 +1,6 @@
 """Texts as flat NumPy arrays: word positions, stable hashes and ragged gathers.
 
-Workers handle whole texts in blocks of a few megabytes. A block is one byte array; its
+Workers handle whole texts in blocks of about half a megabyte. A block is one byte array; its
 words are start positions and sizes in it, so no Python object is made for a word.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)

@@ -88,7 +88,7 @@ class Network:
         begin, length = start[word] + nth * PART, np.minimum(size[word] - nth * PART, PART)
         out = np.zeros((len(size), len(self.languages)), np.float32)
         order = np.argsort(-length, kind="stable")
-        for rows in np.array_split(order, max(1, len(order) // 8192)):
+        for rows in np.array_split(order, max(1, len(order) // 4096)):
             codes = _padded(data, begin[rows], length[rows])
             np.add.at(out, word[rows], self._positions(codes, length[rows]).sum(axis=0))
         return out
@@ -215,7 +215,8 @@ def with_language(df: DataFrame, net: Network | None, text: str = "text", to: st
     @F.arrow_udf("language string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         net = model.value
-        p = _reader(net).read(texts.to_pylist())
+        parts = [_reader(net).read(texts.slice(i, 1000).to_pylist()) for i in range(0, len(texts), 1000)]
+        p = np.concatenate([np.zeros((0, len(net.languages))), *parts])
         best = p.argmax(axis=1)
         names = pa.array(net.languages, pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(np.clip(p.max(axis=1), 0, 1))], ["language", "score"])

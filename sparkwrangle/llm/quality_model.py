@@ -78,9 +78,13 @@ class OrdinalModel:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
-def fit(columns: np.ndarray, bounds: np.ndarray, grade: np.ndarray, rounds: int = 150, rate: float = 0.3,
-        shrink: float = 2e-4) -> OrdinalModel:
-    """Maximum likelihood of the cumulative-link model with an L1 penalty, by scaled proximal steps."""
+def fit(columns: np.ndarray, bounds: np.ndarray, grade: np.ndarray, rounds: int = 300, rate: float = 0.3,
+        shrink: float = 0.018) -> OrdinalModel:
+    """Maximum likelihood of the cumulative-link model with an L1 penalty, by scaled proximal steps.
+
+    The penalty falls with the root of the number of texts, as the noise in the gradients does.
+    """
+    shrink /= max(len(grade), 1) ** 0.5
     top = max(int(grade.max(initial=1)), 1)
     weights, size = np.zeros(1 << HASH_BITS), np.diff(bounds)
     spread = np.full(1 << HASH_BITS, 1e-6)

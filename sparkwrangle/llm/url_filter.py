@@ -33,6 +33,7 @@ COMMON = ("about art best blog book buy car cheap city club data day deals desig
           "win wiki world").split()
 TABLE = 1 << 18
 LONGEST_WORD = 24
+SMOOTHING = 20
 
 
 def split_url(url: str) -> tuple[Column, Column]:
@@ -93,10 +94,13 @@ def _table(words: DataFrame, weight: str) -> np.ndarray:
 
 
 def word_costs(sites: DataFrame) -> Costs:
-    """Frequencies of the words that marks set apart in ``host`` and ``path``, each once a site."""
+    """Frequencies of the words that marks set apart in ``host`` and ``path``, each once a site.
+
+    A run of letters that fewer than three sites use may be a joined name, and is no word.
+    """
     words = sites.select("host", F.explode(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z]+")).alias("word"))
-    words = words.where(F.length("word").between(2, LONGEST_WORD)).distinct().withColumn("one", F.lit(1))
-    counts = _table(words, "one")
+    words = words.where(F.length("word").between(2, LONGEST_WORD)).distinct()
+    counts = _table(words.groupBy("word").agg(F.count("*").alias("n")).where("n >= 3"), "n")
     for word in [*UNWANTED, *COMMON]:
         counts[_slot(word)] += 5
     return Costs(counts)
@@ -127,10 +131,12 @@ def bad_word_scores(sites: DataFrame) -> np.ndarray:
              .join(hosts, F.col("site") == F.col("host")).withColumn("good", 1 - F.col("bad")))
     words = stored(words.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url_words")
     counts = {k: _table(words, k) for k in ("bad", "good")}
-    for word in UNWANTED:
-        counts["bad"][_slot(word)] += 25
-    used = np.count_nonzero(counts["bad"] + counts["good"])
-    share = {k: np.log((c + 0.5) / (c.sum() + 0.5 * used)) for k, c in counts.items()}
+    both = counts["bad"] + counts["good"] + 0.5
+    usual, totals = both / both.sum(), {k: c.sum() for k, c in counts.items()}
+    for word in UNWANTED:  # known to be bad before any site shows it
+        counts["bad"][_slot(word)] += 3
+    # With few bad sites, words lean on how common they are everywhere.
+    share = {k: np.log((c + SMOOTHING * usual) / (totals[k] + SMOOTHING)) for k, c in counts.items()}
     return share["bad"] - share["good"]
 
 
