@@ -43,7 +43,7 @@ def iso_week(ts: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("SECOND", start, end)
+    return (end - start).cast("interval second").cast("long")
 
 
 def split_days_seconds(total_seconds: Column) -> tuple[Column, Column]:
@@ -63,7 +63,9 @@ def hms_text(total_seconds: Column) -> Column:
 
 def parse_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Naive timestamp from text; NULL when the text does not match ``pattern``."""
-    return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    # Read as UTC and counted from the epoch, so that no session time zone moves it.
+    read = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{pattern} XXX"))
+    return ntz("1970-01-01 00:00:00") + F.make_dt_interval(secs=F.unix_micros(read).cast("decimal(20,0)") / 1_000_000)
 
 
 def parse_date(text: Column, pattern: str = "yyyyMMdd") -> Column:
@@ -79,7 +81,12 @@ def make_datetime(year, month, day, hour=0, minute=0, second=0) -> Column:
 
 def truncate(ts: Column, unit: str) -> Column:
     """Naive timestamp truncated to 'second', 'minute', 'hour', 'day' or 'month'."""
-    return F.date_trunc(unit, ts).cast("timestamp_ntz")
+    if unit == "month":
+        return F.trunc(F.to_date(ts), "month").cast("timestamp_ntz")
+    day = F.to_date(ts).cast("timestamp_ntz")
+    parts = {"day": (), "hour": ("hours",), "minute": ("hours", "mins"), "second": ("hours", "mins", "secs")}[unit]
+    values = {"hours": F.hour(ts), "mins": F.minute(ts), "secs": F.second(ts).cast("decimal(18,6)")}
+    return day + F.make_dt_interval(**{k: values[k] for k in parts}) if parts else day
 
 
 def month_period(ts: Column) -> Column:

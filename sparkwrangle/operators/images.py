@@ -26,7 +26,8 @@ def readable(frames: DataFrame) -> Column:
 
 
 def decode_summary(frames: DataFrame) -> DataFrame:
-    ok = readable(frames)
+    # An image of no pixels has no bytes and is still in order, though no other job works on it.
+    ok = F.coalesce(F.length("data") == F.col("height") * F.col("width") * F.col("n_channels"), F.lit(False))
     return frames.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("frames"), F.count_if(ok).alias("readable"),
         F.count_if(~ok).alias("unreadable"),

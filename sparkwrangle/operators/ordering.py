@@ -29,10 +29,11 @@ def sort_number(df: DataFrame, name: str) -> Column:
     """A double that orders like column ``name`` (timestamps as microseconds, dates as days)."""
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.expr(
-            f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
-            f"cast(`{name}` as timestamp_ntz))").cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):  # no session time zone may touch it
+        since = (c - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second")
+        return (since.cast("decimal(18,6)") * 1_000_000).cast("double")
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("double")
     return c.cast("double")

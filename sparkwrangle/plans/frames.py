@@ -56,8 +56,8 @@ def frame_decode_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FRAME_DECODE_CHECK_SQL = """
-WITH f AS (SELECT video_id, n_channels, data IS NOT NULL AND height > 0 AND width > 0
-                  AND octet_length(data) = height * width * n_channels AS ok FROM frame_images)
+WITH f AS (SELECT video_id, n_channels,
+                  COALESCE(octet_length(data) = height * width * n_channels, FALSE) AS ok FROM frame_images)
 SELECT video_id, COUNT(*) AS frames, COUNT(*) FILTER (WHERE ok) AS readable,
        COUNT(*) FILTER (WHERE NOT ok) AS unreadable, COUNT(*) FILTER (WHERE ok AND n_channels = 1) AS gray,
        COUNT(*) FILTER (WHERE ok AND n_channels = 4) AS with_alpha

@@ -111,21 +111,19 @@ FROM review_texts GROUP BY 1, 2
 """
 
 
-def text_classifier(reviews: DataFrame, vocab_size: int = 1 << 18):
+def text_classifier(reviews: DataFrame, slots: int = 1 << 18):
     """Fit word-presence features and a multinomial naive Bayes model on the 'train' split.
 
-    The word vocabulary is counted by a distributed aggregate and capped at
-    ``vocab_size`` terms; words seen in fewer than two reviews are ignored.
+    Every word counts: words are hashed into ``slots`` features, so the model has a fixed size.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+    from pyspark.ml.feature import HashingTF, RegexTokenizer
 
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\p{L}\p{Nd}]+",
                        toLowercase=True),
-        CountVectorizer(inputCol="_words", outputCol="_features", minDF=2, binary=True,
-                        vocabSize=vocab_size),
+        HashingTF(inputCol="_words", outputCol="_features", binary=True, numFeatures=slots),
         NaiveBayes(featuresCol="_features", labelCol="label", smoothing=1.0),
     ])
     return pipe.fit(reviews.where(F.col("split") == "train"))

@@ -38,11 +38,20 @@ def standardize(samples: DataFrame, col: str = "features", out: str = "features_
     The two statistics come from one aggregate over the exploded values and enter the
     plan as a scalar subquery.
     """
-    stats = samples.select(F.explode(col).alias("_x")).agg(
+    return scaled(samples, scaling(samples, col), col, out)
+
+
+def scaling(samples: DataFrame, col: str = "features") -> DataFrame:
+    """One row: a struct of the mean and the sample deviation over all values of all rows."""
+    return samples.select(F.explode(col).alias("_x")).agg(
         F.struct(F.avg(F.col("_x").cast("double")).alias("m"),
-                 F.stddev_samp(F.col("_x").cast("double")).alias("s")).alias("ms")).scalar()
+                 F.stddev_samp(F.col("_x").cast("double")).alias("s")).alias("ms"))
+
+
+def scaled(samples: DataFrame, stats: DataFrame, col: str = "features", out: str = "features_std") -> DataFrame:
+    """Apply the mean and deviation that ``scaling`` found."""
     # Higher-order functions cannot hold subqueries, so the statistics become a column first.
-    with_stats = samples.withColumn("_ms", stats)
+    with_stats = samples.withColumn("_ms", stats.scalar())
     return with_stats.withColumn(out, F.transform(
         col, lambda x: (x.cast("double") - F.col("_ms.m")) / F.col("_ms.s"))).drop("_ms")
 
@@ -180,16 +189,20 @@ def digit_mlp_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, score, save, load in a new session, score again; both scores side by side."""
     from pyspark.ml import PipelineModel
-    train, test = _split(_tumor_data(spark, data_dir))
-    model = tumor_pipeline().fit(train)
     folder = run_dir(spark, "tumor_model")
+    # The scaling is part of the model: its mean and deviation are computed once and saved with it.
+    samples = complete_task(_samples(spark, data_dir), "tumor")
+    scaling(samples).write.parquet(folder + "/scaling")
+    train, test = _split(_vectors(scaled(samples, spark.read.parquet(folder + "/scaling")), "features_std"))
+    model = tumor_pipeline().fit(train)
     before = _score_binary(model, test, "_before")
     before.write.mode("errorifexists").parquet(folder + "/before")
     model.write().save(folder + "/model")
     fresh = spark.newSession()
     loaded = PipelineModel.load(folder + "/model")
-    again = _score_binary(loaded, _tumor_data(fresh, data_dir).where(
-        F.col("sample_id") % TEST_EVERY == 0), "_after").drop("target")
+    again = _vectors(scaled(complete_task(_samples(fresh, data_dir), "tumor"),
+                            fresh.read.parquet(folder + "/scaling")), "features_std")
+    again = _score_binary(loaded, again.where(F.col("sample_id") % TEST_EVERY == 0), "_after").drop("target")
     kept = spark.read.parquet(folder + "/before")
     return kept.join(again, "sample_id").select(
         "sample_id", "probability_before", "probability_after", "prediction_before", "prediction_after")

@@ -130,6 +130,10 @@ def _decode_wav(content: bytes) -> tuple[int, np.ndarray]:
         raw = w.readframes(n)
     if width == 1:
         x = (np.frombuffer(raw, np.uint8).astype(np.float32) - 128) / 128
+    elif width == 3:  # the sample becomes the upper three bytes of a 32-bit one
+        wide = np.zeros((len(raw) // 3, 4), np.uint8)
+        wide[:, 1:] = np.frombuffer(raw, np.uint8)[:len(wide) * 3].reshape(-1, 3)
+        x = wide.view("<i4").ravel().astype(np.float32) / float(2**31)
     else:
         dtype = {2: np.int16, 4: np.int32}[width]
         x = np.frombuffer(raw, dtype).astype(np.float32) / float(2 ** (8 * width - 1))

@@ -78,7 +78,7 @@ def workbook_bytes(sheets: Sequence[tuple[str, Sequence[Sequence]]]) -> bytes:
     return buf.getvalue()
 
 
-_CELL = re.compile(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', re.S)
+_CELL = re.compile(r'<c r="([A-Z]+)(\d+)"([^>]*?)(?:/>|>(.*?)</c>)', re.S)
 
 
 def _col_index(letters: str) -> int:
