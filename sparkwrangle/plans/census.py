@@ -163,3 +163,32 @@ SELECT p.file_name, trim(p.period)::INT AS period,
        MAX(CASE WHEN label = 'marriages_thousands' THEN NULLIF(trim(value), '')::DOUBLE END) AS marriages_thousands
 FROM p JOIN v ON p.file_name = v.file_name AND p.i = v.i GROUP BY 1, 2
 """
+
+
+def median_age_band(long: DataFrame) -> DataFrame:
+    """Per region row, the first age band at which half of its residents are counted."""
+    counts = long.where(F.col("sex") == "total").groupBy("file_name", "row_no", "region").agg(
+        F.array_sort(F.collect_list(F.struct("band_no", "band", F.coalesce("population", F.lit(0)).alias("n")))).alias("b"))
+    total = F.aggregate("b", F.lit(0).cast("long"), lambda a, x: a + x.n)
+    running = F.transform("b", lambda x: F.struct(x.band_no.alias("band_no"), x.band.alias("band"), F.aggregate(
+        F.filter("b", lambda y: y.band_no <= x.band_no), F.lit(0).cast("long"), lambda a, y: a + y.n).alias("n")))
+    half = F.filter(running, lambda x: 2 * x.n >= F.col("population"))
+    return counts.withColumn("population", total).withColumn(
+        "_m", F.when(F.col("population") > 0, F.get(half, 0))).select(
+        "file_name", "row_no", "region", "population", F.col("_m.band_no").alias("median_band_no"),
+        F.col("_m.band").alias("median_band"))
+
+
+def census_median_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return median_age_band(load_age_bands(_rows(spark, data_dir)))
+
+
+CENSUS_MEDIAN_AGE_BAND_SQL = f"""
+WITH l AS (SELECT * FROM ({CENSUS_SHEET_LOAD_SQL}) WHERE sex = 'total'),
+r AS (SELECT *, SUM(COALESCE(population, 0)) OVER (PARTITION BY file_name, row_no ORDER BY band_no) AS upto,
+             SUM(COALESCE(population, 0)) OVER (PARTITION BY file_name, row_no) AS total FROM l)
+SELECT file_name, row_no, ANY_VALUE(region) AS region, ANY_VALUE(total)::BIGINT AS population,
+       MIN(band_no) FILTER (WHERE 2 * upto >= total AND total > 0) AS median_band_no,
+       arg_min(band, band_no) FILTER (WHERE 2 * upto >= total AND total > 0) AS median_band
+FROM r GROUP BY 1, 2
+"""

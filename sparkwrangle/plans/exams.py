@@ -199,3 +199,27 @@ SELECT school, subject, mean_score,
          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base
 FROM l
 """
+
+
+def complete_applicants(scores: DataFrame) -> DataFrame:
+    """Drop applicants without name, class or any score; fill other gaps with column means or 'unknown'."""
+    usable = scores.where(F.col("student_name").isNotNull() & F.col("class_name").isNotNull() &
+                          F.coalesce(*SCORE_COLUMNS).isNotNull())
+    numbers = ["height_cm", *SCORE_COLUMNS]
+    means = usable.agg(F.struct(*[F.avg(c).alias(c) for c in numbers]).alias("means")).scalar()
+    return (usable.withColumn("_means", means)
+            .withColumns({c: F.coalesce(F.col(c).cast("double"), F.col(f"_means.{c}")) for c in numbers})
+            .withColumn("sw_language", F.coalesce("sw_language", F.lit("unknown"))).drop("_means"))
+
+
+def exam_applicants_complete_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complete_applicants(_scores(spark, data_dir))
+
+
+EXAM_APPLICANTS_COMPLETE_SQL = f"""
+WITH u AS (SELECT * FROM exam_scores WHERE student_name IS NOT NULL AND class_name IS NOT NULL
+           AND COALESCE({', '.join(SCORE_COLUMNS)}) IS NOT NULL)
+SELECT student_id, applicant_no, student_name, school, class_name,
+       {', '.join(f'COALESCE({c}, AVG({c}) OVER ())::DOUBLE AS {c}' for c in ['height_cm', *SCORE_COLUMNS])},
+       COALESCE(sw_language, 'unknown') AS sw_language FROM u
+"""
