@@ -1,25 +1,21 @@
 """Text corpus preparation: pre-tokens, subword vocabulary, encoding and decoding.
 
 Texts are split into pre-tokens with one regular expression (Spark-side). Subword
-segmentation runs once per *distinct* pre-token in an Arrow-batched UDF against the
-broadcast vocabulary, whose size is bounded by its parameter plus the alphabet; the
-segment ids are joined back by token and regrouped per document in text order.
+segmentation takes whole texts in Arrow batches, each distinct word of a batch once,
+against the broadcast vocabulary, whose size is bounded by its parameter plus the alphabet.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Special tokens and their fixed ids, in id order.
 SPECIALS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]"]
 PAD, UNK, CLS, SEP = 0, 1, 2, 3
-# A run of letters and digits, or any other single non-space character.
-PRE_TOKEN = r"[\p{L}\p{Nd}]+|[^\s\p{L}\p{Nd}]"
+# A run of letters and digits, or any other single character but white space (no-break space too).
+PRE_TOKEN = r"[\p{L}\p{Nd}]+|[^\p{IsWhite_Space}\p{L}\p{Nd}]"
 WORD = r"^[\p{L}\p{Nd}]+$"
 CONTINUATION = "##"
 
@@ -32,8 +28,7 @@ def pre_tokens(text: Column) -> Column:
 def token_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """(token, n) for every distinct pre-token of the corpus, counted once and kept.
 
-    The vocabulary and the subword segmentation both start from this table, so the
-    texts are split only once for them.
+    The vocabulary uses this table several times.
     """
     from sparkwrangle.operators.ordering import materialize
     toks = texts.select(F.explode(pre_tokens(F.col(text_col))).alias("token"))
@@ -70,23 +65,22 @@ def build_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 8000,
         "token", F.col("id").cast("int")))
 
 
-def wordpiece(word: str, vocab: dict[str, int], max_chars: int = 1 << 20) -> list[int]:
-    """Greedy longest-match subword ids of one pre-token; [UNK] if some rest matches nothing."""
+def wordpiece(word: str, vocab: dict[str, int], longest: int | None = None) -> list[int]:
+    """Greedy longest-match subword ids of one pre-token; [UNK] if some rest matches nothing.
+
+    No piece longer than ``longest``, the longest vocabulary entry, is tried, so the work
+    grows with the word's length.
+    """
     if word in vocab:
         return [vocab[word]]
-    if len(word) > max_chars:
-        return [UNK]
+    longest = longest or max(map(len, vocab), default=1)
     out, start = [], 0
     while start < len(word):
-        end = len(word)
-        found = None
-        while end > start:
-            piece = word[start:end] if start == 0 else CONTINUATION + word[start:end]
-            if piece in vocab:
-                found = vocab[piece]
+        for end in range(min(len(word), start + longest), start, -1):
+            found = vocab.get(word[start:end] if start == 0 else CONTINUATION + word[start:end])
+            if found is not None:
                 break
-            end -= 1
-        if found is None:
+        else:
             return [UNK]
         out.append(found)
         start = end
@@ -96,48 +90,44 @@ def wordpiece(word: str, vocab: dict[str, int], max_chars: int = 1 << 20) -> lis
 MAX_VOCABULARY = 2_000_000
 
 
-def segment_tokens(distinct_tokens: DataFrame, vocab: DataFrame,
-                   max_entries: int = MAX_VOCABULARY) -> DataFrame:
-    """(token, ids) for each distinct pre-token, segmented against the vocabulary."""
+def _segmenter(spark, vocab: DataFrame, max_entries: int = MAX_VOCABULARY):
+    """A column function from pre-token arrays to subword ids.
+
+    The vocabulary is bounded by its size parameter and the alphabet. Its size is checked
+    before it goes to every worker.
+    """
     from sparkwrangle.session import ship_package
-    spark = distinct_tokens.sparkSession
     ship_package(spark)
-    # The vocabulary is bounded (words parameter + alphabet); its size is checked before
-    # it is shipped once to every worker as a broadcast.
     n = vocab.count()
     if n > max_entries:
         raise ValueError(f"vocabulary of {n} entries exceeds {max_entries}")
-    mapping = {r.token: r.id for r in vocab.select("token", "id").collect()}
-    shared = spark.sparkContext.broadcast(mapping)
+    table = {r.token: r.id for r in vocab.select("token", "id").collect()}
+    shared = spark.sparkContext.broadcast((table, max(map(len, table), default=1)))
 
-    def seg(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["ids"] = [wordpiece(t, table) for t in pdf["token"]]
-            yield pdf
+    @F.arrow_udf("array<int>")
+    def segment(lists: pa.Array) -> pa.Array:
+        known: dict[str, list[int]] = {}  # each distinct word of a batch is segmented once
+        out = []
+        for tokens in lists.to_pylist():
+            ids: list[int] = []
+            for token in tokens or ():
+                if token not in known:
+                    known[token] = wordpiece(token, *shared.value)
+                ids += known[token]
+            out.append(ids)
+        return pa.array(out, pa.list_(pa.int32()))
 
-    schema = T.StructType([T.StructField("token", T.StringType()),
-                           T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return distinct_tokens.select("token").mapInPandas(seg, schema)
+    return segment
 
 
 def encode(docs: DataFrame, vocab: DataFrame, id_col: str, text_col: str = "text",
-           max_len: int = 512, counts: DataFrame | None = None) -> DataFrame:
+           max_len: int = 512) -> DataFrame:
     """[CLS] ids [SEP], truncated to ``max_len`` (keeping [SEP]) and padded, with a mask.
 
-    ``counts`` (from ``token_counts`` over the same texts) supplies the distinct
-    pre-tokens to segment; without it they are found from the texts.
+    Each text is segmented where it lies; nothing is shuffled.
     """
-    toks = docs.select(id_col, F.posexplode(pre_tokens(F.col(text_col))).alias("_pos", "token"))
-    distinct = counts.select("token") if counts is not None else toks.select("token").distinct()
-    segs = segment_tokens(distinct, vocab)
-    joined = toks.join(segs, "token", "inner")
-    grouped = joined.groupBy(id_col).agg(
-        F.sort_array(F.collect_list(F.struct("_pos", "ids"))).alias("_parts"))
-    docs_ids = docs.select(id_col).join(grouped, id_col, "left").select(
-        id_col, F.coalesce(F.flatten(F.transform("_parts", lambda s: s["ids"])),
-                           F.array().cast("array<int>")).alias("_body"))
+    segment = _segmenter(docs.sparkSession, vocab).asNondeterministic()  # else repeated for each use
+    docs_ids = docs.select(id_col, segment(pre_tokens(F.col(text_col))).alias("_body"))
     full = F.concat(F.array(F.lit(CLS)), F.col("_body"), F.array(F.lit(SEP)))
     n = F.size("_full")
     cut = F.when(n > max_len, F.concat(F.slice("_full", 1, max_len - 1), F.array(F.lit(SEP)))) \

@@ -101,3 +101,12 @@ def test_split_store_prunes_partitions(spark, tmp_path):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(split" in plan
     assert one.count() == 2
+
+
+def test_long_words_and_no_break_spaces(spark):
+    docs = spark.createDataFrame([(1, "ab\u00a0ab " + "ab" * 50_000), (2, None)], "id long, text string")
+    vocab = text.build_vocabulary(docs.limit(1).selectExpr("'ab ab ba' AS text"), size=2)
+    encoded = text.encode(docs, vocab, "id", max_len=5)
+    got = {r.id: r.n_tokens for r in encoded.collect()}
+    assert got == {1: 2 + 2 + 1 + 2 * 49_999, 2: 2}
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString().replace("Exchange SinglePartition", "")
