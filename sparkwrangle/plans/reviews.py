@@ -109,10 +109,11 @@ FROM review_texts GROUP BY 1, 2
 """
 
 
-def text_classifier(reviews: DataFrame, slots: int = 1 << 18):
+def text_classifier(reviews: DataFrame, slots: int = 1 << 12):
     """Fit word-presence features and a multinomial naive Bayes model on the 'train' split.
 
     Every word counts: words are hashed into ``slots`` features, so the model has a fixed size.
+    Slots that few words use make naive Bayes unsure; a larger corpus can take more of them.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
