@@ -461,24 +461,14 @@ def disc_overlay(size: int = 7, colour=(0, 0, 255)) -> np.ndarray:
 # ---------------------------------------------------------------- applying kernels
 
 
-MEDIA_BATCH_ROWS = 64
-
-
-def limit_batch_rows(spark, rows: int = MEDIA_BATCH_ROWS) -> None:
-    """Lower (never raise) the Arrow batch size: media rows are large, and a Python worker
-    holds a whole batch in memory."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    if current <= 0 or current > rows:
-        spark.conf.set(key, str(rows))
-
-
 def map_frames(frames: DataFrame, fn: Callable[[dict], list[dict]],
                schema: T.StructType, columns=FRAME_COLUMNS) -> DataFrame:
-    """Apply ``fn`` to each frame row (a dict of its columns); it returns zero or more rows."""
+    """Apply ``fn`` to each frame row (a dict of its columns); it returns zero or more rows.
+
+    Spark bounds the bytes of a batch (``spark.sql.execution.arrow.maxBytesPerBatch``).
+    """
     from sparkwrangle.session import ship_package
     ship_package(frames.sparkSession)
-    limit_batch_rows(frames.sparkSession)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwrangle.operators.images import limit_batch_rows
 from sparkwrangle.session import run_dir, ship_package
 from sparkwrangle.sources.tables import read_table
 
@@ -26,11 +25,11 @@ _BLOCK = 256  # frames transformed together
 
 def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
-    limit_batch_rows(spark, 8)  # a clip can hold minutes of samples
     return read_table(spark, data_dir, "audio_clips")
 
 
-def clip_profile(clips: DataFrame, level: float = CLIP_LEVEL) -> DataFrame:
+def clip_profile(clips: DataFrame, level: float = CLIP_LEVEL, keep: tuple = ("clip_id",)) -> DataFrame:
+    """Length and loudness of each recording, after the columns in ``keep``."""
     s = F.col("samples")
     n = F.size(s)
     sq = F.aggregate(s, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
@@ -38,7 +37,7 @@ def clip_profile(clips: DataFrame, level: float = CLIP_LEVEL) -> DataFrame:
     clipped = F.size(F.filter(s, lambda x: F.abs(x) >= level))
     empty = n == 0
     return clips.select(
-        "clip_id", "sr", n.cast("long").alias("n_samples"), (n / F.col("sr")).alias("duration"),
+        *keep, "sr", n.cast("long").alias("n_samples"), (n / F.col("sr")).alias("duration"),
         F.when(~empty, F.sqrt(sq / n)).alias("rms"), F.when(~empty, peak).alias("peak"),
         F.when(~empty, clipped / n).alias("clipped_share"))
 

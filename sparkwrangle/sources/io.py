@@ -124,19 +124,21 @@ _AUDIO = T.StructType([T.StructField("origin", T.StringType()), T.StructField("s
                        T.StructField("samples", T.ArrayType(T.FloatType()))])
 
 
-def _decode_wav(content: bytes) -> tuple[int, np.ndarray]:
+def decode_wav(content: bytes) -> tuple[int, np.ndarray]:
+    """Sampling rate and samples in [-1, 1], channels averaged, of a PCM recording."""
     with wave.open(io.BytesIO(content)) as w:
         sr, ch, width, n = w.getframerate(), w.getnchannels(), w.getsampwidth(), w.getnframes()
         raw = w.readframes(n)
+    raw = raw[:len(raw) // (ch * width) * ch * width]
     if width == 1:
-        x = (np.frombuffer(raw, np.uint8).astype(np.float32) - 128) / 128
+        x = (np.frombuffer(raw, np.uint8).astype(np.float64) - 128) / 128
     elif width == 3:  # the sample becomes the upper three bytes of a 32-bit one
         wide = np.zeros((len(raw) // 3, 4), np.uint8)
         wide[:, 1:] = np.frombuffer(raw, np.uint8)[:len(wide) * 3].reshape(-1, 3)
-        x = wide.view("<i4").ravel().astype(np.float32) / float(2**31)
+        x = wide.view("<i4").ravel().astype(np.float64) / float(2**31)
     else:
         dtype = {2: np.int16, 4: np.int32}[width]
-        x = np.frombuffer(raw, dtype).astype(np.float32) / float(2 ** (8 * width - 1))
+        x = np.frombuffer(raw, dtype).astype(np.float64) / float(2 ** (8 * width - 1))
     return sr, x.reshape(-1, ch).mean(axis=1)
 
 
@@ -150,7 +152,7 @@ def scan_audio(spark: SparkSession, path: str, glob: str = "*.wav") -> DataFrame
         for pdf in batches:
             out = []
             for origin, content in zip(pdf["path"], pdf["content"]):
-                sr, x = _decode_wav(bytes(content))
+                sr, x = decode_wav(bytes(content))
                 out.append({"origin": origin, "sr": sr, "samples": x.tolist()})
             yield pd.DataFrame(out, columns=["origin", "sr", "samples"])
     return files.select("path", "content").mapInPandas(run, _AUDIO)

@@ -7,11 +7,15 @@ workbook file becomes rows of ``(sheet, row_no, cells)``.
 from __future__ import annotations
 
 import io
-import re
 import zipfile
-from typing import Iterable, Sequence
+import zlib
+from typing import Iterable, Iterator, Sequence
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
+#: What reading raises when a file is empty, cut off or something else than a workbook.
+NOT_A_WORKBOOK = (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError)
+
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -78,41 +82,53 @@ def workbook_bytes(sheets: Sequence[tuple[str, Sequence[Sequence]]]) -> bytes:
     return buf.getvalue()
 
 
-_CELL = re.compile(r'<c r="([A-Z]+)(\d+)"([^>]*?)(?:/>|>(.*?)</c>)', re.S)
-
-
-def _col_index(letters: str) -> int:
+def _column_index(ref: str) -> int:
     n = 0
-    for ch in letters:
+    for ch in ref.rstrip("0123456789"):
         n = n * 26 + ord(ch) - 64
     return n - 1
 
 
-def read_workbook(content: bytes) -> list[tuple[str, int, list[str | None]]]:
-    """Rows of every sheet as (sheet, row_no from 0, cell texts); inline and shared strings."""
-    from xml.sax.saxutils import unescape
+def _text(item) -> str:
+    """Text of a string item: its own, or that of its formatted pieces (not reading aids)."""
+    return "".join(t.text or "" for path in ("{*}t", "{*}r/{*}t") for t in item.iterfind(path))
+
+
+def _cell_text(cell, shared: list[str]) -> str | None:
+    inline, value = cell.find("{*}is"), cell.find("{*}v")
+    if inline is not None:
+        return _text(inline)
+    if value is None or value.text is None:
+        return None
+    return shared[int(value.text)] if cell.get("t") == "s" else value.text
+
+
+def read_workbook(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
+    """Rows with a value, of every sheet, as (sheet, row_no from 0, cell texts).
 
-    out = []
+    Cells without a value are None and keep their place. Raises one of ``NOT_A_WORKBOOK``
+    when the bytes are no workbook.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared: list[str] = []
+        shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            xml = z.read("xl/sharedStrings.xml").decode("utf-8")
-            for si in re.findall(r"<si>(.*?)</si>", xml, re.S):
-                shared.append(unescape("".join(re.findall(r"<t[^>]*>(.*?)</t>", si, re.S))))
-        wb = z.read("xl/workbook.xml").decode("utf-8")
-        for i, name in enumerate(re.findall(r'<sheet name="([^"]*)"', wb), start=1):
-            xml = z.read(f"xl/worksheets/sheet{i}.xml").decode("utf-8")
-            rows: dict[int, dict[int, str]] = {}
-            for col, row, attrs, body in _CELL.findall(xml):
-                if 't="inlineStr"' in attrs:
-                    text = unescape("".join(re.findall(r"<t[^>]*>(.*?)</t>", body, re.S)))
-                else:
-                    m = re.search(r"<v>(.*?)</v>", body, re.S)
-                    text = m.group(1) if m else None
-                    if text is not None and 't="s"' in attrs:
-                        text = shared[int(text)]
-                rows.setdefault(int(row) - 1, {})[_col_index(col)] = text
-            for r in sorted(rows):
-                width = max(rows[r]) + 1
-                out.append((unescape(name), r, [rows[r].get(c) for c in range(width)]))
-    return out
+            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iterfind("{*}si")]
+        targets = {r.get("Id"): r.get("Target")
+                   for r in ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
+        for sheet in ElementTree.fromstring(z.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+            target = targets[sheet.get(f"{{{_REL}}}id")]
+            path = target[1:] if target.startswith("/") else f"xl/{target}"
+            row_no = -1
+            for _, row in ElementTree.iterparse(z.open(path)):
+                if not row.tag.endswith("}row"):
+                    continue
+                row_no = int(row.get("r", row_no + 2)) - 1
+                cells: list[str | None] = []
+                for cell in row.iterfind("{*}c"):
+                    at = _column_index(cell.get("r")) if cell.get("r") else len(cells)
+                    cells += [None] * (at - len(cells)) + [_cell_text(cell, shared)]
+                while cells and cells[-1] is None:
+                    cells.pop()
+                if cells:
+                    yield sheet.get("name"), row_no, cells
+                row.clear()

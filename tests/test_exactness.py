@@ -13,7 +13,7 @@ from sparkwrangle.functions import datetime as when
 from sparkwrangle.functions import strings
 from sparkwrangle.operators import ordering
 from sparkwrangle.plans import menu, prices, samples
-from sparkwrangle.sources.io import _decode_wav
+from sparkwrangle.sources.io import decode_wav
 from sparkwrangle.sources.workbooks import read_workbook, workbook_bytes
 
 
@@ -76,7 +76,7 @@ def test_24_bit_recordings():
     with wave.open(buf, "wb") as w:
         w.setnchannels(1), w.setsampwidth(3), w.setframerate(8000)
         w.writeframes(b"".join(v.to_bytes(3, "little", signed=True) for v in (0, 2**22, -(2**23))))
-    assert _decode_wav(buf.getvalue())[1].tolist() == [0, 0.5, -1]
+    assert decode_wav(buf.getvalue())[1].tolist() == [0, 0.5, -1]
 
 
 def test_a_formatted_empty_cell_keeps_its_neighbours():
@@ -84,4 +84,4 @@ def test_a_formatted_empty_cell_keeps_its_neighbours():
     with zipfile.ZipFile(io.BytesIO(workbook_bytes([("s", [["a", "b", "c"]])]))) as old, zipfile.ZipFile(out, "w") as new:
         for name in old.namelist():
             new.writestr(name, re.sub(r'<c r="B1".*?</c>', '<c r="B1" s="3"/>', old.read(name).decode(), flags=re.S))
-    assert read_workbook(out.getvalue()) == [("s", 0, ["a", None, "c"])]
+    assert list(read_workbook(out.getvalue())) == [("s", 0, ["a", None, "c"])]

@@ -101,7 +101,7 @@ def test_png_round_trip():
 def test_workbook_round_trip():
     content = workbooks.workbook_bytes([("rates", [["cate", "rate"], ["0801", 0.5], ["총합", None]]),
                                         ("x", [[1, True]])])
-    rows = workbooks.read_workbook(content)
+    rows = list(workbooks.read_workbook(content))
     assert rows[0] == ("rates", 0, ["cate", "rate"])
     assert rows[1] == ("rates", 1, ["0801", "0.5"])
     assert rows[2] == ("rates", 2, ["총합"])
