@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwrangle.operators import images as im
+from sparkwrangle.operators import ordering
 from sparkwrangle.session import run_dir, ship_package
 from sparkwrangle.sources import png
 from sparkwrangle.sources.tables import read_table
@@ -305,27 +306,32 @@ def keypoints(frames: DataFrame, min_score: float = 0.7) -> DataFrame:
                       px.alias("px"), py.alias("py"), inside.alias("inside"))
 
 
-def blend_overlays(frames: DataFrame, points: DataFrame, overlay: np.ndarray) -> DataFrame:
-    """Blend ``overlay`` (BGRA) into each frame at its keypoints, clipped at the borders.
+def blend_overlays(frames: DataFrame, overlay: np.ndarray, min_score: float = 0.7) -> DataFrame:
+    """Blend ``overlay`` (BGRA) into each readable frame at its keypoints, clipped at the borders.
 
-    Keypoints are grouped per frame (a few per detection) and joined to the frame row.
+    A frame's row holds its detections, so pixels are not moved between machines.
     """
-    per_frame = points.where("inside").groupBy("image_id").agg(
-        F.sort_array(F.collect_list(F.struct("det_no", "kp_no", "px", "py"))).alias("_pts"))
-    joined = readable_frames(frames).join(per_frame, "image_id", "left")
+    points = F.flatten(F.transform(
+        F.filter("detections", lambda d: d.score >= min_score),
+        lambda d: F.transform(
+            F.filter(d.keypoints, lambda k: k.x.isNotNull() & k.y.isNotNull()),
+            lambda k: F.struct((k.x * F.col("width")).cast("int").alias("px"),
+                               (k.y * F.col("height")).cast("int").alias("py")))))
 
     def one(row):
         img = im.frame_of(row)
         for p in (row["_pts"] if row["_pts"] is not None else []):
-            img = im.blend(img, overlay, int(p["px"]), int(p["py"]))
+            if 0 <= p["px"] < row["width"] and 0 <= p["py"] < row["height"]:
+                img = im.blend(img, overlay, int(p["px"]), int(p["py"]))
         return [im.frame_row(row["image_id"], img)]
-    return im.map_frames(joined, one, im.FRAME_SCHEMA, im.FRAME_COLUMNS + ["_pts"])
+    return im.map_frames(readable_frames(frames).withColumn("_pts", points), one,
+                         im.FRAME_SCHEMA, im.FRAME_COLUMNS + ["_pts"])
 
 
 def frame_keypoint_overlay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = _frames(spark, data_dir)
     pts = keypoints(frames)
-    blend_overlays(frames, pts, im.disc_overlay()).write.mode("errorifexists").parquet(
+    blend_overlays(frames, im.disc_overlay()).write.mode("errorifexists").parquet(
         run_dir(spark, "frame_overlays"))
     return pts
 
@@ -345,6 +351,44 @@ SELECT image_id, det_no::INT AS det_no, kp_no::INT AS kp_no, trunc(kp.x * width)
 FROM k WHERE kp.x IS NOT NULL AND kp.y IS NOT NULL
 """
 
+
+def face_spans(frames: DataFrame, min_score: float = 0.7) -> DataFrame:
+    """Longest runs of consecutive frames of a video that all show a face.
+
+    A frame shows one when a detection scores ``min_score`` or more; NULL and NaN scores
+    do not count. Numbering the frames that show a face makes frame number minus position
+    constant within a run, also for videos too long for one task.
+    """
+    scores = F.filter(F.transform("detections", lambda d: d.score),
+                      lambda s: (s >= min_score) & ~F.isnan(s))
+    shown = (readable_frames(frames).select("video_id", "frame_no", F.array_max(scores).alias("score"))
+             .where(F.col("score").isNotNull())
+             .groupBy("video_id", "frame_no").agg(F.max("score").alias("score")))
+    runs = ordering.with_positions(shown, ["video_id"], ["frame_no"]).withColumn(
+        "run", F.col("frame_no") - F.col("pos"))
+    return runs.groupBy("video_id", "run").agg(
+        F.min("frame_no").alias("first_frame"), F.max("frame_no").alias("last_frame"),
+        F.count(F.lit(1)).alias("frames"), F.max("score").alias("best_score")).drop("run")
+
+
+def video_face_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return face_spans(_frames(spark, data_dir))
+
+
+VIDEO_FACE_SPANS_SQL = """
+WITH s AS (
+  SELECT video_id, frame_no, max(u.d.score) AS score
+  FROM frame_images, LATERAL (SELECT unnest(detections) AS d) u
+  WHERE octet_length(data) = height * width * n_channels AND u.d.score >= 0.7 AND NOT isnan(u.d.score)
+  GROUP BY ALL),
+first AS (SELECT * FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM s p WHERE p.video_id = s.video_id AND p.frame_no = s.frame_no - 1))
+SELECT s.video_id, f.frame_no AS first_frame, max(s.frame_no) AS last_frame,
+       max(s.frame_no) - f.frame_no + 1 AS frames, max(s.score) AS best_score
+FROM s ASOF JOIN first f ON s.video_id = f.video_id AND s.frame_no >= f.frame_no
+GROUP BY s.video_id, f.frame_no
+"""
+
 _ANNOT_SCHEMA = _schema(("image_id", _L), ("shapes", _I), ("height", _I), ("width", _I),
                         ("n_channels", _I), ("data", _B))
 
