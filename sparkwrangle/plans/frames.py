@@ -7,17 +7,17 @@ inside ``mapInPandas`` tasks.
 
 from __future__ import annotations
 
-import os
 from typing import Sequence
 
 import numpy as np
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwrangle.operators import images as im
 from sparkwrangle.operators import ordering
-from sparkwrangle.session import run_dir, ship_package
+from sparkwrangle.session import run_dir, ship_package, work_dir
 from sparkwrangle.sources import png
 from sparkwrangle.sources.tables import read_table
 
@@ -445,21 +445,24 @@ def export_png(frames: DataFrame, folder: str) -> DataFrame:
     """Write each readable frame as a PNG under ``folder/<video_id>/<image_id>.png``.
 
     Paths depend only on the ids and each file is written through a temporary name and
-    renamed, so a rerun rewrites the same files and leaves no partial ones.
+    renamed, so a rerun rewrites the same files and leaves no partial ones. ``folder`` is
+    an absolute path or a URI that PyArrow's file systems know (``hdfs://``, ``s3://``).
     """
     def one(row):
         content = png.encode(row["data"], int(row["height"]), int(row["width"]), int(row["n_channels"]))
-        sub = f"{folder}/{int(row['video_id'])}"
-        os.makedirs(sub, exist_ok=True)
-        path = f"{sub}/{int(row['image_id'])}.png"
-        tmp = f"{path}.partial"
-        with open(tmp, "wb") as fh:
-            fh.write(content)
-        os.replace(tmp, path)
-        return [{"image_id": int(row["image_id"]), "path": path, "bytes": len(content)}]
+        store, root = fs.FileSystem.from_uri(folder)
+        name = f"{int(row['video_id'])}/{int(row['image_id'])}.png"
+        store.create_dir(f"{root}/{int(row['video_id'])}")
+        with store.open_output_stream(f"{root}/{name}.partial") as out:
+            out.write(content)
+        store.move(f"{root}/{name}.partial", f"{root}/{name}")
+        return [{"image_id": int(row["image_id"]), "path": f"{folder}/{name}", "bytes": len(content)}]
     return im.map_frames(readable_frames(frames), one, _PNG_SCHEMA, im.FRAME_COLUMNS + ["video_id"])
 
 
-def frame_png_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_dir(spark, "frame_png").replace("file:", "")
+def frame_png_export_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export to ``folder``; by default always to the same one in the shared work folder."""
+    folder = folder or f"{work_dir(spark)}/frame_png"
+    if folder.startswith("file:"):
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
     return export_png(_frames(spark, data_dir), folder)

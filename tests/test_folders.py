@@ -9,7 +9,7 @@ import zlib
 
 import numpy as np
 
-from sparkwrangle.plans import folders
+from sparkwrangle.plans import folders, frames
 from sparkwrangle.sources import png
 from sparkwrangle.sources.workbooks import workbook_bytes
 
@@ -90,3 +90,11 @@ def test_png_row_filters():
     packed = zlib.compress(coded)
     body = struct.pack(">I", len(packed)) + b"IDAT" + packed + bytes(4)
     assert png.decode(plain[:start] + body + plain[end:])[3] == pixels.astype(np.uint8).tobytes()
+
+
+def test_picture_export_rewrites_the_same_files(spark, sf0001, tmp_path):
+    def names():
+        frames.frame_png_export_job(spark, sf0001, f"file://{tmp_path}").collect()
+        return sorted(str(p) for p in tmp_path.rglob("*") if p.is_file())
+    first = names()
+    assert first and names() == first
