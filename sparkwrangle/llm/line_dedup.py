@@ -18,7 +18,7 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r")))
 
 
-def boilerplate_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3, site: str = "source",
+def boilerplate_lines(pages: DataFrame, max_share: float = 0.05, min_pages: int = 3, site: str = "source",
                       text: str = "text") -> DataFrame:
     """One row per site with the hashes of its boilerplate lines.
 
@@ -36,7 +36,7 @@ def boilerplate_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int =
             .groupBy(F.col("l.site").alias("site")).agg(F.collect_list("line").alias("dropped")))
 
 
-def without_boilerplate_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3, site: str = "source",
+def without_boilerplate_lines(pages: DataFrame, max_share: float = 0.05, min_pages: int = 3, site: str = "source",
                               text: str = "text", count: str | None = None) -> DataFrame:
     """Drop each site's boilerplate lines from the texts; all rows and other columns stay.
 

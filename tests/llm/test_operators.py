@@ -99,6 +99,12 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert not re.search("Python|Arrow|Pandas", out._jdf.queryExecution().toString())
 
 
+def test_a_line_on_few_pages_of_a_site_goes_too(spark):
+    texts = [f"page {i}\n{'Follow us' if i < 8 else 'own'} {'' if i < 8 else i}\nend {i}" for i in range(100)]
+    got = line_dedup.without_boilerplate_lines(docs(spark, texts), site="site", count="n").collect()
+    assert {r.doc_id: r.n for r in got} == {i: int(i < 8) for i in range(100)}
+
+
 def test_text_counts_equal_brute_force():
     texts = [*ODD, "a b c a b c", "x y\nx y\n\n \nx y", "p q r s " * 30, "é# é$ <b>&"]
     got = quality_rules.text_counts(texts)
