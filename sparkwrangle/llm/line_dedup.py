@@ -1,8 +1,8 @@
 """Removal of lines that recur across the pages of a site.
 
 A line is boilerplate on a site if more than a given share of the site's different pages
-hold it. Exact copies of a page count as one page, so that a page copied many times keeps
-its lines. Everything here is built-in SQL functions.
+hold it. Copies of a page, also with small edits, count as one page, so that a page copied
+many times keeps its lines. Everything here is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwrangle.llm.page_copies import copy_groups, with_marks, with_page
 from sparkwrangle.llm.storage import stored
 from sparkwrangle.sources.tables import read_table
 
@@ -24,11 +25,15 @@ def boilerplate_lines(pages: DataFrame, max_share: float = 0.05, min_pages: int
 
     A site has fewer than (lines per page / ``max_share``) of them, however many pages it has.
     """
-    contents = pages.select(F.col(site).alias("site"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
-    totals = contents.select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    lines = (contents.select("site", "content", F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.trim("line", F.lit(" \t\r")) != "")
-             .select("site", "content", _key(F.col("line")).alias("line")).distinct()
+    texts = with_marks(pages.select(F.col(site).alias("site"), F.col(text).alias("text")))
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x, F.lit(" \t\r")) != "")
+    contents = stored(texts.select("site", F.xxhash64("text").alias("content"), "marks",
+                                   F.array_distinct(F.transform(lines, _key)).alias("lines"))
+                      .groupBy("site", "content").agg(F.any_value("marks").alias("marks"), F.any_value("lines").alias("lines")),
+                      "page_lines")
+    contents = with_page(contents, stored(copy_groups(contents), "copy_groups"))
+    totals = contents.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    lines = (contents.select("site", "page", F.explode("lines").alias("line")).distinct()
              .groupBy("site", "line").agg(F.count("*").alias("with_line"))
              .where(F.col("with_line") >= min_pages))
     return (lines.alias("l").join(totals.alias("t"), F.col("l.site").eqNullSafe(F.col("t.site")))

@@ -105,6 +105,21 @@ def test_a_line_on_few_pages_of_a_site_goes_too(spark):
     assert {r.doc_id: r.n for r in got} == {i: int(i < 8) for i in range(100)}
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    base, rng, texts = words(11, 150), random.Random(12), []
+    for i in range(100):  # a third of the site is one article, each copy with up to three other words
+        text = list(base)
+        for _ in range(rng.randint(1, 3)):
+            text[rng.randrange(150)] = f"edit{i}"
+        texts.append("\n".join(" ".join(text[k:k + 10]) for k in range(0, 150, 10)))
+    for i in range(200):
+        own = words(100 + i, 60)
+        texts.append(" ".join(own[:30]) + ("\nFollow us on all the usual networks\n" if i < 30 else "\n") + " ".join(own[30:]))
+    got = {r.doc_id: r for r in line_dedup.without_boilerplate_lines(docs(spark, texts), site="site", count="n").collect()}
+    assert all(got[i].text == texts[i] for i in range(100))
+    assert [got[100 + i].n for i in range(200)] == [int(i < 30) for i in range(200)]
+
+
 def test_text_counts_equal_brute_force():
     texts = [*ODD, "a b c a b c", "x y\nx y\n\n \nx y", "p q r s " * 30, "é# é$ <b>&"]
     got = quality_rules.text_counts(texts)
