@@ -3,7 +3,8 @@
 Texts are put into a template form first: numbers, names and units of measure become
 typed slots, all else is lower-case words without punctuation. Windows of the template
 are hash-joined with those of the benchmark. Where a passage was taken over with new
-values, each old value must have become the same new one throughout.
+values, each old value must have become the same new one; windows where it became another
+one don't count.
 """
 
 from __future__ import annotations
@@ -145,6 +146,20 @@ def _filter_of(windows: DataFrame) -> bytes:
     return bytes(out)
 
 
+def _consistent(copies: DataFrame) -> DataFrame:
+    """Keep the windows whose old values all became what the same old value became most often."""
+    copies = copies.withColumn("pairs", F.flatten("windows.values")).withColumn("values", F.array_distinct("pairs"))
+    # For each pair, how often it stands in the windows; unchanged values win a tie.
+    ranked = F.transform("values", lambda p: F.struct(
+        p.old.alias("old"), F.size(F.filter("pairs", lambda q: q == p)).alias("n"), (p.old == p.new).alias("same"), p.new.alias("new")))
+    usual = F.filter("ranked", lambda p: ~F.exists("ranked", lambda q: (q.old == p.old) & (q > p)))
+    kept = F.filter("windows", lambda w: F.forall(w["values"], lambda p: F.array_contains("usual", p)))
+    return (copies.withColumn("ranked", F.when(F.size("values") > F.size(F.array_distinct("values.old")), ranked))
+            .withColumn("usual", F.transform(usual, lambda p: F.struct(p.old.alias("old"), p.new.alias("new"))))
+            .withColumn("windows", F.when(F.col("usual").isNull(), F.col("windows")).otherwise(kept))
+            .drop("pairs", "values", "ranked", "usual"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                     text: str = "text", min_share: float = 0.5) -> DataFrame:
     """Pairs of document and benchmark item where the document holds the item's passage.
@@ -160,15 +175,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
         items.alias("b"), F.col("d.window") == F.col("b.window"))
     values = F.filter(F.arrays_zip(F.col("b.slots").alias("old"), F.col("d.slots").alias("new")), lambda x: x.old != 0)
     # Windows of one copy of a passage lie at the same distance from the benchmark's windows.
-    copies = (found.select(F.col("d.id").alias("doc"), F.col("b.id").alias("item"), F.col("b.place").alias("place"),
-                           (F.col("d.place") - F.col("b.place")).alias("shift"), values.alias("values"))
-              .groupBy("doc", "item", "shift")
-              .agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-              .withColumn("old", F.array_distinct(F.transform("values", lambda x: x.old)))
-              .where(F.size("values") == F.size("old")))
-    return (copies.groupBy("doc", "item")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
-                 F.min(F.forall("values", lambda x: x.old == x.new)).alias("verbatim"))
+    copies = _consistent(found.select(
+        F.col("d.id").alias("doc"), F.col("b.id").alias("item"), (F.col("d.place") - F.col("b.place")).alias("shift"),
+        F.struct(F.col("b.place").alias("place"), values.alias("values")).alias("window"))
+        .groupBy("doc", "item", "shift").agg(F.collect_set("window").alias("windows")))
+    own = F.forall(F.flatten("windows.values"), lambda x: x.old == x.new)
+    return (copies.withColumn("own", own).groupBy("doc", "item")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows.place")))).alias("places"),
+                 F.min("own").alias("verbatim"))
             .join(sizes, F.col("item") == F.col("id"))
             .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id),
                     (F.col("places") / F.col("n")).alias("share"), "verbatim")

@@ -185,10 +185,18 @@ def test_benchmark_passages_also_with_new_values(spark):
     got = {r.doc_id: r for r in decontamination.benchmark_leaks(docs(spark, texts, item_id=3), bench).collect()}
     assert {0, 1, 2} <= set(got) and got[0].share == 1 and got[0].verbatim and not got[2].verbatim
     assert 4 not in got and 5 not in got and 6 not in got
-    assert 3 not in got or got[3].share < 1
+    assert 0.5 <= got[3].share < 1
     assert decontamination.without_leaks(docs(spark, texts), bench.limit(0)).count() == len(texts)
 
 
+def test_passages_with_one_value_changed_in_one_place(spark):
+    item = "Anna buys 5 red apples at the old market and then walks home for 5 long hours before she eats one of them in the garden."
+    texts = [item.replace("5 long", "6 long"), item.replace("5 red", "7 red").replace("5 long", "9 long")]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: r.share for r in decontamination.benchmark_leaks(docs(spark, texts), bench).collect()}
+    assert set(got) == {0, 1} and max(got.values()) < 1
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li>Home<li>News</ul></nav><div class="cookie-notice">We use cookies</div>
 {main}<div class="x1">Same on every page</div><footer>&copy; us</footer></body></html>"""
