@@ -4,7 +4,7 @@ Texts are put into a template form first: numbers, names and units of measure be
 typed slots, all else is lower-case words without punctuation. Windows of the template
 are hash-joined with those of the benchmark. Where a passage was taken over with new
 values, each old value must have become the same new one; windows where it became another
-one don't count.
+one don't count. A copy in other letter case is found by a second form without name slots.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.arrays import blocks, gather, key_windows, span_keys
@@ -54,9 +54,12 @@ def _unit_keys() -> np.ndarray:
     return span_keys(codes * inside, np.flatnonzero(inside & ~np.append(False, inside[:-1])))
 
 
-def template(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def templates(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Template keys of all texts in a row, the keys of what fills the slots (0: a plain word), and each text's bounds.
 
+    There are two forms: one with slots for names, and one where names are words like all
+    others, which is the same for every letter case.
+
     Words are runs of letters and digits. Neighbouring numbers are one slot, and so are
     neighbouring names. A capital makes a name only inside a sentence and before small letters.
     """
@@ -68,53 +71,53 @@ def template(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     start = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
     key = span_keys(codes * inside, start)
     if not len(key):
-        return key, key, np.zeros(len(offset), np.int64)
+        yield from [(key, key, np.zeros(len(offset), np.int64))] * 2
+        return
     stops = np.cumsum(_STOP[data])[start]
     opens = np.append(True, stops[1:] != stops[:-1])
     number = _DIGIT[data[start]]
     first = capital[start] | ((data[start] == 0xC3) & capital[np.minimum(start + 1, len(data) - 1)])
     second = start + np.where(data[start] == 0xC3, 2, 1)
-    name = first & ~number & ~opens & ~capital[np.minimum(second, len(data) - 1)]
     unit = np.append(False, number[:-1]) & ~number & np.isin(key, _UNIT_KEYS)
-    name &= ~unit
-    inner = np.append(False, (number[1:] & number[:-1]) | (name[1:] & name[:-1])) & ~opens
-    slot = number | name | unit
-    heads = np.flatnonzero(~inner)
-    filling = np.add.reduceat(np.where(slot, key, np.uint64(0)), heads)
-    key = np.where(number, _SLOTS["number"], np.where(name, _SLOTS["name"], np.where(unit, _SLOTS["unit"], key)))
-    return key[heads], filling, np.searchsorted(start[heads], offset)
+    capitalised = first & ~number & ~opens & ~capital[np.minimum(second, len(data) - 1)] & ~unit
+    for name in (capitalised, np.zeros_like(capitalised)):
+        inner = np.append(False, (number[1:] & number[:-1]) | (name[1:] & name[:-1])) & ~opens
+        heads = np.flatnonzero(~inner)
+        filling = np.add.reduceat(np.where(number | name | unit, key, np.uint64(0)), heads)
+        keys = np.where(number, _SLOTS["number"], np.where(name, _SLOTS["name"], np.where(unit, _SLOTS["unit"], key)))
+        yield keys[heads], filling, np.searchsorted(start[heads], offset)
 
 
 _UNIT_KEYS = _unit_keys()
 
 
 def template_windows(texts: list) -> Iterator[tuple]:
-    """Blocks of (text number, window number, hash, slot fillings) for windows with enough plain words."""
+    """Blocks of (form, text number, window number, hash, slot fillings) for windows with enough plain words."""
     for a, b in blocks(texts):
-        keys, filling, first = template(texts[a:b])
-        hashes, bounds = key_windows(keys, first, WINDOW)
-        owner = np.repeat(np.arange(b - a), np.diff(bounds))
-        place = np.arange(len(hashes)) - bounds[owner]
-        at = first[owner] + place
-        slots = np.append(0, np.cumsum(filling != 0))
-        telling = np.flatnonzero(slots[at + WINDOW] - slots[at] <= WINDOW - PLAIN_WORDS)
-        yield owner[telling] + a, place[telling], hashes[telling], at[telling], filling
+        for form, (keys, filling, first) in enumerate(templates(texts[a:b])):
+            hashes, bounds = key_windows(keys, first, WINDOW)
+            owner = np.repeat(np.arange(b - a), np.diff(bounds))
+            place = np.arange(len(hashes)) - bounds[owner]
+            at = first[owner] + place
+            slots = np.append(0, np.cumsum(filling != 0))
+            telling = np.flatnonzero(slots[at + WINDOW] - slots[at] <= WINDOW - PLAIN_WORDS)
+            yield form, owner[telling] + a, place[telling], hashes[telling], at[telling], filling
 
 
-_WINDOW_TYPE = "place int, window long, slots array<long>"
+_WINDOW_TYPE = "form int, place int, window long, slots array<long>"
 
 
-def _rows(owner, place, hashes, at, filling) -> tuple[pa.Array, pa.Array, pa.Array]:
+def _rows(form, place, hashes, at, filling) -> tuple[pa.Array, ...]:
     """Windows as columns; slots are the fillings, 0 for plain words, and empty where there is none."""
     span = gather(filling, at, np.full(len(at), WINDOW)).reshape(-1, WINDOW)
     has = (span != 0).any(axis=1)
     ends = np.concatenate([[0], np.cumsum(np.where(has, WINDOW, 0))]).astype(np.int32)
-    return (pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64)),
+    return (pa.array(np.full(len(at), form, np.int32)), pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64)),
             pa.ListArray.from_arrays(ends, span[has].ravel().view(np.int64)))
 
 
 def windows_of(df: DataFrame, id_column: str, text: str = "text", only: bytes | None = None) -> DataFrame:
-    """Template windows of whole texts: id, place, window, slots. ``only`` is a bit filter of wanted hashes."""
+    """Template windows of whole texts: id, form, place, window, slots. ``only`` is a bit filter of wanted hashes."""
     ship_package(df.sparkSession)
     wanted = df.sparkSession.sparkContext.broadcast(only)
 
@@ -122,14 +125,14 @@ def windows_of(df: DataFrame, id_column: str, text: str = "text", only: bytes |
         bits = np.frombuffer(wanted.value, np.uint8) if wanted.value is not None else None
         for batch in batches:
             ids = batch.column(0)
-            for owner, place, hashes, at, filling in template_windows(batch.column(1).to_pylist()):
+            for form, owner, place, hashes, at, filling in template_windows(batch.column(1).to_pylist()):
                 if bits is not None:
                     bit = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                     hit = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                     owner, place, hashes, at = owner[hit], place[hit], hashes[hit], at[hit]
-                columns = _rows(owner, place, hashes, at, filling)
+                columns = _rows(form, place, hashes, at, filling)
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), *columns],
-                                                 ["id", "place", "window", "slots"])
+                                                 ["id", "form", "place", "window", "slots"])
 
     kind = df.schema[id_column].dataType.simpleString()
     return df.select(id_column, text).mapInArrow(cut, f"id {kind}, {_WINDOW_TYPE}")
@@ -161,32 +164,38 @@ def _consistent(copies: DataFrame) -> DataFrame:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
-                    text: str = "text", min_share: float = 0.5) -> DataFrame:
-    """Pairs of document and benchmark item where the document holds the item's passage.
+                    text: str = "text", min_share: float = 0.5, min_run: int = 13) -> DataFrame:
+    """Pairs of document and benchmark item where the document holds the item's passage or a long part of it.
 
     Returns ``doc_id, item_id, share, verbatim``: the share of the item's windows found with
-    consistent slot values (at least ``min_share``), and whether all those values are the
-    benchmark's own. Items of fewer than eight template words, null or empty texts and empty
-    tables give no pairs. Repeated rows give one pair.
+    consistent slot values, and whether all those values are the benchmark's own. A pair needs
+    at least ``min_share`` of the windows, or ``min_run`` template words in a row. Items of fewer
+    than eight template words, null or empty texts and empty tables give no pairs. Repeated
+    rows give one pair.
     """
     items = stored(windows_of(benchmark, item_id, text).distinct(), "benchmark_windows")
-    sizes = items.groupBy("id").agg(F.count_distinct("place").alias("n"))
+    sizes = items.groupBy("id", F.col("form").alias("of")).agg(F.count_distinct("place").alias("n"))
     found = windows_of(docs, doc_id, text, _filter_of(items)).alias("d").join(
-        items.alias("b"), F.col("d.window") == F.col("b.window"))
+        items.alias("b"), (F.col("d.window") == F.col("b.window")) & (F.col("d.form") == F.col("b.form")))
     values = F.filter(F.arrays_zip(F.col("b.slots").alias("old"), F.col("d.slots").alias("new")), lambda x: x.old != 0)
     # Windows of one copy of a passage lie at the same distance from the benchmark's windows.
     copies = _consistent(found.select(
-        F.col("d.id").alias("doc"), F.col("b.id").alias("item"), (F.col("d.place") - F.col("b.place")).alias("shift"),
+        F.col("d.id").alias("doc"), F.col("b.id").alias("item"), "b.form", (F.col("d.place") - F.col("b.place")).alias("shift"),
         F.struct(F.col("b.place").alias("place"), values.alias("values")).alias("window"))
-        .groupBy("doc", "item", "shift").agg(F.collect_set("window").alias("windows")))
+        .groupBy("doc", "item", "form", "shift").agg(F.collect_set("window").alias("windows")))
+    copies = copies.withColumn("places", F.sort_array(F.array_distinct("windows.place")))
+    more = max(min_run - WINDOW, 0)
+    in_a_row = F.transform("places", lambda p, i: F.coalesce(F.get("places", i + more) == p + more, F.lit(False)))
     own = F.forall(F.flatten("windows.values"), lambda x: x.old == x.new)
-    return (copies.withColumn("own", own).groupBy("doc", "item")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows.place")))).alias("places"),
-                 F.min("own").alias("verbatim"))
-            .join(sizes, F.col("item") == F.col("id"))
-            .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id),
-                    (F.col("places") / F.col("n")).alias("share"), "verbatim")
-            .where(F.col("share") >= min_share))
+    return (copies.withColumns({"own": own, "in_a_row": F.array_contains(in_a_row, True)})
+            .groupBy("doc", "item", "form")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
+                 F.min("own").alias("verbatim"), F.max("in_a_row").alias("run"))
+            .join(sizes, (F.col("item") == F.col("id")) & (F.col("form") == F.col("of")))
+            .withColumn("share", F.col("found") / F.col("n"))
+            .where((F.col("share") >= min_share) | F.col("run"))
+            .groupBy("doc", "item").agg(F.max(F.struct("share", "verbatim")).alias("best"))
+            .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "best.share", "best.verbatim"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -193,10 +193,20 @@ def test_passages_with_one_value_changed_in_one_place(spark):
     item = "Anna buys 5 red apples at the old market and then walks home for 5 long hours before she eats one of them in the garden."
     texts = [item.replace("5 long", "6 long"), item.replace("5 red", "7 red").replace("5 long", "9 long")]
     bench = spark.createDataFrame([(7, item)], "item_id long, text string")
-    got = {r.doc_id: r.share for r in decontamination.benchmark_leaks(docs(spark, texts), bench).collect()}
+    got = {r.doc_id: r.share for r in decontamination.benchmark_leaks(docs(spark, texts), bench, min_run=99).collect()}
     assert set(got) == {0, 1} and max(got.values()) < 1
 
 
+def test_long_parts_of_passages_in_any_letter_case(spark):
+    part = "the keeper Peter told Maria that John and Laura had seen Oscar near the river with Emma"
+    item = f"{' '.join(words(21, 30))} {part} {' '.join(words(22, 30))}"
+    texts = [f"{' '.join(words(23, 9))} {t} {' '.join(words(24, 9))}" for t in (part, part.lower(), part.upper(), part.title())]
+    texts += [item.lower(), item.title(), " ".join(part.split()[:9])]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.benchmark_leaks(docs(spark, texts), bench).collect()}
+    assert set(got) == set(range(6)) and got[0].share < 0.5 and got[4].share == got[5].share == 1 and got[4].verbatim
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li>Home<li>News</ul></nav><div class="cookie-notice">We use cookies</div>
 {main}<div class="x1">Same on every page</div><footer>&copy; us</footer></body></html>"""
