@@ -1,10 +1,10 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
-Every page is cut into elements. Outside the article, the subtree of each element is
-hashed; Spark counts the hashes per host, and subtrees that recur across many different
-pages of a host are deleted as its template. Sites of a few pages show no template, so
-elements whose tag, role or class says that they are no content are left out too. Text
-inside an article is never taken for a template: pages may well share a paragraph.
+Every page is cut into elements, and their subtrees are hashed. Spark counts the hashes per
+host, and subtrees that recur across many different pages of a host are deleted as its
+template. Inside an article these are only link blocks and boxes of a sentence or a few,
+such as notices and adverts: articles may well share a paragraph, a heading or a long text. Sites of a few pages show no template, so elements whose tag, role or class says that
+they are no content are left out too.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from __future__ import annotations
 import html as entities
 import re
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwrangle.llm.page_copies import copy_groups, with_marks, with_page
 from sparkwrangle.llm.storage import stored
 from sparkwrangle.session import ship_package
 from sparkwrangle.sources.tables import read_table
@@ -39,6 +41,9 @@ _NO_CONTENT_NAMES = set("ad ads advert adverts advertisement banner breadcrumb b
                         "cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice pager "
                         "pagination popup promo promotion recommended related replies share sharing sidebar signup social "
                         "sponsor sponsored subscribe toolbar widget".split())
+#: Elements that a site may insert into its articles, and how many words such a block has if it isn't made of links.
+_INSERTS = set("details div dl figure ol p section table ul".split())
+_INSERT_WORDS = range(4, 51)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _ROLE = re.compile(r"""\brole\s*=\s*["']?([a-z]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
@@ -102,16 +107,38 @@ class Page:
     def text(self, e: Element | None = None) -> str:
         return " ".join("".join(self.runs[e.start:e.end] if e else self.runs).split())
 
+    def article(self) -> str:
+        return " ".join(self.text(r) for r in self.roots)
+
     def subtrees(self) -> list[tuple[Element, int]]:
-        """Hashes of the elements with text that neither hold the article nor lie in it."""
+        """Hashes of the elements with text that a site may repeat: all outside the article, and insertable blocks in it."""
+        linked = [False] * len(self.runs)
+        for e in self.elements:
+            if e.name == "a":
+                linked[e.start:e.end] = [True] * (e.end - e.start)
+        sizes = [len(run.strip()) for run in self.runs]
+        size = list(accumulate(sizes, initial=0))
+        links = list(accumulate((n * on for n, on in zip(sizes, linked)), initial=0))
         out = []
         for e in self.elements:
-            if e.name not in ("html", "body") and not any(e.start < r.end and r.start < e.end for r in self.roots):
-                if text := self.text(e):
-                    digest = blake2b(f"{e.name} {text}".encode("utf-8", "replace"), digest_size=8).digest()
-                    out.append((e, int.from_bytes(digest, "little", signed=True)))
+            if e.name in ("html", "body"):
+                continue
+            inside = any(e.start < r.end and r.start < e.end for r in self.roots)
+            of_links = 2 * (links[e.end] - links[e.start]) > size[e.end] - size[e.start]
+            if inside and (e.name not in _INSERTS or not self._in_article(e) or not of_links and size[e.end] - size[e.start] > 1000):
+                continue
+            text = self.text(e)
+            if text and (not inside or of_links or e.name != "p" and len(text.split()) in _INSERT_WORDS):
+                digest = blake2b(f"{e.name} {text}".encode("utf-8", "replace"), digest_size=8).digest()
+                out.append((e, int.from_bytes(digest, "little", signed=True)))
         return out
 
+    def _in_article(self, e: Element) -> bool:
+        above = e.parent
+        while above and above not in self.roots:
+            above = above.parent
+        return above is not None
+
     def main_text(self, template: set[int]) -> str:
         """Text of the article, or of all that is left, without the site's template and elements of no content."""
         keep = [not self.roots] * len(self.runs)
@@ -157,25 +184,30 @@ def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05
                    url: str = "url") -> DataFrame:
     """``host, template``: hashes of the subtrees that recur on a host.
 
-    A subtree counts once for each different page text, so copies of one page make no template.
+    A subtree counts once for each different article, or page without one. Copies, also with
+    small edits, make no template.
     With at least ``min_share`` of the pages each, a host has a bounded number of them.
     """
     ship_package(pages.sparkSession)
 
-    @F.arrow_udf("content long, subtrees array<long>")
+    @F.arrow_udf("content long, article string, subtrees array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
-        contents, subtrees = [], []
+        contents, articles, subtrees = [], [], []
         for text in texts.to_pylist():
             page = Page(text or "")
-            digest = blake2b(page.text().encode("utf-8", "replace"), digest_size=8).digest()
+            articles.append(page.article())
+            digest = blake2b((articles[-1] or page.text()).encode("utf-8", "replace"), digest_size=8).digest()
             contents.append(int.from_bytes(digest, "little", signed=True))
             subtrees.append(sorted({key for _, key in page.subtrees()}))
-        return pa.StructArray.from_arrays([pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))],
-                                          ["content", "subtrees"])
-
-    found = stored(pages.select(_host(url).alias("host"), hashed(html).alias("h")).select("host", "h.*"), "subtrees")
-    total = found.select("host", "content").distinct().groupBy(F.col("host").alias("site")).agg(F.count("*").alias("pages"))
-    return (found.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
+        return pa.StructArray.from_arrays([pa.array(contents, pa.int64()), pa.array(articles, pa.string()),
+                                           pa.array(subtrees, pa.list_(pa.int64()))], ["content", "article", "subtrees"])
+
+    found = pages.select(_host(url).alias("site"), hashed(html).alias("h")).select("site", "h.*")
+    found = stored(with_marks(found, "article").drop("article"), "subtrees")
+    different = found.groupBy("site", "content").agg(F.any_value("marks").alias("marks"))
+    found = with_page(found, stored(copy_groups(different), "article_copies")).withColumnRenamed("site", "host")
+    total = found.select("host", "page").distinct().groupBy(F.col("host").alias("site")).agg(F.count("*").alias("pages"))
+    return (found.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
             .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
             .join(total, F.col("host").eqNullSafe(F.col("site")))
             .where(F.col("n") >= min_share * F.col("pages"))

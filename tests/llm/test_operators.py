@@ -224,6 +224,20 @@ def test_main_text_of_pages(spark):
     assert [got[10 + i] for i in range(8)] == [f"Story {i}" for i in range(8)]  # the repeated block is the site's template
 
 
+def test_blocks_that_a_site_repeats_inside_its_articles(spark):
+    notice, links = "<div>Get our best stories by mail every week</div>", "<ul><li><a href=/a>Home</a><li><a href=/b>Top</a></ul>"
+    shared, base = " ".join(words(31, 80)), words(32, 200)
+    bodies = [f"<p>{' '.join(words(200 + i, 50))}</p>{notice}<h2>Method</h2><p>We all said yes to that.</p><p>{shared}</p>" for i in range(20)]
+    for i in range(20):  # one article, each copy with another word
+        text = base[:i * 9] + [f"edit{i}"] + base[i * 9 + 1:]
+        bodies.append("".join(f"<p>{' '.join(text[k:k + 20])}</p>" for k in range(0, 200, 20)))
+    rows = [(i, f"http://e.f/{i}", f"<body><article>{b}{links}</article></body>") for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.with_main_text(df).collect()}
+    for i, body in enumerate(bodies):
+        assert got[i] == " ".join(re.sub("<[^>]*>", " ", body.replace(notice, "")).split())
+
+
 def test_rules_and_words_of_addresses(spark):
     urls = ["http://A.com/x?y", "https://example.com/en/1", "https://www.example.com/en/1", "http://notexample.com/en/", "ftp://b.net/es/#a",
             "http://b.com", None, "no address", "http://casinoparadise.org/", "http://quietgarden.org/a"]
