@@ -29,6 +29,8 @@ SLOT_BITS = 24
 SLICE_BITS = 16
 BLOCK_CHARS = 1 << 21
 NEVER = np.uint8(255)
+#: Counts by slot stop here. A greater limit only lets more phrases through to the exact count.
+MOST = 127
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 #: Capitals become small, signs that end a piece become line ends, and tabs blanks.
 _PLAIN = bytes.maketrans(_CAPITALS + b".,;:!?\x0b\x0c\r\t", _CAPITALS.lower() + b"\n" * 9 + b" ")
@@ -106,7 +108,7 @@ def _scan(sequences: DataFrame, since, step: int, shards: int, longest: int, eno
                 found = [slot[begin.astype(np.int64) + shards > step] for *_, slot, begin in
                          phrases(np.frombuffer(words, np.uint64), lang, since.value, step, longest)]
                 slot, n = np.unique(np.concatenate(found), return_counts=True)
-                n = np.minimum(n, enough).astype(np.uint16)
+                n = np.minimum(n, enough).astype(np.uint8)
                 cuts = np.flatnonzero(np.diff(slot >> SLICE_BITS, prepend=-1))
                 for a, b in zip(cuts, np.append(cuts[1:], len(slot))):
                     yield pa.record_batch({"slice": pa.array([slot[a] >> SLICE_BITS], pa.int32()),
@@ -116,30 +118,31 @@ def _scan(sequences: DataFrame, since, step: int, shards: int, longest: int, eno
         total = np.zeros(1 << SLICE_BITS, np.int64)
         for batch in batches:
             for slots, n in zip(batch.column("slots").to_pylist(), batch.column("n").to_pylist()):
-                total[np.frombuffer(slots, np.uint16)] += np.frombuffer(n, np.uint16)
+                total[np.frombuffer(slots, np.uint16)] += np.frombuffer(n, np.uint8)
             part = batch.column("slice")[:1]
-        yield pa.record_batch({"slice": part, "total": [np.minimum(total, enough).astype(np.uint16).tobytes()]})
+        yield pa.record_batch({"slice": part, "total": [np.minimum(total, enough).astype(np.uint8).tobytes()]})
 
     counted = (sequences.where(F.col("shard") == step % shards).select("lang", "words")
                .mapInArrow(count, "slice int, slots binary, n binary")
                .groupBy("slice").applyInArrow(add, "slice int, total binary"))
-    out = np.zeros(1 << SLOT_BITS, np.uint16)
+    out = np.zeros(1 << SLOT_BITS, np.uint8)
     for row in counted.collect():
-        out[row["slice"] << SLICE_BITS:(row["slice"] + 1) << SLICE_BITS] = np.frombuffer(row["total"], np.uint16)
+        out[row["slice"] << SLICE_BITS:(row["slice"] + 1) << SLICE_BITS] = np.frombuffer(row["total"], np.uint8)
     return out
 
 
 def _frequent_slots(sequences: DataFrame, min_count: int, longest: int, shards: int) -> np.ndarray:
     """Scan the shards in turn until every phrase has had its cycle; which slots reached ``min_count``."""
     spark = sequences.sparkSession
-    enough = min(min_count, 65535)
-    total = np.zeros(1 << SLOT_BITS, np.uint16)
+    enough = min(min_count, MOST)
+    total = np.zeros(1 << SLOT_BITS, np.uint8)
     since = np.full(1 << SLOT_BITS, NEVER)
     step = last = 0
     while step < last + shards:
         shared = spark.sparkContext.broadcast(since)
-        total = np.minimum(total + _scan(sequences, shared, step, shards, longest, enough).astype(np.int64), enough).astype(np.uint16)
-        shared.unpersist()
+        total += _scan(sequences, shared, step, shards, longest, enough)
+        np.minimum(total, enough, out=total)
+        shared.destroy()
         step += 1
         new = (total >= enough) & (since == NEVER)
         if new.any():
