@@ -28,6 +28,8 @@ SHARDS = 4
 SLOT_BITS = 24
 SLICE_BITS = 16
 BLOCK_CHARS = 1 << 21
+#: Words that a task counts before it sends its counts on.
+TASK_WORDS = 1 << 22
 NEVER = np.uint8(255)
 #: Counts by slot stop here. A greater limit only lets more phrases through to the exact count.
 MOST = 127
@@ -60,7 +62,7 @@ def _with_breaks(keys: np.ndarray, piece: np.ndarray) -> np.ndarray:
 
 
 def _sequences(docs: DataFrame, shards: int) -> DataFrame:
-    """``shard, lang, words``: the word hashes of many texts at a time."""
+    """``shard, lang, words, size``: the word hashes of many texts at a time, and their number."""
     path = run_dir(docs.sparkSession, "word_sequences")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,10 +74,16 @@ def _sequences(docs: DataFrame, shards: int) -> DataFrame:
                 for a, b in blocks(texts, BLOCK_CHARS):
                     data, start, _, piece = split_pieces(texts[a:b])
                     words = _with_breaks(word_keys(data, start), piece).tobytes()
-                    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "lang": [lang], "words": [words]})
+                    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "lang": [lang], "words": [words], "size": [len(start)]})
 
-    docs.mapInArrow(read, "shard int, lang string, words binary").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema("lang string, words binary, shard int").parquet(path)
+    docs.mapInArrow(read, "shard int, lang string, words binary, size long").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema("lang string, words binary, size long, shard int").parquet(path)
+
+
+def _tasks(sequences: DataFrame) -> DataFrame:
+    """Rows for counting, dealt so that a task has enough words to add many of them up itself."""
+    words = sequences.agg(F.sum("size")).first()[0] or 0
+    return sequences.select("lang", "words").coalesce(max(1, words // TASK_WORDS))
 
 
 def phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, longest: int
@@ -103,16 +111,18 @@ def _scan(sequences: DataFrame, since, step: int, shards: int, longest: int, eno
     """Occurrences of the phrases that count at this step by slot, in one shard; numbers stop growing at ``enough``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.uint8)
         for batch in batches:
             for lang, words in zip(*(c.to_pylist() for c in batch.columns)):
                 found = [slot[begin.astype(np.int64) + shards > step] for *_, slot, begin in
                          phrases(np.frombuffer(words, np.uint64), lang, since.value, step, longest)]
                 slot, n = np.unique(np.concatenate(found), return_counts=True)
-                n = np.minimum(n, enough).astype(np.uint8)
-                cuts = np.flatnonzero(np.diff(slot >> SLICE_BITS, prepend=-1))
-                for a, b in zip(cuts, np.append(cuts[1:], len(slot))):
-                    yield pa.record_batch({"slice": pa.array([slot[a] >> SLICE_BITS], pa.int32()),
-                                           "slots": [(slot[a:b] & 0xFFFF).astype(np.uint16).tobytes()], "n": [n[a:b].tobytes()]})
+                total[slot] = np.minimum(total[slot] + n, enough)
+        for part in range(0, len(total), 1 << SLICE_BITS):
+            slot = np.flatnonzero(total[part:part + (1 << SLICE_BITS)])
+            if len(slot):
+                yield pa.record_batch({"slice": pa.array([part >> SLICE_BITS], pa.int32()),
+                                       "slots": [slot.astype(np.uint16).tobytes()], "n": [total[part + slot].tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLICE_BITS, np.int64)
@@ -122,7 +132,7 @@ def _scan(sequences: DataFrame, since, step: int, shards: int, longest: int, eno
             part = batch.column("slice")[:1]
         yield pa.record_batch({"slice": part, "total": [np.minimum(total, enough).astype(np.uint8).tobytes()]})
 
-    counted = (sequences.where(F.col("shard") == step % shards).select("lang", "words")
+    counted = (_tasks(sequences.where(F.col("shard") == step % shards))
                .mapInArrow(count, "slice int, slots binary, n binary")
                .groupBy("slice").applyInArrow(add, "slice int, total binary"))
     out = np.zeros(1 << SLOT_BITS, np.uint8)
@@ -132,7 +142,7 @@ def _scan(sequences: DataFrame, since, step: int, shards: int, longest: int, eno
 
 
 def _frequent_slots(sequences: DataFrame, min_count: int, longest: int, shards: int) -> np.ndarray:
-    """Scan the shards in turn until every phrase has had its cycle; which slots reached ``min_count``."""
+    """Scan the shards in turn until every phrase has had its cycle; slots that reached ``min_count`` are 0."""
     spark = sequences.sparkSession
     enough = min(min_count, MOST)
     total = np.zeros(1 << SLOT_BITS, np.uint8)
@@ -147,7 +157,8 @@ def _frequent_slots(sequences: DataFrame, min_count: int, longest: int, shards:
         new = (total >= enough) & (since == NEVER)
         if new.any():
             since[new], last = step, step
-    return since != NEVER
+    since[since != NEVER] = 0
+    return since
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 30, longest: int = 4, text: str = "text", lang: str = "lang",
@@ -160,7 +171,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, longest: int = 4, text:
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     sequences = _sequences(docs, shards)
-    frequent = docs.sparkSession.sparkContext.broadcast(np.where(_frequent_slots(sequences, min_count, longest, shards), 0, 255).astype(np.uint8))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_slots(sequences, min_count, longest, shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,16 +185,16 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, longest: int = 4, text:
                     lists = pa.ListArray.from_arrays(np.arange(len(which) + 1, dtype=np.int32) * length, some.ravel())
                     yield pa.record_batch({"lang": pa.array([name] * len(which), pa.string()), "words": lists, "n": n.astype(np.int64)})
 
-    return (sequences.select("lang", "words").mapInArrow(count, "lang string, words array<long>, n long")
+    return (_tasks(sequences).mapInArrow(count, "lang string, words array<long>, n long")
             .groupBy("lang", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.size("words") == 0)))
 
 
 def _word_texts(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
     """``word, name``: the text behind each hash of a small table of words."""
     top = 64 - SLOT_BITS
-    slots = words.select(F.shiftrightunsigned("word", top).alias("slot")).distinct().toPandas()["slot"]
+    slots = words.select(F.shiftrightunsigned("word", top).alias("slot")).distinct().toArrow()["slot"]
     wanted = np.zeros(1 << SLOT_BITS, bool)
-    wanted[slots.to_numpy(np.int64)] = True
+    wanted[slots.to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
