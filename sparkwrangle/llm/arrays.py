@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from sparkwrangle.llm.workers import release_memory
+
 BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -23,14 +25,16 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def blocks(texts: list, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into ranges of about ``limit`` characters; a text stays whole."""
-    start = size = 0
+    start = size = total = 0
     for i, text in enumerate(texts):
         if size and size + len(text or "") > limit:
             yield start, i
-            start, size = i, 0
+            start, size, total = i, 0, total + size
         size += len(text or "")
     if start < len(texts):
         yield start, len(texts)
+    if total + size > 8 * BLOCK_BYTES:
+        release_memory()
 
 
 def _powers(base: int, n: int) -> np.ndarray:

@@ -16,7 +16,6 @@ from. ``allows`` reads an arc back from these tables.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 
 from sparkwrangle.llm.arrays import BLOCK_BYTES, blocks, gather, sums
 from sparkwrangle.llm.vocabulary import NONE, Memo, PairTable, Vocabulary, default_vocabulary
+from sparkwrangle.llm.workers import model_for
 from sparkwrangle.session import ship_package
 from sparkwrangle.sources.tables import read_table
 
@@ -178,7 +178,6 @@ class Automaton:
         return texts
 
 
-@lru_cache(2)
 def _automaton(content: bytes) -> Automaton:
     return Automaton(Vocabulary(content))
 
@@ -203,7 +202,7 @@ def with_token_ids(df: DataFrame, vocabulary_file: str | None = None, text: str
     fields += [T.StructField(decoded, T.StringType())] if decoded else []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(content.value)
+        automaton = model_for(content.value, _automaton)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):  # ids take more room than texts
                 part = batch.slice(start, ROWS_AT_ONCE)
@@ -223,7 +222,7 @@ def with_decoded_text(df: DataFrame, vocabulary_file: str | None = None, ids: st
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        return pa.array(_automaton(content.value).decode(lists.flatten().to_numpy(), counts), pa.string())
+        return pa.array(model_for(content.value, _automaton).decode(lists.flatten().to_numpy(), counts), pa.string())
 
     return df.withColumn(to, decode(F.col(ids)))
 

@@ -9,7 +9,6 @@ occurs again and again. Training is backpropagation through time on a bounded sa
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.llm.arrays import blocks, split_words, sums
 from sparkwrangle.llm.vocabulary import Memo
+from sparkwrangle.llm.workers import model_for
 from sparkwrangle.session import ship_package
 from sparkwrangle.sources.tables import read_table
 
@@ -184,11 +184,6 @@ class Reader:
         return out
 
 
-@lru_cache(1)
-def _reader(net: Network) -> Reader:
-    return Reader(net)
-
-
 def train_on(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
              documents: int = SAMPLE_DOCUMENTS, words: int = SAMPLE_WORDS) -> Network | None:
     """Fit on about ``documents`` labelled rows, chosen by a hash of ``key``, and ``words`` random words of each."""
@@ -215,7 +210,7 @@ def with_language(df: DataFrame, net: Network | None, text: str = "text", to: st
     @F.arrow_udf("language string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         net = model.value
-        parts = [_reader(net).read(texts.slice(i, 1000).to_pylist()) for i in range(0, len(texts), 1000)]
+        parts = [model_for(net, Reader).read(texts.slice(i, 1000).to_pylist()) for i in range(0, len(texts), 1000)]
         p = np.concatenate([np.zeros((0, len(net.languages))), *parts])
         best = p.argmax(axis=1)
         names = pa.array(net.languages, pa.string()).take(pa.array(best))

@@ -221,10 +221,19 @@ def _verified(docs: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Of rows that share id and text one stays; rows without an id all stay.
+    """
     found = near_duplicates(docs, similarity, doc_id=doc_id, text=text)
+    rows = found.groupBy(doc_id).count().where("count > 1").select(F.col(doc_id).alias("__again"))
     extra = stored(found.where(F.col(doc_id) != F.col("class_id")).select(F.col(doc_id).alias("__extra")).distinct(), "extra_copies")
-    return docs.join(extra, F.col(doc_id) == F.col("__extra"), "left_anti")
+    once = docs.join(extra, F.col(doc_id) == F.col("__extra"), "left_anti")
+    again = stored(rows, "repeated_ids")
+    if again.isEmpty():
+        return once
+    same = F.col(doc_id) == F.col("__again")
+    return once.join(again, same, "left_anti").union(once.join(again, same, "left_semi").dropDuplicates([doc_id, text]))
 
 
 def document_near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from sparkwrangle.llm.arrays import blocks, sums
 from sparkwrangle.llm.perfect_hash import perfect_hash, summed_vector
 from sparkwrangle.llm.storage import stored
+from sparkwrangle.llm.workers import model_for
 from sparkwrangle.session import ship_package
 from sparkwrangle.sources.tables import read_table
 
@@ -99,9 +100,8 @@ class Tokenizers:
         return [x.astype(_ID).tobytes() for x in ids_a], [x.astype(_ID).tobytes() for x in ids_b]
 
 
-@lru_cache(1)
-def _tokenizers(a: bytes, b: bytes) -> Tokenizers:
-    return Tokenizers(a, b)
+def _tokenizers(files: list[bytes]) -> Tokenizers:
+    return Tokenizers(*files)
 
 
 @dataclass
@@ -209,7 +209,7 @@ def token_links(docs: DataFrame, byte_file: str | None = None, piece_file: str |
     shared = spark.sparkContext.broadcast(files)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(*shared.value)
+        tokenizers = model_for(shared.value, _tokenizers)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in blocks(texts):

@@ -7,7 +7,6 @@ when no piece has a known pair are the tokens.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkwrangle.llm.arrays import blocks, gather, sums
 from sparkwrangle.llm.vocabulary import NONE, Memo, PairTable, Vocabulary, default_vocabulary
+from sparkwrangle.llm.workers import model_for
 from sparkwrangle.session import ship_package
 from sparkwrangle.sources.tables import read_table
 
@@ -80,7 +80,6 @@ def _every_other(join: np.ndarray) -> np.ndarray:
     return join & ((index - run) % 2 == 0)
 
 
-@lru_cache(2)
 def _merger(content: bytes) -> PairMerger:
     return PairMerger(Vocabulary(content))
 
@@ -98,7 +97,7 @@ def with_token_counts(df: DataFrame, vocabulary_file: str | None = None, text: s
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_merger(content.value).count(texts.to_pylist()))
+        return pa.array(model_for(content.value, _merger).count(texts.to_pylist()))
 
     return df.withColumn(to, count(F.col(text)))
 

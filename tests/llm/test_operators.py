@@ -257,3 +257,11 @@ def test_empty_tables(spark):
                line_dedup.without_boilerplate_lines(none), quality_rules.judged(none), html_text.with_main_text(pages),
                decontamination.benchmark_leaks(none, bench), url_filter.judged_urls(pages)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_repeated_rows_of_one_document_count_as_copies(spark):
+    rows = docs(spark, [" ".join(words(1, 30)), " ".join(words(2, 30)), "short"])
+    without_id = rows.withColumn("doc_id", F.lit(None).cast("long"))
+    kept = near_duplicates.without_near_duplicates(rows.union(rows).union(without_id)).collect()
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [0, 1, 2]
+    assert sum(r.doc_id is None for r in kept) == 3
