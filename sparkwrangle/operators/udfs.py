@@ -6,9 +6,12 @@ expresses it. Group-level functions need each group to fit in one task's memory.
 
 from __future__ import annotations
 
+import os
 from typing import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +54,25 @@ def batch_predict(make_predict_fn: Callable, return_type, batch_size: int = 64,
                        "int": T.IntegerType(), "string": T.StringType()}[return_type]
     return predict_batch_udf(make_predict_fn, return_type=return_type, batch_size=batch_size,
                              input_tensor_shapes=input_tensor_shapes)
+
+
+def with_model_scores(df: DataFrame, model_file: str, load: Callable[[str], Callable[[np.ndarray], np.ndarray]],
+                      features: str, size: int, to: str = "scores", batch_size: int = 1024) -> DataFrame:
+    """Add the class scores that a fitted model gives each row.
+
+    ``model_file`` lies on shared storage under a name of its own. Every machine fetches it
+    once, and every worker process loads it once with ``load``, which returns a function from
+    a matrix of samples to a matrix of scores. ``features`` are arrays of ``size`` numbers;
+    missing elements reach the model as NaN. Rows without features get no scores.
+    """
+    from pyspark.sql import types as T
+    df.sparkSession.sparkContext.addFile(model_file)
+    name = os.path.basename(model_file)
+
+    def model() -> Callable[[np.ndarray], np.ndarray]:
+        return load(SparkFiles.get(name))
+
+    score = batch_predict(model, T.ArrayType(T.DoubleType()), batch_size, [[size]])
+    whole = F.transform(F.coalesce(features, F.array_repeat(F.lit(None).cast("double"), size)),
+                        lambda x: F.coalesce(x.cast("double"), F.lit(float("nan"))))
+    return df.withColumn(to, F.when(F.col(features).isNotNull(), score(whole)))

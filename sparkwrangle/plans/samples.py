@@ -6,15 +6,17 @@ round trip, fixed-size minibatches and a whitespace text-record round trip.
 
 from __future__ import annotations
 
-from typing import Iterator
+import io
+import uuid
+from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwrangle.operators import ordering
-from sparkwrangle.session import run_dir, ship_package
+from sparkwrangle.operators import features, ordering, udfs
+from sparkwrangle.session import run_dir, ship_package, write_file
 from sparkwrangle.sources.tables import read_table
 
 TEST_EVERY = 5  # rows with sample_id mod 5 = 0 form the test set
@@ -230,6 +232,77 @@ FROM p GROUP BY 1
 """
 
 
+# ---------------------------------------------------------------- scoring with a stored model
+
+#: Names of each task's classes, in the order of the class numbers.
+CLASS_NAMES = {"housing": ["below the median price", "median price or more"], "tumor": ["target 0", "target 1"],
+               "digits": [f"digit {i}" for i in range(10)]}
+
+
+def save_class_means(labelled: DataFrame, folder: str, classes: int) -> tuple[str, int]:
+    """Fit each class's mean vector and one variance per feature, and save them as a file.
+
+    ``labelled`` has ``features`` without NULL elements and a class number ``label``. Returns the
+    file's path and the number of features. A class without rows is never predicted.
+    """
+    from pyspark.ml.stat import Summarizer
+    stats = Summarizer.metrics("mean", "variance", "count").summary(F.col("_vec"))
+    rows = _vectors(labelled, "features").groupBy("label").agg(stats.alias("s")).select("label", "s.*").collect()
+    size = len(rows[0]["mean"])
+    means, counts, within = np.zeros((classes, size)), np.zeros(classes), np.zeros(size)
+    for row in rows:
+        means[row["label"]], counts[row["label"]] = row["mean"].toArray(), row["count"]
+        within += row["variance"].toArray() * (row["count"] - 1)
+    spread = within / max(counts.sum() - len(rows), 1)
+    content = io.BytesIO()
+    with np.errstate(divide="ignore"):
+        np.savez(content, means=means, spread=spread + 1e-3 * spread.mean() + 1e-9, prior=np.log(counts / counts.sum()))
+    path = f"{folder}/class-means-{uuid.uuid4().hex}.npz"
+    write_file(labelled.sparkSession, path, content.getvalue())
+    return path, size
+
+
+def load_class_means(path: str) -> Callable[[np.ndarray], np.ndarray]:
+    """Class probabilities of samples under the saved means; missing features don't count."""
+    with np.load(path) as saved:
+        means, spread, prior = saved["means"], saved["spread"], saved["prior"]
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        far = np.stack([np.nansum((x - mean) ** 2 / spread, axis=1) for mean in means], axis=1)
+        odds = prior - far / 2
+        p = np.exp(odds - odds.max(axis=1, keepdims=True))
+        return p / p.sum(axis=1, keepdims=True)
+
+    return predict
+
+
+def score_samples(samples: DataFrame, model_file: str, load: Callable, size: int, names: Sequence[str]) -> DataFrame:
+    """``sample_id, task, predicted, probability`` for every sample, from any model that ``load`` can read."""
+    scored = udfs.with_model_scores(samples, model_file, load, "features", size)
+    return scored.select("sample_id", "task", features.label_of(F.col("scores"), names).alias("predicted"),
+                         F.array_max("scores").alias("probability"))
+
+
+def sample_batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all samples of all tasks, each with its task's stored model, and name the predicted class.
+
+    Models learn from four fifths of the complete samples. Housing prices are told apart by
+    their median, to a thousandth of the rows.
+    """
+    ship_package(spark)
+    samples, folder, scored = _samples(spark, data_dir), run_dir(spark, "sample_models"), None
+    for task, names in CLASS_NAMES.items():
+        train = complete_task(samples, task).where(F.col("sample_id") % TEST_EVERY != 0)
+        label = F.col("target").cast("int")
+        if task == "housing":
+            middle = train.agg(F.percentile_approx("target", 0.5, 1000)).first()[0]
+            label = (F.col("target") >= middle).cast("int")
+        model = save_class_means(train.withColumn("label", label), folder, len(names))
+        one = score_samples(samples.where(F.col("task") == task), model[0], load_class_means, model[1], names)
+        scored = one if scored is None else scored.union(one)
+    return scored
+
+
 # ---------------------------------------------------------------- text records
 
 

@@ -39,6 +39,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file to any file system that Spark can reach."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, False)
+    out.write(bytearray(content))
+    out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 
@@ -57,12 +66,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    content = buf.getvalue()
     target = f"{run_dir(spark, 'pyfiles')}/sparkwrangle.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
-    out.write(bytearray(content))
-    out.close()
+    write_file(spark, target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
