@@ -1,108 +1,23 @@
 """Order-dependent work that stays parallel when one group is huge.
 
 A window partitioned only by a group key runs each group in one task, and a window with
-no key at all runs the whole table in one task. Every helper here cuts each big group
-into ordered *range buckets* (boundaries from ``percentile_approx``), works inside
-``(group, bucket)`` partitions, and then carries results across buckets through a small
-per-bucket table (one row per group and bucket). Groups small enough for one task stay
-whole. Results are exact: the approximate boundaries only decide how the work is split,
-never what it returns.
+no key at all runs the whole table in one task. Every helper here deals the rows into
+*ranges* of their group keys and full order together, which Spark balances from a sample,
+so that a large group spreads over as many tasks as it needs and small ones share a task.
+Work runs inside the ranges, and results are carried from range to range through a small
+table with one row per group and range. Groups of every size take this one path.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 BUCKET = "_bucket"
-SPLIT_ROWS = 2_000_000  # groups with more rows than this are cut into buckets
-SPLIT_ROWS_SETTING = "sparkwrangle.splitRows"  # session setting that overrides it
-MAX_BUCKETS = 1 << 16
-
-
-def sort_number(df: DataFrame, name: str) -> Column:
-    """A double that orders like column ``name`` (timestamps as microseconds, dates as days)."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, T.TimestampNTZType):  # no session time zone may touch it
-        since = (c - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second")
-        return (since.cast("decimal(18,6)") * 1_000_000).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
-
-
-def _bucket_of(bounds: Column, v: Column, max_len: int) -> Column:
-    """Number of (ascending) boundaries below ``v``, by binary search: O(log n) per row."""
-    steps = max(1, math.ceil(math.log2(max_len + 1)))
-    init = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
-
-    def step(acc: Column, _: Column) -> Column:
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.shiftright(lo + hi, 1)
-        below = F.coalesce(F.get(bounds, mid) < v, F.lit(False))
-        moved = F.when(below, F.struct((mid + 1).alias("lo"), hi.alias("hi"))) \
-                 .otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
-        return F.when(lo < hi, moved).otherwise(acc)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
-
-
-def with_buckets(df: DataFrame, keys: Sequence[str], order_value: Column,
-                 buckets: int | None = None, accuracy: int = 10000,
-                 split_rows: int | None = None) -> DataFrame:
-    """Add ``_bucket``: the ordered range bucket of ``order_value`` within its group.
-
-    Only groups with more than ``split_rows`` rows are split. Without an explicit
-    ``buckets``, one small aggregate finds the largest group: if none is big, every row
-    gets bucket 0 and no boundaries are computed. Otherwise ``percentile_approx`` runs
-    over the rows of the big groups only, and each big group keeps about
-    ceil(its rows / split_rows) buckets (at most 65,536), so bucket sizes stay near
-    ``split_rows`` however large a group grows. An explicit ``buckets`` splits every
-    group that many ways. Equal order values share a bucket; NULL order values come
-    first (bucket -1).
-    """
-    keys = list(keys)
-    staged = df.withColumn("_ov", order_value)
-    per_group = buckets is None
-    if buckets is not None and split_rows is None:
-        split_rows = 0
-    if split_rows is None:
-        split_rows = int(df.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(SPLIT_ROWS)))
-    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
-    if buckets is None:
-        biggest = sizes.agg(F.max("_gn")).first()[0] or 0  # one number
-        if biggest <= split_rows:
-            return staged.withColumn(BUCKET, F.when(F.col("_ov").isNull(), F.lit(-1))
-                                     .otherwise(F.lit(0))).drop("_ov")
-        buckets = min(MAX_BUCKETS, max(2, math.ceil(biggest / max(split_rows, 1))))
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx("_ov", fractions, max(accuracy, 4 * buckets)).alias("_bounds")
-    if keys:
-        hot = sizes.where(F.col("_gn") > split_rows)
-        src = join_keys(staged, hot.select(*keys), keys, "left_semi")
-        bounds = src.groupBy(*keys).agg(sketch)
-        if per_group:  # thin each group's boundaries to its own bucket count
-            want = F.greatest(F.lit(2), F.ceil(F.col("_gn") / F.lit(max(split_rows, 1))))
-            stride = F.ceil(F.lit(buckets) / want)
-            bounds = join_keys(bounds, hot, keys, "inner").withColumn(
-                "_bounds", F.filter("_bounds", lambda b, i: (i + 1) % stride == 0))
-        bounds = bounds.select(*keys, F.array_distinct("_bounds").alias("_bounds"))
-        joined = join_keys(staged, bounds, keys, "left")
-    else:  # one group: its boundaries enter the plan as a scalar subquery
-        bounds = staged.agg(sketch).select(F.array_distinct("_bounds").alias("_bounds"))
-        joined = staged.withColumn("_bounds", bounds.scalar())
-    bucket = (F.when(F.col("_ov").isNull(), F.lit(-1))
-              .when(F.col("_bounds").isNull(), F.lit(0))
-              .otherwise(_bucket_of(F.col("_bounds"), F.col("_ov"), len(fractions))))
-    return joined.withColumn(BUCKET, bucket).drop("_bounds", "_ov")
+_ROW_BITS = 33  # of monotonically_increasing_id(): the row's place within its partition
 
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -124,19 +39,11 @@ def _group_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per (group, bucket): row count ``_bn``, rows in earlier buckets ``_off``, group size ``_n``."""
-    keys = list(keys)
-    counts = bucketed.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"))
-    w = _group_window(keys).orderBy(BUCKET)
-    return (counts
-            .withColumn("_off", F.coalesce(
-                F.sum("_bn").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("_n", F.sum("_bn").over(_group_window(keys))))
-
-
-def _lead_number(df: DataFrame, first) -> Column:
-    return sort_number(df, first) if isinstance(first, str) else first.cast("double")
+def bucket_offsets(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and range: its rows ``_bn``, and ``_off``, which turns ``_local`` into the place in the group."""
+    counts = ranged.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"), F.min("_local").alias("_from"))
+    earlier = _group_window(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("_off", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)) - F.col("_from")).drop("_from")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -151,23 +58,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _bucketed_window(df: DataFrame, keys: list[str], order_by: list, buckets: int | None) -> DataFrame:
-    """Rows with ``_bucket`` and ``_local`` (position inside the bucket), materialised."""
-    b = with_buckets(df, keys, _lead_number(df, order_by[0]), buckets)
-    local = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order_by)) - 1
-    return materialize(b.withColumn("_local", local))
+def in_ranges(df: DataFrame, keys: Sequence[str], order_by: Sequence, buckets: int | None = None) -> DataFrame:
+    """Rows dealt into ranges by group and order, materialised.
+
+    ``_bucket`` numbers the ranges in order, ``_local`` the sorted rows of a range from 0 on.
+    ``buckets`` sets the number of ranges; by default it is Spark's number of shuffle partitions.
+    """
+    by = [*keys, *order_by]
+    dealt = df.repartitionByRange(buckets, *by) if buckets else df.repartitionByRange(*by)
+    numbered = dealt.sortWithinPartitions(*by).withColumn("_row", F.monotonically_increasing_id())
+    return materialize(numbered.withColumns({
+        BUCKET: F.shiftright("_row", _ROW_BITS).cast("int"),
+        "_local": F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))}).drop("_row"))
 
 
 def with_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence,
                    out: str = "pos", buckets: int | None = None) -> DataFrame:
     """Zero-based position of each row within its group in ``order_by`` order.
 
-    ``order_by`` holds names or sort expressions; the first must be an ascending name
-    or numeric expression (it decides the buckets). The order must be total up to rows
-    that are identical in every column that matters, so any tie order gives one answer.
+    ``order_by`` holds names or sort expressions. The order must be total up to rows that
+    are identical in every column that matters, so any tie order gives one answer.
     """
     keys, order_by = list(keys), list(order_by)
-    w = _bucketed_window(df, keys, order_by, buckets)
+    w = in_ranges(df, keys, order_by, buckets)
     offsets = bucket_offsets(w, keys).select(*keys, BUCKET, "_off")
     return (join_keys(w, offsets, keys + [BUCKET], "left")
             .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
@@ -191,7 +104,7 @@ def fill_along(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], valu
     ``value`` may be any type, structs included; the result goes to ``out``.
     """
     keys, order_by = list(keys), list(order_by)
-    w = _bucketed_window(df, keys, order_by, buckets)
+    w = in_ranges(df, keys, order_by, buckets)
     local = F.col("_local") if forward else F.col("_local").desc()
     running = (Window.partitionBy(*keys, BUCKET).orderBy(local)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -215,7 +128,7 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     table with one row per group and bucket.
     """
     keys, order_by = list(keys), list(order_by)
-    w = _bucketed_window(df, keys, order_by, buckets)
+    w = in_ranges(df, keys, order_by, buckets)
     offsets = bucket_offsets(w, keys).select(*keys, BUCKET, "_off")
     known = F.when(F.col(value).isNotNull(), F.struct(
         (F.col("_off") + F.col("_local")).alias("p"), F.col(value).cast("double").alias("v")))
@@ -260,13 +173,12 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str,
     """Count each distinct non-NULL ``value`` per group and the rows below it, in parallel."""
     keys = list(keys)
     base = df.select(*keys, F.col(value).alias("value")).where(F.col("value").isNotNull())
-    b = with_buckets(base, keys, F.col("value").cast("double"), buckets)
-    counts = materialize(b.groupBy(*keys, BUCKET, "value").agg(F.count(F.lit(1)).alias("_cnt")))
+    counts = in_ranges(base.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt")), keys, ["value"], buckets)
     offsets = materialize(bucket_offsets_from_counts(counts, keys))
     below = F.coalesce(F.sum("_cnt").over(
-        Window.partitionBy(*keys, BUCKET).orderBy("value")
+        Window.partitionBy(*keys, BUCKET).orderBy("_local")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranks = (counts.withColumn("_local", below)
+    ranks = (counts.withColumn("_local", below.cast("long"))
              .transform(lambda d: join_keys(d, offsets.select(*keys, BUCKET, "_off"),
                                             keys + [BUCKET], "left"))
              .withColumn("_before", F.col("_off") + F.col("_local"))
@@ -336,16 +248,12 @@ def rows_at_positions(df: DataFrame, order_by: Sequence[str], start: int, stop:
                       buckets: int | None = None, out: str = "pos") -> DataFrame:
     """Rows at global positions ``start <= pos < stop`` in ``order_by`` order.
 
-    Only the buckets that overlap the requested range are numbered; the list of those
-    buckets has at most ``buckets`` rows, so broadcasting it is bounded.
+    The number of rows in each range tells which ranges hold the page; only those are read
+    again. Their list has one row per range at most, so broadcasting it is bounded.
     """
-    order_by = list(order_by)
-    b = materialize(with_buckets(df, [], _lead_number(df, order_by[0]), buckets))
-    offsets = bucket_offsets(b, [])
-    wanted = offsets.where((F.col("_off") < stop) & (F.col("_off") + F.col("_bn") > start)) \
-                    .select(BUCKET, "_off")
-    picked = b.join(F.broadcast(wanted), [BUCKET], "inner")
-    local = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order_by)) - 1
-    return (picked.withColumn(out, (F.col("_off") + local).cast("long"))
-            .where((F.col(out) >= start) & (F.col(out) < stop))
-            .drop(BUCKET, "_off"))
+    ranged = in_ranges(df, [], order_by, buckets)
+    offsets = bucket_offsets(ranged, [])
+    wanted = offsets.where((F.col("_off") < stop) & (F.col("_off") + F.col("_bn") > start)).select(BUCKET, "_off")
+    return (ranged.join(F.broadcast(wanted), BUCKET)
+            .withColumn(out, F.col("_off") + F.col("_local")).where((F.col(out) >= start) & (F.col(out) < stop))
+            .drop(BUCKET, "_off", "_local"))

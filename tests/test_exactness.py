@@ -38,7 +38,7 @@ def test_naive_times_across_a_clock_change(new_york):
 def test_positions_of_naive_times_in_a_split_group(new_york):
     df = new_york.createDataFrame([(i, dt.datetime(2024, 3, 10, 0, 30) + dt.timedelta(minutes=7 * i)) for i in range(60)],
                                   "id long, at timestamp_ntz")
-    bucketed = ordering.with_buckets(df, [], ordering.sort_number(df, "at"), buckets=12)
+    bucketed = ordering.in_ranges(df, [], ["at"], 12)
     rows = sorted(bucketed.collect(), key=lambda r: r.at)
     assert [r._bucket for r in rows] == sorted(r._bucket for r in rows) and len({r._bucket for r in rows}) > 5
 

@@ -192,16 +192,6 @@ def test_clustered_keys_and_column_records(spark, ev):
     assert recs == ['{"id":1,"k":"a"}', '{"id":2,"k":"a"}']
 
 
-def test_split_threshold_setting(spark, ev):
-    from sparkwrangle.operators import ordering
-    spark.conf.set(ordering.SPLIT_ROWS_SETTING, "1")
-    try:
-        b = ordering.with_buckets(ev, ["k"], F.col("t").cast("double"))
-        assert b.where("k = 'a'").select("_bucket").distinct().count() > 1
-    finally:
-        spark.conf.unset(ordering.SPLIT_ROWS_SETTING)
-
-
 def test_remaining_helpers(spark, ev):
     vals = spark.createDataFrame([(i, float(i) * 10) for i in range(6)], "vid long, score double")
     att = joins.attach_by_position(ev.select("id", "t"), vals, ["id"], ["vid"]).orderBy("id").collect()

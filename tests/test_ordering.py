@@ -148,12 +148,10 @@ def test_null_drops_and_fills(spark):
     assert tuple(mask) == (False, True, False, False)
 
 
-def test_adaptive_split_of_hot_groups_only(spark, frame, monkeypatch):
-    """With a low split threshold only the dominant group is cut; results stay exact."""
-    monkeypatch.setattr(ordering, "SPLIT_ROWS", 40)
-    b = ordering.with_buckets(frame, ["g"], F.col("t").cast("double"))
+def test_a_dominant_group_spreads_over_ranges(spark, frame):
+    b = ordering.in_ranges(frame, ["g"], ["t", "id"], 10)
     per_group = {r.g: r.n for r in b.groupBy("g").agg(F.countDistinct("_bucket").alias("n")).collect()}
-    assert per_group["hot"] > 1 and per_group["single"] == 1
+    assert per_group["hot"] >= 4 and per_group["single"] == 1
     got = ordering.with_positions(frame, ["g"], ["t", "id"], "pos").collect()
     want = {}
     for g, rs in _by_group(_rows()).items():
@@ -168,24 +166,18 @@ def test_adaptive_split_of_hot_groups_only(spark, frame, monkeypatch):
     assert math.isclose(q[("hot", 0.5)], float(np.quantile(xs, 0.5)))
 
 
-def test_bucket_lookup_is_a_binary_search(spark):
-    import bisect
-    rnd = random.Random(9)
-    rows = []
-    for _ in range(60):
-        n = rnd.randint(0, 300)
-        bounds = sorted(rnd.uniform(-50, 50) for _ in range(n))
-        rows.append((bounds, rnd.uniform(-60, 60)))
-    rows.append(([1.0, 2.0, 3.0], 2.0))
-    df = spark.createDataFrame(rows, "b array<double>, v double")
-    got = [r.k for r in df.select(ordering._bucket_of(F.col("b"), F.col("v"), 300).alias("k")).collect()]
-    assert got == [bisect.bisect_left(b, v) for b, v in rows]
-
-
-def test_each_hot_group_gets_its_own_bucket_count(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SPLIT_ROWS", 100)
-    rows = [("big", i) for i in range(1000)] + [("mid", i) for i in range(250)] + [("small", i) for i in range(50)]
-    df = spark.createDataFrame(rows, "g string, t long")
-    b = ordering.with_buckets(df, ["g"], F.col("t").cast("double"))
-    n = {r.g: r.n for r in b.groupBy("g").agg(F.countDistinct("_bucket").alias("n")).collect()}
-    assert n["small"] == 1 and 2 <= n["mid"] <= 4 and 8 <= n["big"] <= 11
+def test_ranges_are_even_whatever_the_group_sizes(spark):
+    rows = [("big", i) for i in range(10_000)] + [("mid", i) for i in range(2500)] + [("small", i) for i in range(500)]
+    rows += [("tied", 7)] * 300  # rows that are equal in group and order may share a range
+    df = spark.createDataFrame(rows, "g string, t long").repartition(6)
+    b = ordering.in_ranges(df, ["g"], ["t"], 20)
+    assert b.groupBy("_bucket").count().agg(F.max("count")).first()[0] < 3 * len(rows) / 20
+    got = ordering.with_positions(df, ["g"], ["t"], "pos", 20).where("g != 'tied'")
+    assert got.where("pos != t").count() == 0 and got.count() == len(rows) - 300
+
+
+def test_one_group_with_tied_times_is_filled_in_order(spark):
+    rows = [("hot", i // 50, i, i if i % 17 == 0 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t long, id long, v long").repartition(9, "id")
+    got = ordering.fill_along(df, ["g"], ["t", "id"], "v", "filled", buckets=12)
+    assert got.where("filled != id - id % 17 OR filled IS NULL").count() == 0
