@@ -1,12 +1,11 @@
-"""Near-duplicate documents: Jaccard similarity of five-word shingles, found with a MinHash LSH forest.
+"""Near-duplicate documents: Jaccard similarity of five-word shingles, found with MinHash bands.
 
 Exact copies are put together first, and one of each group goes on. Its MinHash signature
-gives one label for each tree of the forest. Documents below one node of a tree, that is
-with one prefix of the label, are candidates. The prefix starts at full length and is
-shortened until a pair at the wanted similarity meets in some tree with the target
-probability. Documents that meet anywhere form a neighbourhood, inside which every pair is
-compared exactly, in blocks, so that a neighbourhood of any size spreads over tasks and
-only links per document leave a task, never pairs.
+is cut into bands. A band is as long as it can be while a pair at the wanted similarity
+still shares one with the target probability. Documents that share a band anywhere form a
+neighbourhood, inside which every pair is compared exactly, in blocks, so that a
+neighbourhood of any size spreads over tasks and only links per document leave a task,
+never pairs.
 """
 
 from __future__ import annotations
