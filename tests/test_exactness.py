@@ -49,6 +49,12 @@ def test_letters_without_a_single_other_case_stay(spark):
     assert [tuple(r) for r in got] == [("ßen οδοσ", "ßen Οδοσ", "ßEN οδοσ"), ("", "", ""), (None, None, None)]
 
 
+def test_letters_with_iota_and_dotted_i_change_to_one_letter(spark):
+    df = spark.createDataFrame([("ᾳᾼ İa ᾀᾈ",)], "s string")
+    got = df.select(strings.capitalize(F.col("s")), strings.title_case(F.col("s")), strings.swap_case(F.col("s"))).first()
+    assert tuple(got) == ("ᾼᾳ ia ᾀᾀ", "ᾼᾳ İa ᾈᾀ", "ᾼᾳ iA ᾈᾀ")
+
+
 def test_saved_model_predicts_the_same_from_many_files(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/model_samples.parquet").repartition(40).write.parquet(f"{tmp_path}/model_samples.parquet")
     got = samples.model_round_trip_job(spark, str(tmp_path))
