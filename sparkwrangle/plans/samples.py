@@ -287,20 +287,26 @@ def sample_batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all samples of all tasks, each with its task's stored model, and name the predicted class.
 
     Models learn from four fifths of the complete samples. Housing prices are told apart by
-    their median, to a thousandth of the rows.
+    their median, to a thousandth of the rows. Samples of a task without any complete sample
+    to learn from, or of no known task, get no prediction.
     """
     ship_package(spark)
-    samples, folder, scored = _samples(spark, data_dir), run_dir(spark, "sample_models"), None
+    samples, folder, learnt = _samples(spark, data_dir), run_dir(spark, "sample_models"), []
+    scored = spark.createDataFrame([], "sample_id long, task string, predicted string, probability double")
     for task, names in CLASS_NAMES.items():
         train = complete_task(samples, task).where(F.col("sample_id") % TEST_EVERY != 0)
+        if train.isEmpty():
+            continue
         label = F.col("target").cast("int")
         if task == "housing":
             middle = train.agg(F.percentile_approx("target", 0.5, 1000)).first()[0]
             label = (F.col("target") >= middle).cast("int")
         model = save_class_means(train.withColumn("label", label), folder, len(names))
         one = score_samples(samples.where(F.col("task") == task), model[0], load_class_means, model[1], names)
-        scored = one if scored is None else scored.union(one)
-    return scored
+        scored = scored.union(one)
+        learnt.append(task)
+    without = F.col("task").isNull() | ~F.col("task").isin(learnt)
+    return scored.union(samples.where(without).select("sample_id", "task", F.lit(None), F.lit(None)))
 
 
 # ---------------------------------------------------------------- text records

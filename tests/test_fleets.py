@@ -103,3 +103,11 @@ def test_any_model_can_score(spark, tmp_path):
     df = spark.createDataFrame(rows, "sample_id long, task string, features array<float>")
     got = samples.score_samples(df, str(path), load, 2, ["left", "right"]).orderBy("sample_id").collect()
     assert [(r.predicted, r.probability) for r in got] == [("right", 3.0), ("right", 2.0), (None, None)]
+
+
+def test_samples_without_a_model_stay_unnamed(spark, tmp_path):
+    rows = [(1, "tumor", [0.0, 1.0], 0.0), (2, "tumor", [4.0, 1.5], 1.0), (3, "tumor", [4.0, None], 1.0), (5, "digits", [1.0], 7.0),
+            (6, "other", [1.0], 7.0), (7, None, None, None)]
+    spark.createDataFrame(rows, SCHEMAS["model_samples"]).write.parquet(f"{tmp_path}/model_samples.parquet")
+    got = {r.sample_id: r.predicted for r in samples.sample_batch_score_job(spark, str(tmp_path)).collect()}
+    assert got == {1: "target 0", 2: "target 1", 3: "target 1", 5: None, 6: None, 7: None}
