@@ -1,9 +1,10 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
-Every page is cut into elements, and their subtrees are hashed. Spark counts the hashes per
-host, and subtrees that recur across many different pages of a host are deleted as its
-template. Inside an article these are only link blocks and boxes of a sentence or a few,
-such as notices and adverts: articles may well share a paragraph, a heading or a long text. Sites of a few pages show no template, so elements whose tag, role or class says that
+Every page is cut into elements, and their subtrees are hashed, each from the hashes of its
+parts. Spark counts the hashes per host, and subtrees that recur across many different pages
+of a host are deleted as its template. Articles may share recipe steps or a standard text, so
+a block inside an article must recur on far more pages than one outside, unless it is made of
+links. Sites of a few pages show no template, so elements whose tag, role or class says that
 they are no content are left out too.
 """
 
@@ -11,6 +12,9 @@ from __future__ import annotations
 
 import html as entities
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterable
 from hashlib import blake2b
 from itertools import accumulate
 
@@ -28,7 +32,7 @@ _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?>\"[^\"]*\"|'[^']*'|[^\"'>])*+)>"
     r"|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*>", re.S | re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span "
+_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q ruby s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 #: An opening tag ends an open element of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -41,19 +45,30 @@ _NO_CONTENT_NAMES = set("ad ads advert adverts advertisement banner breadcrumb b
                         "cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice pager "
                         "pagination popup promo promotion recommended related replies share sharing sidebar signup social "
                         "sponsor sponsored subscribe toolbar widget".split())
-#: Elements that a site may insert into its articles, and how many words such a block has if it isn't made of links.
+#: Words that may stand beside those in a name: "comment-list" holds comments, "comment-on-method" is a heading's anchor.
+_BOX_NAMES = set("area article articles bar block body bottom box btn button buttons center column container content desktop "
+                 "form global group holder icons inner item items left link links list main message mobile module outer page "
+                 "panel post posts primary right row secondary section site slot sticky text thread top unit wrap "
+                 "wrapper".split()) | _NO_CONTENT_NAMES
+#: Elements that a site may insert into its articles.
 _INSERTS = set("details div dl figure ol p section table ul".split())
-_INSERT_WORDS = range(4, 51)
-_NAMES = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_ROLE = re.compile(r"""\brole\s*=\s*["']?([a-z]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+#: An article holds at least this share of the page's text, else it is a teaser or a comment.
+_ARTICLE_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("name", "marks", "parent", "start", "end")
+    __slots__ = ("name", "no_content", "is_main", "in_article", "start", "end", "parts", "key")
 
-    def __init__(self, name: str, marks: str, parent: Element | None, start: int):
-        self.name, self.marks, self.parent, self.start, self.end = name, marks, parent, start, start
+    def __init__(self, name: str, attributes: str, parent: Element | None, start: int):
+        marks = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
+        self.name, self.start, self.end = name, start, start
+        self.is_main = name == "main" or marks.get("role") == "main"
+        self.in_article = parent is not None and (parent.in_article or parent.name == "article" or parent.is_main)
+        self.no_content = _no_content(self, marks)
+        self.parts: list[str] = []  # texts and hashes of what it holds
+        self.key = 0
 
 
 class Page:
@@ -63,10 +78,31 @@ class Page:
         self.runs: list[str] = []
         self.elements: list[Element] = []
         stack: list[Element] = []
+        names: Counter[str] = Counter()
+
+        def close(name: str | None) -> None:
+            while stack:
+                last = stack.pop()
+                names[last.name] -= 1
+                last.end = len(self.runs)
+                if last.parts:
+                    digest = blake2b("\n".join([last.name, *last.parts]).encode("utf-8", "replace"), digest_size=8).digest()
+                    last.key, last.parts = int.from_bytes(digest, "little", signed=True), []
+                    if stack:
+                        stack[-1].parts.append(f"<{last.key}")
+                if last.name == name:
+                    return
+
+        def add(text: str) -> None:
+            self.runs.append(entities.unescape(text))
+            words = self.runs[-1].split()
+            if words and stack:
+                stack[-1].parts.append(" ".join(words))
+
         at = 0
         for m in _MARKUP.finditer(html):
             if m.start() > at:
-                self.runs.append(entities.unescape(html[at:m.start()]))
+                add(html[at:m.start()])
             at = m.end()
             if not m[3]:
                 continue
@@ -74,118 +110,123 @@ class Page:
             if name not in _INLINE:
                 self.runs.append(" ")
             if m[2]:
-                if any(e.name == name for e in stack):
-                    self._close(stack, name)
+                if names[name]:
+                    close(name)
             elif name not in _VOID:
-                if name in _ENDS_P and any(e.name == "p" for e in stack):
-                    self._close(stack, "p")
+                if name in _ENDS_P and names["p"]:
+                    close("p")
                 elif name in _ENDS and stack and stack[-1].name in _ENDS[name]:
-                    self._close(stack, stack[-1].name)
+                    close(stack[-1].name)
                 stack.append(Element(name, m[4], stack[-1] if stack else None, len(self.runs)))
+                names[name] += 1
                 self.elements.append(stack[-1])
         if at < len(html):
-            self.runs.append(entities.unescape(html[at:]))
-        for e in stack:
-            e.end = len(self.runs)
-        self.roots = self._outermost(lambda e: e.name == "article") or self._outermost(
-            lambda e: e.name == "main" or _role(e) == "main")
-
-    def _close(self, stack: list[Element], name: str) -> None:
-        while stack:
-            last = stack.pop()
-            last.end = len(self.runs)
-            if last.name == name:
-                return
-
-    def _outermost(self, wanted) -> list[Element]:
-        found: list[Element] = []
-        for e in self.elements:
-            if wanted(e) and not _no_content(e) and (not found or e.start >= found[-1].end):
-                found.append(e)
-        return found
-
-    def text(self, e: Element | None = None) -> str:
-        return " ".join("".join(self.runs[e.start:e.end] if e else self.runs).split())
+            add(html[at:])
+        close(None)
+        self.sizes = [len(run.strip()) for run in self.runs]
+        self.gone = self._cover(self._without_content())
+        self.roots = self._roots()
+        self.inside = self._cover(self.roots)
+
+    def _cover(self, elements: Iterable[Element]) -> list[bool]:
+        """Which runs lie in any of the elements."""
+        steps = [0] * (len(self.runs) + 1)
+        for e in elements:
+            steps[e.start] += 1
+            steps[e.end] -= 1
+        return [n > 0 for n in accumulate(steps)]
+
+    def _without_content(self) -> list[Element]:
+        size = list(accumulate(self.sizes, initial=0))
+        mains, titles, articles = ([e.start for e in self.elements if wanted(e)] for wanted in (
+            lambda e: e.is_main, lambda e: e.name == "h1", lambda e: e.name == "article"))
+
+        def wraps_page(e: Element) -> bool:
+            """A wrapper named after its menu or adverts may hold the whole page."""
+            def holds(starts):
+                return bisect_right(starts, e.start) < bisect_left(starts, e.end)
+
+            most = 2 * (size[e.end] - size[e.start]) >= size[-1]
+            return e.name not in _NO_CONTENT and (
+                e.name in ("html", "body") or holds(mains) or most and (holds(titles) or not (mains or titles or articles)))
+
+        return [e for e in self.elements if e.no_content and not wraps_page(e)]
+
+    def _roots(self) -> list[Element]:
+        """The articles, else the main part, if they hold enough of the text; titles above an article belong to it."""
+        size = list(accumulate((0 if gone else n for n, gone in zip(self.sizes, self.gone)), initial=0))
+
+        def outermost(wanted) -> list[Element]:
+            found: list[Element] = []
+            for e in self.elements:
+                if wanted(e) and not self.gone[e.start] and (not found or e.start >= found[-1].end):
+                    found.append(e)
+            return found
+
+        for wanted in (lambda e: e.name == "article", lambda e: e.is_main):
+            found = outermost(wanted)
+            if found and sum(size[e.end] - size[e.start] for e in found) >= _ARTICLE_SHARE * size[-1]:
+                return outermost(lambda e: wanted(e) or e.name == "h1" and e.in_article)
+        return []
 
     def article(self) -> str:
-        return " ".join(self.text(r) for r in self.roots)
+        """Text of the article, or of the whole page if none is marked."""
+        return " ".join("".join(run for run, on in zip(self.runs, self.inside) if on or not self.roots).split())
 
     def subtrees(self) -> list[tuple[Element, int]]:
-        """Hashes of the elements with text that a site may repeat: all outside the article, and insertable blocks in it."""
-        linked = [False] * len(self.runs)
-        for e in self.elements:
-            if e.name == "a":
-                linked[e.start:e.end] = [True] * (e.end - e.start)
-        sizes = [len(run.strip()) for run in self.runs]
-        size = list(accumulate(sizes, initial=0))
-        links = list(accumulate((n * on for n, on in zip(sizes, linked)), initial=0))
+        """Hashes of the elements with text that a site may repeat: all outside the article, and insertable blocks in it.
+
+        Hashes of blocks inside an article are odd, all others even.
+        """
+        linked = self._cover(e for e in self.elements if e.name == "a")
+        size = list(accumulate(self.sizes, initial=0))
+        links = list(accumulate((n * on for n, on in zip(self.sizes, linked)), initial=0))
+        covered = list(accumulate(self.inside, initial=0))
+        roots = set(map(id, self.roots))
         out = []
         for e in self.elements:
-            if e.name in ("html", "body"):
+            if not e.key or e.name in ("html", "body"):
                 continue
-            inside = any(e.start < r.end and r.start < e.end for r in self.roots)
             of_links = 2 * (links[e.end] - links[e.start]) > size[e.end] - size[e.start]
-            if inside and (e.name not in _INSERTS or not self._in_article(e) or not of_links and size[e.end] - size[e.start] > 1000):
-                continue
-            text = self.text(e)
-            if text and (not inside or of_links or e.name != "p" and len(text.split()) in _INSERT_WORDS):
-                digest = blake2b(f"{e.name} {text}".encode("utf-8", "replace"), digest_size=8).digest()
-                out.append((e, int.from_bytes(digest, "little", signed=True)))
+            within = covered[e.end] - covered[e.start]
+            if not within:
+                out.append((e, e.key & ~1))
+            elif within == e.end - e.start and id(e) not in roots and e.name in _INSERTS and (of_links or e.name != "p"):
+                out.append((e, e.key & ~1 if of_links else e.key | 1))
         return out
 
-    def _in_article(self, e: Element) -> bool:
-        above = e.parent
-        while above and above not in self.roots:
-            above = above.parent
-        return above is not None
-
     def main_text(self, template: set[int]) -> str:
         """Text of the article, or of all that is left, without the site's template and elements of no content."""
-        keep = [not self.roots] * len(self.runs)
-        for r in self.roots:
-            keep[r.start:r.end] = [True] * (r.end - r.start)
-        if template:
-            for e, key in self.subtrees():
-                if key in template:
-                    keep[e.start:e.end] = [False] * (e.end - e.start)
-        size = len("".join(self.runs))
-        for e in self.elements:
-            if _no_content(e) and not any(e.start <= r.start and r.end <= e.end for r in self.roots):
-                # A wrapper named after its menu or adverts may hold the whole page.
-                if e.name in _NO_CONTENT or self.roots or 2 * len("".join(self.runs[e.start:e.end])) < size:
-                    keep[e.start:e.end] = [False] * (e.end - e.start)
-        return " ".join("".join(run if k else " " for run, k in zip(self.runs, keep)).split())
-
-
-def _role(e: Element) -> str:
-    found = _ROLE.search(e.marks) if e.marks else None
-    return found[1].lower() if found else ""
+        repeated = self._cover(e for e, key in self.subtrees() if key in template) if template else self.gone
+        return " ".join("".join(run for run, on, gone, again in zip(self.runs, self.inside, self.gone, repeated)
+                                if (on or not self.roots) and not gone and not again).split())
 
 
-def _no_content(e: Element) -> bool:
-    if e.name in _NO_CONTENT:
+def _no_content(e: Element, marks: dict[str, str]) -> bool:
+    if e.name in _NO_CONTENT or e.name == "header" and not e.in_article:  # an article's own header holds its title
         return True
-    if e.name == "header":  # an article's own header holds its title
-        above = e.parent
-        while above and above.name != "article":
-            above = above.parent
-        return above is None
-    if not e.marks:
+    if not marks:
         return False
-    names = {w for m in _NAMES.findall(e.marks) for w in re.split(r"[^a-z]+", m.lower())}
-    return bool(names & _NO_CONTENT_NAMES) or _role(e) in _NO_CONTENT_ROLES or bool(_HIDDEN.search(e.marks))
+    names = marks.get("class", "").split() + ([] if e.name in _HEADINGS else marks.get("id", "").split())
+    for name in names:
+        words = set(re.findall("[a-z]+", name))
+        if words & _NO_CONTENT_NAMES and words <= _BOX_NAMES:
+            return True
+    return (marks.get("role") in _NO_CONTENT_ROLES or "hidden" in marks
+            or "display:none" in marks.get("style", "").replace(" ", ""))
 
 
 def _host(url: str):
     return F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1))
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05, html: str = "html",
-                   url: str = "url") -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05, min_share_inside: float = 0.25,
+                   html: str = "html", url: str = "url") -> DataFrame:
     """``host, template``: hashes of the subtrees that recur on a host.
 
     A subtree counts once for each different article, or page without one. Copies, also with
-    small edits, make no template.
+    small edits, make no template. Blocks inside articles, other than link lists, need
+    ``min_share_inside`` of the pages, all others ``min_share``.
     With at least ``min_share`` of the pages each, a host has a bounded number of them.
     """
     ship_package(pages.sparkSession)
@@ -196,7 +237,7 @@ def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05
         for text in texts.to_pylist():
             page = Page(text or "")
             articles.append(page.article())
-            digest = blake2b((articles[-1] or page.text()).encode("utf-8", "replace"), digest_size=8).digest()
+            digest = blake2b(articles[-1].encode("utf-8", "replace"), digest_size=8).digest()
             contents.append(int.from_bytes(digest, "little", signed=True))
             subtrees.append(sorted({key for _, key in page.subtrees()}))
         return pa.StructArray.from_arrays([pa.array(contents, pa.int64()), pa.array(articles, pa.string()),
@@ -210,14 +251,15 @@ def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05
     return (found.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
             .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
             .join(total, F.col("host").eqNullSafe(F.col("site")))
-            .where(F.col("n") >= min_share * F.col("pages"))
+            .where(F.col("n") >= F.when(F.col("subtree") % 2 == 0, min_share).otherwise(min_share_inside) * F.col("pages"))
             .groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
 
 def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", to: str = "text") -> DataFrame:
     """Add the main text of each whole page: white space is one blank, and so is a break between blocks.
 
-    Null and empty pages have an empty text. Pages without a host share one template. A column
+    Null and empty pages have an empty text. Time grows evenly with a page's length, however
+    deeply its elements are nested. Pages without a host share one template. A column
     named as ``to`` is replaced; repeated rows and all other columns stay.
     """
     templates = stored(site_templates(pages, html=html, url=url), "site_templates")
