@@ -5,6 +5,8 @@ typed slots, all else is lower-case words without punctuation. Windows of the te
 are hash-joined with those of the benchmark. Where a passage was taken over with new
 values, each old value must have become the same new one; windows where it became another
 one don't count. A copy in other letter case is found by a second form without name slots.
+Windows of few plain words are compared with their values, and items shorter than a window
+as whole sentences.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from sparkwrangle.session import ship_package
 from sparkwrangle.sources.tables import read_table
 
 WINDOW = 8
-#: A window with fewer plain words than this says too little.
+#: A window with fewer plain words than this says too little without its values.
 PLAIN_WORDS = 5
+#: Lengths of items that are compared whole. One or two words are no passage.
+SHORT = range(3, WINDOW)
 UNITS = ("mm cm m km in ft yd mi mile miles inch inches foot feet yard yards meter meters metre metres kilometer "
          "kilometers kilometre kilometres g kg mg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces "
          "ton tons s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
@@ -54,8 +58,9 @@ def _unit_keys() -> np.ndarray:
     return span_keys(codes * inside, np.flatnonzero(inside & ~np.append(False, inside[:-1])))
 
 
-def templates(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Template keys of all texts in a row, the keys of what fills the slots (0: a plain word), and each text's bounds.
+def templates(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Template keys of all texts in a row, the keys of what fills the slots (0: a plain word), each text's bounds,
+    and which words open a sentence.
 
     There are two forms: one with slots for names, and one where names are words like all
     others, which is the same for every letter case.
@@ -71,7 +76,7 @@ def templates(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
     start = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
     key = span_keys(codes * inside, start)
     if not len(key):
-        yield from [(key, key, np.zeros(len(offset), np.int64))] * 2
+        yield from [(key, key, np.zeros(len(offset), np.int64), np.zeros(0, bool))] * 2
         return
     stops = np.cumsum(_STOP[data])[start]
     opens = np.append(True, stops[1:] != stops[:-1])
@@ -85,23 +90,54 @@ def templates(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
         heads = np.flatnonzero(~inner)
         filling = np.add.reduceat(np.where(number | name | unit, key, np.uint64(0)), heads)
         keys = np.where(number, _SLOTS["number"], np.where(name, _SLOTS["name"], np.where(unit, _SLOTS["unit"], key)))
-        yield keys[heads], filling, np.searchsorted(start[heads], offset)
+        yield keys[heads], filling, np.searchsorted(start[heads], offset), opens[heads]
 
 
 _UNIT_KEYS = _unit_keys()
 
 
-def template_windows(texts: list) -> Iterator[tuple]:
-    """Blocks of (form, text number, window number, hash, slot fillings) for windows with enough plain words."""
+def _sentences(words: np.ndarray, first: np.ndarray, opens: np.ndarray, whole: bool) -> Iterator[tuple]:
+    """Text, first word and hash of the runs of whole sentences shorter than a window, or of texts as short."""
+    opens = np.append(opens, True)
+    begins = np.flatnonzero(opens[:-1])
+    owner = np.searchsorted(first, begins, "right") - 1
+    for length in SHORT:
+        end = begins + length
+        fits = end <= first[owner + 1]
+        fits[fits] = opens[end[fits]]
+        if whole:
+            fits &= (begins == first[owner]) & (end == first[owner + 1])
+        at = begins[fits]
+        yield owner[fits], at - first[owner[fits]], key_windows(
+            words[(at[:, None] + np.arange(length)).ravel()], np.arange(len(at) + 1) * length, length)[0] ^ np.uint64(length)
+
+
+def template_windows(texts: list, whole: bool = False) -> Iterator[tuple]:
+    """Blocks of (form, text number, place, hash, place of the slot fillings, fillings); without fillings none count.
+
+    Forms 0 and 1 are windows with and without name slots that have enough plain words. The
+    other windows are form 2 and hashed with their values. Form 3 are short runs of whole
+    sentences; with ``whole``, only those that are all of a text.
+    """
     for a, b in blocks(texts):
-        for form, (keys, filling, first) in enumerate(templates(texts[a:b])):
+        for form, (keys, filling, first, opens) in enumerate(templates(texts[a:b])):
             hashes, bounds = key_windows(keys, first, WINDOW)
             owner = np.repeat(np.arange(b - a), np.diff(bounds))
             place = np.arange(len(hashes)) - bounds[owner]
             at = first[owner] + place
             slots = np.append(0, np.cumsum(filling != 0))
-            telling = np.flatnonzero(slots[at + WINDOW] - slots[at] <= WINDOW - PLAIN_WORDS)
+            plain = slots[at + WINDOW] - slots[at] <= WINDOW - PLAIN_WORDS
+            telling = np.flatnonzero(plain)
             yield form, owner[telling] + a, place[telling], hashes[telling], at[telling], filling
+            if form == 1:
+                words = np.where(filling != 0, filling, keys)
+                if len(telling) < len(plain):
+                    rest = np.flatnonzero(~plain)
+                    exact = key_windows(words[(at[rest, None] + np.arange(WINDOW)).ravel()],
+                                        np.arange(len(rest) + 1) * WINDOW, WINDOW)[0]
+                    yield 2, owner[rest] + a, place[rest], exact, at[rest], None
+                for texts_of, begin, exact in _sentences(words, first, opens, whole):
+                    yield 3, texts_of + a, begin, exact, begin, None
 
 
 _WINDOW_TYPE = "form int, place int, window long, slots array<long>"
@@ -109,15 +145,22 @@ _WINDOW_TYPE = "form int, place int, window long, slots array<long>"
 
 def _rows(form, place, hashes, at, filling) -> tuple[pa.Array, ...]:
     """Windows as columns; slots are the fillings, 0 for plain words, and empty where there is none."""
-    span = gather(filling, at, np.full(len(at), WINDOW)).reshape(-1, WINDOW)
+    if filling is None:
+        span = np.zeros((len(at), WINDOW), np.uint64)
+    else:
+        span = gather(filling, at, np.full(len(at), WINDOW)).reshape(-1, WINDOW)
     has = (span != 0).any(axis=1)
     ends = np.concatenate([[0], np.cumsum(np.where(has, WINDOW, 0))]).astype(np.int32)
     return (pa.array(np.full(len(at), form, np.int32)), pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64)),
             pa.ListArray.from_arrays(ends, span[has].ravel().view(np.int64)))
 
 
-def windows_of(df: DataFrame, id_column: str, text: str = "text", only: bytes | None = None) -> DataFrame:
-    """Template windows of whole texts: id, form, place, window, slots. ``only`` is a bit filter of wanted hashes."""
+def windows_of(df: DataFrame, id_column: str, text: str = "text", only: bytes | None = None,
+               whole: bool = False) -> DataFrame:
+    """Template windows of whole texts: id, form, place, window, slots. ``only`` is a bit filter of wanted hashes.
+
+    Of short runs of sentences, ``whole`` takes those that are all of a text.
+    """
     ship_package(df.sparkSession)
     wanted = df.sparkSession.sparkContext.broadcast(only)
 
@@ -125,7 +168,7 @@ def windows_of(df: DataFrame, id_column: str, text: str = "text", only: bytes |
         bits = np.frombuffer(wanted.value, np.uint8) if wanted.value is not None else None
         for batch in batches:
             ids = batch.column(0)
-            for form, owner, place, hashes, at, filling in template_windows(batch.column(1).to_pylist()):
+            for form, owner, place, hashes, at, filling in template_windows(batch.column(1).to_pylist(), whole):
                 if bits is not None:
                     bit = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                     hit = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
@@ -169,12 +212,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
 
     Returns ``doc_id, item_id, share, verbatim``: the share of the item's windows found with
     consistent slot values, and whether all those values are the benchmark's own. A pair needs
-    at least ``min_share`` of the windows, or ``min_run`` template words in a row. Items of fewer
-    than eight template words, null or empty texts and empty tables give no pairs. Repeated
-    rows give one pair.
+    at least ``min_share`` of the windows, or ``min_run`` template words in a row. Items of three
+    to seven words count where they stand word for word as whole sentences. Items of one or two
+    words, null or empty texts and empty tables give no pairs. Repeated rows give one pair.
     """
-    items = stored(windows_of(benchmark, item_id, text).distinct(), "benchmark_windows")
-    sizes = items.groupBy("id", F.col("form").alias("of")).agg(F.count_distinct("place").alias("n"))
+    items = stored(windows_of(benchmark, item_id, text, whole=True).distinct(), "benchmark_windows")
+    # Windows compared with their values are part of all windows without name slots.
+    part_of = F.when(F.col("form") == 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array("form"))
+    sizes = items.select("id", "place", F.explode(part_of).alias("of")).groupBy("id", "of").agg(F.count_distinct("place").alias("n"))
     found = windows_of(docs, doc_id, text, _filter_of(items)).alias("d").join(
         items.alias("b"), (F.col("d.window") == F.col("b.window")) & (F.col("d.form") == F.col("b.form")))
     values = F.filter(F.arrays_zip(F.col("b.slots").alias("old"), F.col("d.slots").alias("new")), lambda x: x.old != 0)

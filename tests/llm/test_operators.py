@@ -265,3 +265,41 @@ def test_repeated_rows_of_one_document_count_as_copies(spark):
     kept = near_duplicates.without_near_duplicates(rows.union(rows).union(without_id)).collect()
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [0, 1, 2]
     assert sum(r.doc_id is None for r in kept) == 3
+
+
+def test_short_and_number_heavy_benchmark_items(spark):
+    items = ["What is the capital of France?", "Who wrote it? Nobody knows.", "Add 3 km, 5 km, 8 miles, 9 km, 12 miles and 40 km.", "Yes."]
+    other = " ".join(words(41, 30))
+    texts = [f"{other}. {items[0].lower()} {other}", f"{other}\n{items[1]}\n{other}", f"{other} {items[2]} {other}",
+             f"{other}. We ask what is the capital of France. {other}", f"Yes. {other}", items[2].replace("5", "6").replace("9", "7"), "What is the capital"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs(spark, texts), bench).collect()}
+    assert got == {(0, 0), (1, 1), (2, 2)}
+
+
+def main_texts(spark, bodies):
+    df = spark.createDataFrame([(i, f"http://g.h/{i}", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    return [r.text for r in html_text.with_main_text(df).orderBy("page_id").collect()]
+
+
+def test_articles_stay_whole(spark):
+    long = " ".join(words(51, 80))
+    assert main_texts(spark, [
+        '<article><h2 id="related-work">Work</h2><section id="comment-on-method">Method</section><p title="the hidden cost">Cost</p></article>',
+        f"<p>{long}</p><article>teaser</article>",
+        "<main><header><h1>Title</h1></header><article>Text foo<img src=x>bar</article><section class=comments><article>Nice</article></section></main>",
+        '<article>Text<div class="comment-list">Nice</div><div class="x related-posts">More</div><p style="display: none">x</p></article>',
+        '<div class="modal"><h1>Title</h1><p>Text of the page</p></div>',
+    ]) == ["Work Method Cost", f"{long} teaser", "Title Text foobar", "Text", "Title Text of the page"]
+
+
+def test_steps_that_some_articles_share_stay(spark):
+    steps = "<ol><li>Heat the oven well<li>Mix the flour with water</ol>"
+    bodies = [f"<article><p>{' '.join(words(300 + i, 40))}</p>{steps if i < 6 else ''}</article>" for i in range(60)]
+    assert main_texts(spark, bodies) == [" ".join(re.sub("<[^>]*>", " ", b).split()) for b in bodies]
+
+
+def test_deeply_nested_page():
+    # Time that grows with the square of the depth would take hours here.
+    page = html_text.Page("<div class=a>" * 100_000 + "deep" + "</div>" * 100_000)
+    assert page.main_text({1}) == "deep" and len(page.subtrees()) == 100_000
