@@ -62,6 +62,30 @@ def attach_by_position(df: DataFrame, values: DataFrame, order_by: Sequence, val
                      "_p", "left").drop("_p")
 
 
+def within_edits(df: DataFrame, text: str, words: DataFrame, word: str, limit: int = 2) -> DataFrame:
+    """All pairs of ``text`` and ``word`` that at most ``limit`` edits of single characters separate, with ``edits``.
+
+    A word is cut into ``limit + 1`` pieces. That many edits leave one piece whole, at most
+    ``limit`` places from where it was, so pairs meet in an equality join on pieces and no
+    text is compared with every word.
+    """
+    def begin(i, size):
+        return F.floor(i * size / (limit + 1)).cast("int")
+
+    i, size, shift = F.col("_i"), F.col("_size"), F.col("_shift")
+    length = begin(i + 1, size) - begin(i, size)
+    pieces = F.explode(F.sequence(F.lit(0), F.lit(limit))).alias("_i")
+    cut = words.select(word, F.length(word).alias("_size"), pieces).select(
+        word, "_size", "_i", F.substring(word, begin(i, size) + 1, length).alias("_piece"))
+    n = F.length(text)
+    spread = (df.select(text, F.explode(F.sequence(F.greatest(n - limit, F.lit(0)), n + limit)).alias("_size"))
+              .select(text, "_size", pieces).select("*", F.explode(F.sequence(F.lit(-limit), F.lit(limit))).alias("_shift"))
+              .where(begin(i, size) + shift >= 0)
+              .select(text, "_size", "_i", F.substring(text, begin(i, size) + shift + 1, length).alias("_piece")).distinct())
+    return (spread.join(cut, ["_size", "_i", "_piece"]).select(text, word).distinct()
+            .withColumn("edits", F.levenshtein(text, word, limit)).where("edits >= 0"))
+
+
 def interval_lookup(df: DataFrame, value: str, breaks: Sequence[float],
                     lo: str = "band_lo", hi: str = "band_hi") -> DataFrame:
     """Right-closed (lo, hi] band of ``value`` from increasing ``breaks``; NULL outside.

@@ -48,9 +48,25 @@ def loc_lookup(df: DataFrame, key: str, labels: DataFrame | Sequence, strict: bo
     return found
 
 
-def loc_slice(df: DataFrame, key: str, lo, hi) -> DataFrame:
-    """Rows with lo <= key <= hi (both ends included)."""
-    return df.where(F.col(key).between(lo, hi))
+def loc_slice(df: DataFrame, key: str, lo, hi, order_by: Sequence[str] = ()) -> DataFrame:
+    """Rows from label ``lo`` to label ``hi``, both ends included.
+
+    Without ``order_by`` the rows count as sorted by ``key``, and labels need not exist. With
+    it, the slice runs from the row labelled ``lo`` to the one labelled ``hi`` in that order,
+    whatever the labels between them. The two rows are looked up first, so no row is numbered
+    or shuffled. A label that is missing or stands on rows at different places raises, and a
+    slice whose end comes first is empty.
+    """
+    if not order_by:
+        return df.where(F.col(key).between(lo, hi))
+    place = F.struct(*order_by)
+    ends = []
+    for label in (lo, hi):
+        found = df.where(F.col(key) == label).select(place.alias("at")).distinct().limit(2)
+        if found.count() != 1:
+            raise KeyError(f"{label!r} does not mark one place in {key}")
+        ends.append(found.scalar())
+    return df.where(place.between(*ends))
 
 
 def iloc_select(df: DataFrame, order_by: Sequence, start: int, stop: int) -> DataFrame:
@@ -98,6 +114,30 @@ def index_levels(df: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
     return {k: df.select(k).distinct() for k in keys}
 
 
+def level_codes(df: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """Per key level, a dictionary ``(level, code)`` whose codes from 0 on sort like the labels.
+
+    A missing label has the lowest code.
+    """
+    return {k: row_position(level, [k], out="code") for k, level in index_levels(df, keys).items()}
+
+
+def encode_levels(df: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:
+    """Replace the labels of each level by their codes; a label that a dictionary lacks becomes NULL."""
+    for k, level in codes.items():
+        df = (ordering.join_keys(df, level.select(k, F.col("code").alias("_code")), [k])
+              .withColumn(k, F.col("_code")).drop("_code"))
+    return df
+
+
+def decode_levels(df: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:
+    """Replace codes by the labels that they stand for."""
+    for k, level in codes.items():
+        df = df.join(level.select(F.col("code").alias(k), F.col(k).alias("_label")), k, "left").select(
+            *[F.col("_label").alias(k) if c == k else F.col(c) for c in df.columns])
+    return df
+
+
 def swap_levels(df: DataFrame, keys: Sequence[str], a: str, b: str) -> DataFrame:
     order = list(keys)
     i, j = order.index(a), order.index(b)

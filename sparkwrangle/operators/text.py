@@ -90,6 +90,14 @@ def wordpiece(word: str, vocab: dict[str, int], longest: int | None = None) -> l
 MAX_VOCABULARY = 2_000_000
 
 
+def _entries(vocab: DataFrame, max_entries: int = MAX_VOCABULARY) -> dict[str, int]:
+    """The vocabulary as token and id, once its size is known to fit every worker."""
+    n = vocab.count()
+    if n > max_entries:
+        raise ValueError(f"vocabulary of {n} entries exceeds {max_entries}")
+    return {r.token: r.id for r in vocab.select("token", "id").collect()}
+
+
 def _segmenter(spark, vocab: DataFrame, max_entries: int = MAX_VOCABULARY):
     """A column function from pre-token arrays to subword ids.
 
@@ -98,10 +106,7 @@ def _segmenter(spark, vocab: DataFrame, max_entries: int = MAX_VOCABULARY):
     """
     from sparkwrangle.session import ship_package
     ship_package(spark)
-    n = vocab.count()
-    if n > max_entries:
-        raise ValueError(f"vocabulary of {n} entries exceeds {max_entries}")
-    table = {r.token: r.id for r in vocab.select("token", "id").collect()}
+    table = _entries(vocab, max_entries)
     shared = spark.sparkContext.broadcast((table, max(map(len, table), default=1)))
 
     @F.arrow_udf("array<int>")
@@ -141,13 +146,19 @@ def encode(docs: DataFrame, vocab: DataFrame, id_col: str, text_col: str = "text
 
 
 def decode(encoded: DataFrame, vocab: DataFrame, id_col: str, ids_col: str = "input_ids") -> DataFrame:
-    """Ids back to text: drop [PAD]/[CLS]/[SEP], join tokens by spaces, glue '##' pieces."""
-    ids = encoded.select(id_col, F.posexplode(ids_col).alias("_pos", "id")).where(
-        ~F.col("id").isin(PAD, CLS, SEP))
-    named = ids.join(vocab.select("token", "id"), "id", "left")
-    grouped = named.groupBy(id_col).agg(
-        F.sort_array(F.collect_list(F.struct("_pos", "token"))).alias("_t"))
-    text = F.replace(F.array_join(F.transform("_t", lambda s: s["token"]), " "),
-                     F.lit(" " + CONTINUATION), F.lit(""))
-    out = encoded.select(id_col).join(grouped, id_col, "left")
-    return out.select(id_col, F.coalesce(text, F.lit("")).alias("decoded"))
+    """Ids back to text: drop [PAD]/[CLS]/[SEP], join tokens by spaces, glue '##' pieces.
+
+    Each id list is decoded where it lies; nothing is shuffled. Ids that the vocabulary lacks
+    are passed over, and a missing list gives an empty text.
+    """
+    spark = encoded.sparkSession
+    tokens = {i: t for t, i in _entries(vocab).items() if i not in (PAD, CLS, SEP)}
+    shared = spark.sparkContext.broadcast(tokens)
+
+    @F.arrow_udf("string")
+    def text_of(lists: pa.Array) -> pa.Array:
+        known = shared.value
+        return pa.array([" ".join(known[i] for i in ids or () if i in known).replace(" " + CONTINUATION, "")
+                         for ids in lists.to_pylist()], pa.string())
+
+    return encoded.select(id_col, text_of(ids_col).alias("decoded"))

@@ -192,3 +192,35 @@ SELECT file_name, row_no, ANY_VALUE(region) AS region, ANY_VALUE(total)::BIGINT
        arg_min(band, band_no) FILTER (WHERE 2 * upto >= total AND total > 0) AS median_band
 FROM r GROUP BY 1, 2
 """
+
+
+def dependency_ratio(long: DataFrame, first: str = "15-19", last: str = "60-64") -> DataFrame:
+    """Children and elderly people per hundred people of working age, the bands from ``first`` to ``last``."""
+    bands = long.where(F.col("sex") == "total").groupBy("file_name", "row_no", "region").agg(
+        F.min(F.when(F.col("band") == first, F.col("band_no"))).alias("_lo"),
+        F.max(F.when(F.col("band") == last, F.col("band_no"))).alias("_hi"),
+        F.collect_list(F.struct("band_no", F.coalesce("population", F.lit(0)).cast("long").alias("n"))).alias("_b"))
+
+    def people(wanted):
+        return F.aggregate(F.filter("_b", wanted), F.lit(0).cast("long"), lambda a, x: a + x.n)
+
+    return bands.select(
+        "file_name", "row_no", "region", people(lambda x: x.band_no < F.col("_lo")).alias("young"),
+        people(lambda x: x.band_no.between(F.col("_lo"), F.col("_hi"))).alias("working"),
+        people(lambda x: x.band_no > F.col("_hi")).alias("old")).withColumn(
+        "ratio", F.when(F.col("working") != 0, 100 * (F.col("young") + F.col("old")) / F.col("working")))
+
+
+def census_dependency_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependency_ratio(load_age_bands(_rows(spark, data_dir)))
+
+
+CENSUS_DEPENDENCY_RATIO_SQL = f"""
+WITH l AS (SELECT * FROM ({CENSUS_SHEET_LOAD_SQL}) WHERE sex = 'total'),
+b AS (SELECT *, MIN(band_no) FILTER (WHERE band = '15-19') OVER w AS lo, MAX(band_no) FILTER (WHERE band = '60-64') OVER w AS hi
+      FROM l WINDOW w AS (PARTITION BY file_name, row_no)),
+s AS (SELECT file_name, row_no, region, COALESCE(SUM(population) FILTER (WHERE band_no < lo), 0)::BIGINT AS young,
+             COALESCE(SUM(population) FILTER (WHERE band_no BETWEEN lo AND hi), 0)::BIGINT AS working,
+             COALESCE(SUM(population) FILTER (WHERE band_no > hi), 0)::BIGINT AS old FROM b GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN working <> 0 THEN 100 * (young + old) / working END AS ratio FROM s
+"""

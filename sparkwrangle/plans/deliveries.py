@@ -120,3 +120,29 @@ SELECT pickup_zone_id,
             ELSE MIN(predicted_time) FILTER (WHERE NOT isnan(predicted_time)) END AS nan_min_pred
 FROM delivery_orders GROUP BY 1
 """
+
+
+def zone_delivery_pace(orders: DataFrame) -> DataFrame:
+    """Per zone, the line of least squares through delivery time over distance.
+
+    ``base_minutes`` pass before an order travels, and each kilometre adds ``minutes_per_km``.
+    Orders without a distance or a time don't count; one distance alone gives no line.
+    """
+    used = ~(F.isnull("distance") | F.isnan("distance") | F.isnull("delivery_time") | F.isnan("delivery_time"))
+    x, y = F.when(used, F.col("distance")), F.when(used, F.col("delivery_time"))
+    line = F.min(x) < F.max(x)
+    return orders.groupBy("pickup_zone_id").agg(
+        F.count(x).alias("orders"), F.when(line, F.regr_intercept(y, x)).alias("base_minutes"),
+        F.when(line, F.regr_slope(y, x)).alias("minutes_per_km"))
+
+
+def zone_delivery_pace_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_delivery_pace(_orders(spark, data_dir))
+
+
+ZONE_DELIVERY_PACE_SQL = """
+WITH u AS (SELECT pickup_zone_id, CASE WHEN ok THEN distance END AS x, CASE WHEN ok THEN delivery_time END AS y
+           FROM (SELECT *, NOT isnan(distance) AND NOT isnan(delivery_time) AS ok FROM delivery_orders))
+SELECT pickup_zone_id, COUNT(x) AS orders, CASE WHEN MIN(x) < MAX(x) THEN regr_intercept(y, x) END AS base_minutes,
+       CASE WHEN MIN(x) < MAX(x) THEN regr_slope(y, x) END AS minutes_per_km FROM u GROUP BY 1
+"""

@@ -12,6 +12,7 @@ from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,24 +74,29 @@ SELECT sample_id, list_transform(features, lambda x: (x::DOUBLE - m) / sd) AS fe
 def gram(df: DataFrame, features: str, target: str) -> tuple[np.ndarray, np.ndarray, float, float, int]:
     """One distributed pass: X^T X, X^T y, sum y, sum y^2 and n, with X = [features, 1].
 
-    The per-row products are exploded by (i, j) and summed with partial aggregation, so
-    only a (d + 1) x (d + 1) table reaches the driver.
+    Every task adds up the outer products of its rows [features, 1, y] in one matrix of fixed
+    size, so what is shuffled grows with the tasks and not with the rows. Rows without a target
+    don't count.
     """
-    xs = F.concat(F.col(features), F.array(F.lit(1.0)))
-    rows = df.select(xs.alias("_x"), F.col(target).cast("double").alias("_y"))
-    cross = rows.select(F.posexplode("_x").alias("i", "xi"), "_x", "_y").select(
-        "i", "xi", "_y", F.posexplode("_x").alias("j", "xj"))
-    mm = cross.groupBy("i", "j").agg(F.sum(F.col("xi") * F.col("xj")).alias("v")).collect()
-    my = cross.where(F.col("j") == 0).groupBy("i").agg(F.sum(F.col("xi") * F.col("_y")).alias("v")).collect()
-    ys = rows.agg(F.sum("_y"), F.sum(F.col("_y") * F.col("_y")), F.count(F.lit(1))).first()
-    d = max(r.i for r in mm) + 1
-    xtx = np.zeros((d, d))
-    for r in mm:
-        xtx[r.i, r.j] = r.v
-    xty = np.zeros(d)
-    for r in my:
-        xty[r.i] = r.v
-    return xtx, xty, float(ys[0]), float(ys[1]), int(ys[2])
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                z = np.column_stack([x, np.ones(len(x)), batch.column(1).to_numpy(zero_copy_only=False)])
+                total = z.T @ z if total is None else total + z.T @ z
+        if total is not None:
+            i, j = np.indices(total.shape)
+            yield pa.RecordBatch.from_arrays([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())], ["i", "j", "v"])
+
+    rows = df.where(F.col(target).isNotNull()).select(F.col(features).cast("array<double>"), F.col(target).cast("double"))
+    cells = rows.mapInArrow(partial, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
+    if not cells:
+        raise ValueError("no rows with a target")
+    m = np.zeros((max(c.i for c in cells) + 1,) * 2)
+    for c in cells:
+        m[c.i, c.j] = c.v
+    return m[:-1, :-1], m[:-1, -1], float(m[-2, -1]), float(m[-1, -1]), int(m[-2, -2])
 
 
 def gradient_descent(df: DataFrame, features: str, target: str, steps: int = 100,

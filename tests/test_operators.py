@@ -1,6 +1,7 @@
 """The generic table operators on small built frames (with NULLs, ties and repeats)."""
 
 import math
+import random
 import wave
 
 import numpy as np
@@ -236,3 +237,40 @@ def test_transpose_discovers_labels(spark):
     wide = spark.createDataFrame([("b", 1.0, 2.0), ("a", 3.0, None)], "label string, p1 double, p2 double")
     t = reshape.transpose(wide, "label", new_label="period").orderBy("period").collect()
     assert [tuple(r) for r in t] == [("p1", 3.0, 1.0), ("p2", None, 2.0)]
+
+
+def test_slice_between_labels_in_row_order(spark):
+    names = ["d", "a", "f", "b", "e", "c"]
+    df = spark.createDataFrame([(i // 2, i % 2, n) for i, n in enumerate(names)], "day int, no int, name string")
+    series = pd.Series(range(6), index=names)
+    for lo, hi in [("a", "e"), ("d", "c"), ("b", "b"), ("e", "a")]:
+        got = labels.loc_slice(df, "name", lo, hi, ["day", "no"]).orderBy("day", "no").collect()
+        assert [r.name for r in got] == list(series.loc[lo:hi].index)
+    with pytest.raises(KeyError):
+        labels.loc_slice(df, "name", "a", "z", ["day", "no"])
+
+
+def test_level_codes_sort_like_labels_and_decode(spark):
+    rows = [("b", 3, 1), ("a", 10, 2), (None, 3, 3), ("b", None, 4), ("c", 2, 5), ("a", 10, 6)]
+    df = spark.createDataFrame(rows, "school string, class int, id int")
+    codes = labels.level_codes(df, ["school", "class"])
+    coded = labels.encode_levels(df, codes)
+    assert {r.id: (r.school, r["class"]) for r in coded.collect()} == {1: (2, 2), 2: (1, 3), 3: (0, 2), 4: (2, 0), 5: (3, 1), 6: (1, 3)}
+    assert sorted(map(tuple, labels.decode_levels(coded, codes).collect()), key=lambda r: r[2]) == rows
+
+
+def test_texts_within_edits_equal_brute_force(spark):
+    rng = random.Random(5)
+    texts, menu = ({"".join(rng.choices("ab é", k=rng.randint(0, 8))) for _ in range(150)} for _ in range(2))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    left, right = (spark.createDataFrame([(t,) for t in s], f"{c} string") for s, c in ((texts, "t"), (menu, "w")))
+    got = {tuple(r) for r in joins.within_edits(left, "t", right, "w", 2).collect()}
+    assert got == {(t, w, distance(t, w)) for t in texts for w in menu if distance(t, w) <= 2}
