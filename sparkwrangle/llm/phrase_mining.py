@@ -4,7 +4,8 @@ Phrases of all lengths are counted in the same scans (dynamic itemset counting).
 lies in shards that are scanned in turn, again and again. After each shard, a phrase whose
 first and last words have both been seen often enough as phrases of their own begins to be
 counted, wherever the scan is; it is done after one full cycle. Long phrases so start while
-short ones are still being counted, and the scans end when every phrase has had its cycle.
+short ones are still being counted, and the scans end when every phrase has had its cycle:
+a frequent phrase is known as such after as many cycles as it has words, at the latest.
 
 During the scans counts are kept by hash in a table of fixed size, which can only be too
 high. A last scan counts exactly what may be frequent by that table.
@@ -13,14 +14,17 @@ high. A last scan counts exactly what may be frequent by that table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.arrays import blocks, gather, mix, span_keys
 from sparkwrangle.llm.storage import stored
+from sparkwrangle.llm.workers import release_memory
 from sparkwrangle.session import run_dir, ship_package
 from sparkwrangle.sources.tables import read_table
 
@@ -28,8 +32,11 @@ SHARDS = 4
 SLOT_BITS = 24
 SLICE_BITS = 16
 BLOCK_CHARS = 1 << 21
-#: Words that a task counts before it sends its counts on.
+#: Words in a stored row, about. Workers get some thousand rows at once.
+ROW_WORDS = 1 << 7
+#: Words that are worth a task of their own, and the most that a task adds up.
 TASK_WORDS = 1 << 22
+MOST_WORDS = 1 << 26
 NEVER = np.uint8(255)
 #: Counts by slot stop here. A greater limit only lets more phrases through to the exact count.
 MOST = 127
@@ -62,7 +69,7 @@ def _with_breaks(keys: np.ndarray, piece: np.ndarray) -> np.ndarray:
 
 
 def _sequences(docs: DataFrame, shards: int) -> DataFrame:
-    """``shard, lang, words, size``: the word hashes of many texts at a time, and their number."""
+    """``shard, lang, words, size``: word hashes in short rows, each of whole pieces, and their number."""
     path = run_dir(docs.sparkSession, "word_sequences")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,91 +80,101 @@ def _sequences(docs: DataFrame, shards: int) -> DataFrame:
             for (lang, shard), texts in groups.items():
                 for a, b in blocks(texts, BLOCK_CHARS):
                     data, start, _, piece = split_pieces(texts[a:b])
-                    words = _with_breaks(word_keys(data, start), piece).tobytes()
-                    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "lang": [lang], "words": [words], "size": [len(start)]})
+                    words = np.append(_with_breaks(word_keys(data, start), piece), np.uint64(0))
+                    ends = np.flatnonzero(words == 0) + 1
+                    cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(ROW_WORDS, len(words), ROW_WORDS))], [0, len(words)]))
+                    rows = [words[i:j].tobytes() for i, j in pairwise(cuts)]
+                    yield pa.record_batch({"shard": pa.array([shard] * len(rows), pa.int32()), "lang": [lang] * len(rows),
+                                           "words": rows, "size": np.add.reduceat(words > 0, cuts[:-1], dtype=np.int64)})
 
     docs.mapInArrow(read, "shard int, lang string, words binary, size long").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema("lang string, words binary, size long, shard int").parquet(path)
 
 
-def _tasks(sequences: DataFrame) -> DataFrame:
-    """Rows for counting, dealt so that a task has enough words to add many of them up itself."""
-    words = sequences.agg(F.sum("size")).first()[0] or 0
-    return sequences.select("lang", "words").coalesce(max(1, words // TASK_WORDS))
+def _tasks(sequences: DataFrame, words: int) -> DataFrame:
+    """Rows for counting, dealt to few tasks: each sends on all phrases it has found, however often they occur in it."""
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    return sequences.select("lang", "words").coalesce(max(1, min(words // TASK_WORDS, cores), words // MOST_WORDS))
 
 
-def phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, longest: int
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """Languages and word hashes, many rows of one language at a time."""
+    for batch in batches:
+        langs, words = batch.columns
+        for lang in langs.unique():
+            rows = words.filter(pc.equal(langs, lang)).to_pylist()
+            for a, b in blocks(rows, BLOCK_CHARS):
+                yield lang.as_py(), np.frombuffer(b"".join(rows[a:b]), np.uint64)
+
+
+def phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, longest: int, shards: int
             ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length: where phrases begin whose two next shorter parts were frequent by ``step``,
+    """For each length: where phrases begin whose shorter parts were all frequent by ``step``,
     their hashes and slots, and the step from which they count."""
     shift = np.uint64(65 - len(since).bit_length())
     at = np.flatnonzero(words)
     name = span_keys(np.frombuffer(lang.encode() + b".", np.uint8).astype(np.uint64) + np.uint64(1), np.zeros(1, np.int64))
-    hashed, slot, begin = words ^ name, np.zeros(len(words), np.int64), np.zeros(len(at), np.uint8)
-    hashed = mix(hashed)
+    hashed, slot, begin = mix(words ^ name), np.zeros(len(words), np.int64), np.zeros(len(words), np.uint8)
     for length in range(1, longest + 1):
         slot[at] = (hashed[at] >> shift).astype(np.int64)
-        yield length, at, hashed[at], slot[at], begin
+        yield length, at, hashed[at], slot[at], begin[at]
         if length == longest:
             break
+        begin[at] = np.maximum(begin[at], since[slot[at]])  # a shared slot may be full before the phrase's own parts are known
         frequent = np.zeros(len(words) + 1, bool)
-        frequent[at[since[slot[at]] <= step]] = True
+        frequent[at[begin[at] <= min(step, shards * length)]] = True
         at = np.flatnonzero(frequent[:-1] & frequent[1:])
-        begin = np.maximum(since[slot[at]], since[slot[at + 1]])
+        begin[at] = np.maximum(begin[at], begin[at + 1])
         hashed[at] = mix(hashed[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + length])
 
 
-def _scan(sequences: DataFrame, since, step: int, shards: int, longest: int, enough: int) -> np.ndarray:
+def _scan(rows: DataFrame, since, step: int, shards: int, longest: int, enough: int) -> np.ndarray:
     """Occurrences of the phrases that count at this step by slot, in one shard; numbers stop growing at ``enough``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.uint8)
-        for batch in batches:
-            for lang, words in zip(*(c.to_pylist() for c in batch.columns)):
-                found = [slot[begin.astype(np.int64) + shards > step] for *_, slot, begin in
-                         phrases(np.frombuffer(words, np.uint64), lang, since.value, step, longest)]
-                slot, n = np.unique(np.concatenate(found), return_counts=True)
-                total[slot] = np.minimum(total[slot] + n, enough)
+        for lang, words in _rows(batches):
+            found = [slot[begin.astype(np.int64) + shards > step] for *_, slot, begin in
+                     phrases(words, lang, since.value, step, longest, shards)]
+            slot, n = np.unique(np.concatenate(found), return_counts=True)
+            total[slot] = np.minimum(total[slot] + n, enough)
         for part in range(0, len(total), 1 << SLICE_BITS):
-            slot = np.flatnonzero(total[part:part + (1 << SLICE_BITS)])
-            if len(slot):
+            if total[part:part + (1 << SLICE_BITS)].any():
                 yield pa.record_batch({"slice": pa.array([part >> SLICE_BITS], pa.int32()),
-                                       "slots": [slot.astype(np.uint16).tobytes()], "n": [total[part + slot].tobytes()]})
+                                       "total": [total[part:part + (1 << SLICE_BITS)].tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLICE_BITS, np.int64)
+        total = np.zeros(1 << SLICE_BITS, np.uint8)
         for batch in batches:
-            for slots, n in zip(batch.column("slots").to_pylist(), batch.column("n").to_pylist()):
-                total[np.frombuffer(slots, np.uint16)] += np.frombuffer(n, np.uint8)
+            for some in batch.column("total"):
+                total = np.minimum(total + np.frombuffer(some.as_buffer(), np.uint8), enough)
             part = batch.column("slice")[:1]
-        yield pa.record_batch({"slice": part, "total": [np.minimum(total, enough).astype(np.uint8).tobytes()]})
+        yield pa.record_batch({"slice": part, "total": [total.tobytes()]})
 
-    counted = (_tasks(sequences.where(F.col("shard") == step % shards))
-               .mapInArrow(count, "slice int, slots binary, n binary")
-               .groupBy("slice").applyInArrow(add, "slice int, total binary"))
+    counted = rows.mapInArrow(count, "slice int, total binary").groupBy("slice").applyInArrow(add, "slice int, total binary").toArrow()
     out = np.zeros(1 << SLOT_BITS, np.uint8)
-    for row in counted.collect():
-        out[row["slice"] << SLICE_BITS:(row["slice"] + 1) << SLICE_BITS] = np.frombuffer(row["total"], np.uint8)
+    for part, total in zip(counted["slice"].to_pylist(), counted["total"]):
+        out[part << SLICE_BITS:(part + 1) << SLICE_BITS] = np.frombuffer(total.as_buffer(), np.uint8)
     return out
 
 
-def _frequent_slots(sequences: DataFrame, min_count: int, longest: int, shards: int) -> np.ndarray:
-    """Scan the shards in turn until every phrase has had its cycle; slots that reached ``min_count`` are 0."""
+def _frequent_slots(sequences: DataFrame, words: int, min_count: int, longest: int, shards: int) -> np.ndarray:
+    """Scan the shards in turn until every phrase has had its cycle; for each slot the step at which it reached ``min_count``."""
     spark = sequences.sparkSession
     enough = min(min_count, MOST)
     total = np.zeros(1 << SLOT_BITS, np.uint8)
     since = np.full(1 << SLOT_BITS, NEVER)
     step = last = 0
-    while step < last + shards:
+    while step < min(last + shards, longest * shards):
         shared = spark.sparkContext.broadcast(since)
-        total += _scan(sequences, shared, step, shards, longest, enough)
+        total += _scan(_tasks(sequences.where(F.col("shard") == step % shards), words // shards), shared, step, shards, longest, enough)
         np.minimum(total, enough, out=total)
         shared.destroy()
+        release_memory()
         step += 1
         new = (total >= enough) & (since == NEVER)
         if new.any():
             since[new], last = step, step
-    since[since != NEVER] = 0
     return since
 
 
@@ -168,24 +185,25 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, longest: int = 4, text:
     ``words`` lists 64-bit hashes of the phrase's words; an empty list stands for all words of
     the language together. Null languages are ``und``, null texts are empty.
     """
+    if longest * shards >= NEVER:
+        raise ValueError(f"longest * shards must be less than {NEVER}")
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     sequences = _sequences(docs, shards)
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_slots(sequences, min_count, longest, shards))
+    total = sequences.agg(F.sum("size")).first()[0] or 0
+    since = docs.sparkSession.sparkContext.broadcast(_frequent_slots(sequences, total, min_count, longest, shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, words in zip(*(c.to_pylist() for c in batch.columns)):
-                words = np.frombuffer(words, np.uint64)
-                yield pa.record_batch({"lang": [name], "words": pa.array([[]], pa.list_(pa.int64())), "n": [int((words > 0).sum())]})
-                for length, at, hashed, slot, _ in phrases(words, name, frequent.value, 0, longest):
-                    kept = frequent.value[slot] == 0
-                    _, which, n = np.unique(hashed[kept], return_index=True, return_counts=True)
-                    some = words[at[kept][which][:, None] + np.arange(length)].view(np.int64)
-                    lists = pa.ListArray.from_arrays(np.arange(len(which) + 1, dtype=np.int32) * length, some.ravel())
-                    yield pa.record_batch({"lang": pa.array([name] * len(which), pa.string()), "words": lists, "n": n.astype(np.int64)})
-
-    return (_tasks(sequences).mapInArrow(count, "lang string, words array<long>, n long")
+        for name, words in _rows(batches):
+            yield pa.record_batch({"lang": [name], "words": pa.array([[]], pa.list_(pa.int64())), "n": [int((words > 0).sum())]})
+            for length, at, hashed, slot, begin in phrases(words, name, since.value, longest * shards, longest, shards):
+                kept = np.maximum(begin, since.value[slot]) <= length * shards
+                _, which, n = np.unique(hashed[kept], return_index=True, return_counts=True)
+                some = words[at[kept][which][:, None] + np.arange(length)].view(np.int64)
+                lists = pa.ListArray.from_arrays(np.arange(len(which) + 1, dtype=np.int32) * length, some.ravel())
+                yield pa.record_batch({"lang": pa.array([name] * len(which), pa.string()), "words": lists, "n": n.astype(np.int64)})
+
+    return (_tasks(sequences, total).mapInArrow(count, "lang string, words array<long>, n long")
             .groupBy("lang", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.size("words") == 0)))
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sparkwrangle.llm import phrase_mining
@@ -60,5 +61,13 @@ def test_words_that_become_frequent_late_are_counted_in_full(spark, monkeypatch)
     assert sorted(map(tuple, phrase_mining.collocations(df).collect())) == plain(rows, 30, 2000)
 
 
+def test_phrases_count_from_when_all_their_parts_are_known():
+    since, begins = np.full(1 << 16, 255, np.uint8), []
+    for length, _, _, slot, begin in phrase_mining.phrases(np.array([11, 12, 13, 0], np.uint64), "en", since, step=3, longest=3, shards=4):
+        begins.append(set(begin.tolist()))
+        since[slot] = {1: 3, 2: 1}.get(length, 255)  # other phrases have filled the pairs' slots before the words were frequent
+    assert begins == [{0}, {3}, {3}]
+
+
 def test_no_documents(spark):
     assert phrase_mining.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
