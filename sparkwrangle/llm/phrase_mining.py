@@ -8,7 +8,9 @@ short ones are still being counted, and the scans end when every phrase has had
 a frequent phrase is known as such after as many cycles as it has words, at the latest.
 
 During the scans counts are kept by hash in a table of fixed size, which can only be too
-high. A last scan counts exactly what may be frequent by that table.
+high. What may be frequent by that table is then counted exactly, first the words and then
+the longer phrases. Frequent words get numbers, so that a phrase takes few bytes on its way
+to where its counts are added up, even if the table is full and lets most phrases through.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ ROW_WORDS = 1 << 7
 #: Words that are worth a task of their own, and the most that a task adds up.
 TASK_WORDS = 1 << 22
 MOST_WORDS = 1 << 26
+#: Phrases that a task holds before it sends them on, and words in the corpus for each part in which they are added up.
+HELD_PHRASES = 1 << 22
+PART_WORDS = 1 << 21
 NEVER = np.uint8(255)
 #: Counts by slot stop here. A greater limit only lets more phrases through to the exact count.
 MOST = 127
@@ -87,7 +92,8 @@ def _sequences(docs: DataFrame, shards: int) -> DataFrame:
                     yield pa.record_batch({"shard": pa.array([shard] * len(rows), pa.int32()), "lang": [lang] * len(rows),
                                            "words": rows, "size": np.add.reduceat(words > 0, cuts[:-1], dtype=np.int64)})
 
-    docs.mapInArrow(read, "shard int, lang string, words binary, size long").write.partitionBy("shard").parquet(path)
+    found = docs.mapInArrow(read, "shard int, lang string, words binary, size long")
+    found.write.partitionBy("shard").option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema("lang string, words binary, size long, shard int").parquet(path)
 
 
@@ -134,20 +140,20 @@ def _scan(rows: DataFrame, since, step: int, shards: int, longest: int, enough:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.uint8)
         for lang, words in _rows(batches):
-            found = [slot[begin.astype(np.int64) + shards > step] for *_, slot, begin in
+            found = [slot[(begin.astype(np.int64) + shards > step) & (since.value[slot] == NEVER)] for *_, slot, begin in
                      phrases(words, lang, since.value, step, longest, shards)]
             slot, n = np.unique(np.concatenate(found), return_counts=True)
             total[slot] = np.minimum(total[slot] + n, enough)
         for part in range(0, len(total), 1 << SLICE_BITS):
             if total[part:part + (1 << SLICE_BITS)].any():
                 yield pa.record_batch({"slice": pa.array([part >> SLICE_BITS], pa.int32()),
-                                       "total": [total[part:part + (1 << SLICE_BITS)].tobytes()]})
+                                       "total": [pa.compress(total[part:part + (1 << SLICE_BITS)].tobytes(), "zstd", asbytes=True)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLICE_BITS, np.uint8)
         for batch in batches:
             for some in batch.column("total"):
-                total = np.minimum(total + np.frombuffer(some.as_buffer(), np.uint8), enough)
+                total = np.minimum(total + np.frombuffer(pa.decompress(some.as_buffer(), len(total), "zstd"), np.uint8), enough)
             part = batch.column("slice")[:1]
         yield pa.record_batch({"slice": part, "total": [total.tobytes()]})
 
@@ -178,33 +184,127 @@ def _frequent_slots(sequences: DataFrame, words: int, min_count: int, longest: i
     return since
 
 
+def _counted_words(rows: DataFrame, since, min_count: int, shards: int) -> DataFrame:
+    """``lang, word, n``: hashes of the frequent words of each language; word 0 stands for all its words together."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _rows(batches):
+            _, at, _, slot, _ = next(phrases(words, lang, since.value, 0, 1, shards))
+            word, n = np.unique(words[at[since.value[slot] <= shards]], return_counts=True)
+            yield pa.record_batch({"lang": pa.array([lang] * (len(word) + 1), pa.string()), "word": np.append(word, np.uint64(0)).view(np.int64),
+                                   "n": np.append(n, len(at)).astype(np.int64)})
+
+    return (rows.mapInArrow(count, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= min_count) | (F.col("word") == 0)))
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases by hash, each once; a row has the numbers of the phrase's words and, last, the sum of its counts."""
+    key, rows = (np.concatenate(x) for x in zip(*parts))
+    key, first, which = np.unique(key, return_index=True, return_inverse=True)
+    n = np.bincount(which, rows[:, -1])
+    rows = rows[first]
+    rows[:, -1] = n
+    return key, rows
+
+
+def pack(rows: np.ndarray) -> bytes:
+    """A table of 32-bit numbers, compressed column by column and byte by byte."""
+    return pa.compress(rows.view(np.uint8).reshape(len(rows), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: pa.Buffer, size: int, width: int) -> np.ndarray:
+    columns = np.frombuffer(pa.decompress(data, 4 * size * width, "zstd"), np.uint8).reshape(-1, size)
+    return np.ascontiguousarray(columns.T).view(np.uint32)
+
+
+def _counted_phrases(rows: DataFrame, known, since, min_count: int, longest: int, shards: int, parts: int) -> DataFrame:
+    """``lang, words, n``: the frequent phrases of two words or more, as lists of word numbers."""
+
+    def send(lang: str, key: np.ndarray, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+        part = (key % np.uint64(parts)).astype(np.int32)
+        order = np.lexsort((*table.T[-2::-1], part))
+        part, table = part[order], table[order]
+        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        for a, b in pairwise(cuts.tolist()):
+            yield pa.record_batch({"lang": pa.array([lang]), "part": part[a:a + 1], "size": pa.array([b - a], pa.int32()), "data": [pack(table[a:b])]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list] = {}
+        waiting = 0
+        for lang, words in _rows(batches):
+            number = np.searchsorted(known.value[:-1], words)
+            words = np.where(known.value[number] == words, words, np.uint64(0))  # no frequent phrase has a rare word
+            for length, at, hashed, slot, begin in phrases(words, lang, since.value, longest * shards, longest, shards):
+                kept = np.maximum(begin, since.value[slot]) <= length * shards
+                if length > 1 and kept.any():
+                    key, which, n = np.unique(hashed[kept], return_index=True, return_counts=True)
+                    table = np.zeros((len(key), longest + 1), np.uint32)
+                    table[:, :length] = number[at[kept][which][:, None] + np.arange(length)] + 1
+                    table[:, -1] = n
+                    held.setdefault(lang, []).append((key, table))
+                    waiting += len(key)
+            if waiting > HELD_PHRASES:
+                for name in held:
+                    held[name] = [_merged(held[name])]
+                waiting = sum(len(key) for [(key, _)] in held.values())
+                if waiting > HELD_PHRASES // 2:
+                    for name, [found] in held.items():
+                        yield from send(name, *found)
+                    held, waiting = {}, 0
+        for name in list(held):
+            yield from send(name, *_merged(held.pop(name)))
+        release_memory()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = []
+        for batch in batches:
+            lang = batch.column("lang")[0].as_py()
+            tables += [unpack(data.as_buffer(), size.as_py(), longest + 1) for size, data in zip(batch.column("size"), batch.column("data"))]
+        table = np.concatenate(tables)
+        table = table[np.lexsort(table.T[-2::-1])]
+        first = np.flatnonzero(np.append(True, (table[1:, :-1] != table[:-1, :-1]).any(axis=1)))
+        n = np.add.reduceat(table[:, -1], first, dtype=np.int64)
+        words, n = table[first[n >= min_count], :-1], n[n >= min_count]
+        ends = np.append(0, np.cumsum((words > 0).sum(axis=1))).astype(np.int32)
+        yield pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()),
+                               "words": pa.ListArray.from_arrays(ends, words[words > 0].astype(np.int32)), "n": n})
+
+    return (rows.mapInArrow(count, "lang string, part int, size int, data binary").groupBy("lang", "part")
+            .applyInArrow(add, "lang string, words array<int>, n long"))
+
+
 def phrase_counts(docs: DataFrame, min_count: int = 30, longest: int = 4, text: str = "text", lang: str = "lang",
-                  shards: int = SHARDS) -> DataFrame:
-    """``lang, words, n``: every phrase that occurs at least ``min_count`` times in a language.
+                  shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+    """``lang, words, n``: every phrase that occurs at least ``min_count`` times in a language; and ``id, word``.
 
-    ``words`` lists 64-bit hashes of the phrase's words; an empty list stands for all words of
-    the language together. Null languages are ``und``, null texts are empty.
+    ``words`` lists the ids of the phrase's words, and the second table has the 64-bit hash of
+    the word behind each id. An empty list stands for all words of the language together. Null
+    languages are ``und``, null texts are empty.
     """
     if longest * shards >= NEVER:
         raise ValueError(f"longest * shards must be less than {NEVER}")
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     sequences = _sequences(docs, shards)
     total = sequences.agg(F.sum("size")).first()[0] or 0
-    since = docs.sparkSession.sparkContext.broadcast(_frequent_slots(sequences, total, min_count, longest, shards))
+    since = spark.sparkContext.broadcast(_frequent_slots(sequences, total, min_count, longest, shards))
+    rows = _tasks(sequences, total)
+    words = stored(_counted_words(rows, since, min_count, shards), "frequent_words")
+    hashes = words.where("word != 0").select("word").distinct().toArrow()["word"].to_numpy().view(np.uint64)
+    known = spark.sparkContext.broadcast(np.append(np.sort(hashes), np.uint64(0)))  # the zero is for words beyond the last
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, words in _rows(batches):
-            yield pa.record_batch({"lang": [name], "words": pa.array([[]], pa.list_(pa.int64())), "n": [int((words > 0).sum())]})
-            for length, at, hashed, slot, begin in phrases(words, name, since.value, longest * shards, longest, shards):
-                kept = np.maximum(begin, since.value[slot]) <= length * shards
-                _, which, n = np.unique(hashed[kept], return_index=True, return_counts=True)
-                some = words[at[kept][which][:, None] + np.arange(length)].view(np.int64)
-                lists = pa.ListArray.from_arrays(np.arange(len(which) + 1, dtype=np.int32) * length, some.ravel())
-                yield pa.record_batch({"lang": pa.array([name] * len(which), pa.string()), "words": lists, "n": n.astype(np.int64)})
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = batch.column("word").to_numpy().view(np.uint64)
+            ids = np.where(word > 0, np.searchsorted(known.value[:-1], word) + 1, 0)
+            yield pa.record_batch({"lang": batch.column("lang"), "id": ids.astype(np.int32), "word": batch.column("word"), "n": batch.column("n")})
 
-    return (_tasks(sequences, total).mapInArrow(count, "lang string, words array<long>, n long")
-            .groupBy("lang", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.size("words") == 0)))
+    words = words.mapInArrow(number, "lang string, id int, word long, n long")
+    single = words.select("lang", F.expr("filter(array(id), x -> x > 0)").alias("words"), "n")
+    longer = _counted_phrases(rows, known, since, min_count, longest, shards, total // PART_WORDS + 1)
+    return single.unionByName(longer), words.where("id > 0").select("id", "word").distinct()
 
 
 def _word_texts(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
@@ -260,13 +360,14 @@ def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, top: in
 
     Null languages are ``und``; null and empty texts have no words; repeated rows count each time.
     """
-    found = stored(phrase_counts(docs, min_count, longest, text, lang), "phrases")
+    found, ids = phrase_counts(docs, min_count, longest, text, lang)
+    found = stored(found, "phrases")
     order = F.col("score").desc(), F.col("a").desc()
     best = _scored(found)
     for keys in (["lang", F.pmod(F.hash("words"), F.lit(64))], ["lang"]):  # a large language is first cut down in parts
         best = best.withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("place") <= top)
     best = stored(best.drop("place"), "collocations")
-    spelled = best.select("lang", "words", F.posexplode("words").alias("at", "word"))
+    spelled = best.select("lang", "words", F.posexplode("words").alias("at", "id")).join(ids, "id")
     names = _word_texts(docs, text, spelled)
     phrase = (spelled.join(names, "word").groupBy("lang", "words")
               .agg(F.array_sort(F.collect_list(F.struct("at", "name"))).alias("parts"))

@@ -69,5 +69,23 @@ def test_phrases_count_from_when_all_their_parts_are_known():
     assert begins == [{0}, {3}, {3}]
 
 
+def test_phrases_sent_on_in_many_small_messages_are_added_up(spark, monkeypatch):
+    monkeypatch.setattr(phrase_mining, "HELD_PHRASES", 40)
+    monkeypatch.setattr(phrase_mining, "PART_WORDS", 500)
+    monkeypatch.setattr(phrase_mining, "BLOCK_CHARS", 2000)
+    rows = invented(7, 300)
+    df = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert sorted(map(tuple, phrase_mining.collocations(df).collect())) == plain(rows, 30, 2000)
+
+
+def test_a_phrase_takes_few_bytes_on_its_way():
+    rng = np.random.default_rng(1)
+    words = np.unique((rng.pareto(1, (50_000, 4)) * 20).astype(np.uint32) % 60_000 + 1, axis=0)
+    table = np.append(words, np.ones((len(words), 1), np.uint32), axis=1)
+    data = phrase_mining.pack(table)
+    assert (phrase_mining.unpack(data, len(table), 5) == table).all()
+    assert len(data) < 8 * len(table)  # less than the hash of a single word
+
+
 def test_no_documents(spark):
     assert phrase_mining.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
