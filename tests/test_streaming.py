@@ -42,6 +42,20 @@ def test_daily_stats_stream_survives_restart_and_late_rows(spark, folders):
         assert all(abs(a - b) < 1e-9 for a, b in zip(g[2:], w[2:]))
 
 
+def test_daily_stats_state_does_not_grow_with_shuffle_partitions(spark, folders):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.createDataFrame([_trip(1, 3, 8, 2, 1.5)], SCHEMAS["taxi_trips"]).write.parquet(folders["source"])
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        query = start_daily_stats(spark, folders["source"], folders["table"], folders["checkpoint"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] <= 4
+    assert read_daily_stats(spark, folders["table"]).count() == 1
+
+
 def test_frame_stream_equals_batch(spark, folders):
     rng = np.random.default_rng(3)
     rows = []
