@@ -67,7 +67,8 @@ def test_peak_load_with_long_trips_and_shared_moments(spark):
             n = sum(a <= at < b for a, b in own)
             if n > want.get((vendor, at.date()), (0, None))[0]:
                 want[vendor, at.date()] = n, at
-    got = fleets.vendor_peak_load(trips(spark, rows + rows[:50])).collect()
+    unknown = [rows[0] | {"trip_id": 1000, "vendor_id": None, "tpep_dropoff_datetime": start + timedelta(days=5)}]  # no row without a vendor
+    got = fleets.vendor_peak_load(trips(spark, rows + rows[:50] + unknown)).collect()
     assert {(r.vendor_id, r.day): (r.peak, r.peak_at) for r in got} == want
 
 

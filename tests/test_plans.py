@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from sparkwrangle.plans import categories, census, deliveries, exams, menu, prices, reviews, trips
+from sparkwrangle.plans import categories, census, deliveries, exams, fleets, menu, prices, reviews, trips
 
 
 def _plan(df) -> str:
@@ -42,3 +42,8 @@ def test_group_limits_run_before_the_shuffle(spark, sf001):
         limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
         exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
         assert limits and exchanges and max(limits) > min(exchanges)  # a partial limit sits below the exchange
+
+
+def test_peak_load_reads_trips_once_and_joins_nothing(spark, sf001):
+    plan = fleets.vendor_peak_load_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
