Interpolation: the rows are shuffled twice instead of five times

Symptom: trip_interpolate shuffled nearly four times the size of the trip table.
Evidence: On 1.2 million trips (38 MB) it wrote 142 MB and read 151 MB of shuffle data. After the rows were sorted into ranges, joins with small tables of offsets and edge values moved all of them again, before and after the window functions.
Fix: Places are counted within a range, so no offsets are joined to the rows. Values from other ranges are needed only by groups that go on there, at most two in a range; this small table is broadcast.
Effect: at 1 GB of input CPU 235 -> 233 s, shuffle 1.34 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 808 -> 616 s, shuffle 7.77 -> 3.30 GB, spill 2.43 -> 0.41 GB, read 2.45 -> 2.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1141 -> 1476 MB; with hot keys, at 1 GB of input CPU 282 -> 205 s, shuffle 1.34 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -39,9 +39,12 @@ def _group_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def bucket_offsets(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and range: its rows ``_bn``, and ``_off``, which turns ``_local`` into the place in the group."""
-    counts = ranged.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"), F.min("_local").alias("_from"))
+def bucket_offsets(ranged: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Per group and range: its rows ``_bn``, and ``_off``, which turns ``_local`` into the place in the group.
+
+    ``more`` are further aggregates of these rows.
+    """
+    counts = ranged.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"), F.min("_local").alias("_from"), *more)
     earlier = _group_window(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("_off", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)) - F.col("_from")).drop("_from")
 
@@ -88,13 +91,13 @@ def with_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence,
 
 
 def _carry(edges: DataFrame, keys: list[str], edge: str, forward: bool, out: str) -> DataFrame:
-    """Per (group, bucket): the nearest non-NULL ``edge`` of an earlier (later) bucket.
+    """``edges`` with the nearest non-NULL ``edge`` of an earlier (later) bucket of the group.
 
     ``edges`` has one row per group and bucket, so this window is small.
     """
     border = F.col(BUCKET) if forward else F.col(BUCKET).desc()
     w = _group_window(keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    return edges.select(*keys, BUCKET, F.last(edge, ignorenulls=True).over(w).alias(out))
+    return edges.withColumn(out, F.last(edge, ignorenulls=True).over(w))
 
 
 def fill_along(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
@@ -123,35 +126,39 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
                        value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Linear interpolation in row position within each group; edge NULLs stay NULL.
 
-    One bucketed pass numbers the rows; the nearest known (position, value) before and
-    after each row comes from running windows inside its bucket, or else from a carry
-    table with one row per group and bucket.
+    The nearest known (position, value) before and after each row comes from running windows
+    inside its bucket, or else from a table of the groups that go on in other buckets. A bucket
+    holds at most two of these, its first and its last group, so the table is broadcast.
     """
     keys, order_by = list(keys), list(order_by)
     w = in_ranges(df, keys, order_by, buckets)
-    offsets = bucket_offsets(w, keys).select(*keys, BUCKET, "_off")
-    known = F.when(F.col(value).isNotNull(), F.struct(
-        (F.col("_off") + F.col("_local")).alias("p"), F.col(value).cast("double").alias("v")))
-    placed = join_keys(w, offsets, keys + [BUCKET], "left").withColumn("_pv", known)
+    number = F.col(value).cast("double")
+    place = F.when(F.col(value).isNotNull(), F.col("_local"))
     part = Window.partitionBy(*keys, BUCKET)
-    fwd = part.orderBy(F.col("_local")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = part.orderBy(F.col("_local").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (placed.withColumn("_prev_in", F.last("_pv", ignorenulls=True).over(fwd))
-            .withColumn("_next_in", F.last("_pv", ignorenulls=True).over(bwd)))
-    has = F.col("_pv").isNotNull()
-    edges = placed.groupBy(*keys, BUCKET).agg(
-        F.max_by(F.col("_pv"), F.when(has, F.col("_local"))).alias("_last"),
-        F.min_by(F.col("_pv"), F.when(has, F.col("_local"))).alias("_first"))
-    carry = join_keys(_carry(edges, keys, "_last", True, "_carry_prev"),
-                      _carry(edges, keys, "_first", False, "_carry_next"), keys + [BUCKET], "inner")
-    both = join_keys(runs, carry, keys + [BUCKET], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_carry_prev"))
-    nxt = F.coalesce(F.col("_next_in"), F.col("_carry_next"))
-    pos = F.col("_off") + F.col("_local")
-    interp = prev["v"] + (nxt["v"] - prev["v"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"])
-    filled = (F.when(F.col(value).isNotNull(), F.col(value).cast("double"))
-              .when(nxt["p"] == prev["p"], prev["v"]).otherwise(interp))
-    return both.withColumn(out, filled).select(*df.columns, out)
+    runs = w
+    for side, order in (("prev", F.col("_local")), ("next", F.col("_local").desc())):
+        so_far = part.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        runs = runs.withColumns({f"_{side}_p": F.last(place, ignorenulls=True).over(so_far),
+                                 f"_{side}_v": F.last(value, ignorenulls=True).over(so_far)})
+
+    edges = bucket_offsets(w, keys, F.min(place).alias("_first_p"), F.min_by(number, place).alias("_first_v"),
+                           F.max(place).alias("_last_p"), F.max_by(number, place).alias("_last_v"))
+    for edge in ("_first", "_last"):
+        edges = edges.withColumn(edge, F.when(F.col(edge + "_p").isNotNull(), F.struct(
+            (F.col("_off") + F.col(edge + "_p")).alias("p"), F.col(edge + "_v").alias("v"))))
+    carry = _carry(_carry(edges, keys, "_last", True, "_carry_prev"), keys, "_first", False, "_carry_next")
+    carry = (carry.where("_carry_prev IS NOT NULL OR _carry_next IS NOT NULL")
+             .select(*keys, BUCKET, "_off", "_carry_prev", "_carry_next"))
+    both = join_keys(runs, F.broadcast(carry), keys + [BUCKET], "left")
+
+    def nearest(side: str) -> tuple[Column, Column]:
+        other = F.col("_carry_" + side)
+        return (F.coalesce(F.col(f"_{side}_p"), other["p"] - F.col("_off")),
+                F.coalesce(F.col(f"_{side}_v").cast("double"), other["v"]))
+
+    (p0, v0), (p1, v1) = nearest("prev"), nearest("next")
+    between = v0 + (v1 - v0) * (F.col("_local") - p0) / (p1 - p0)
+    return both.withColumn(out, F.coalesce(number, between)).select(*df.columns, out)
 
 
 @dataclass

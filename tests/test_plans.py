@@ -47,3 +47,9 @@ def test_group_limits_run_before_the_shuffle(spark, sf001):
 def test_peak_load_reads_trips_once_and_joins_nothing(spark, sf001):
     plan = fleets.vendor_peak_load_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_interpolation_deals_its_rows_once_after_ranging_them(spark, sf001):
+    plan = trips.trip_interpolate_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 3  # of the rows, and twice of the table with a row per group and range
