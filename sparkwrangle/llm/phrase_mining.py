@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwrangle.llm.arrays import blocks, gather, mix, span_keys
@@ -331,20 +331,42 @@ def _word_texts(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
     return docs.select(text).mapInArrow(read, "word long, name string").groupBy("word").agg(F.min("name").alias("name"))
 
 
-def _scored(found: DataFrame) -> DataFrame:
-    """Each phrase with its weakest cut: ``lang, words, a, l, r, score``; parts of longer phrases are dropped."""
+def _score(a: str, left: str, right: str) -> Column:
+    return F.expr(f"(2000000 * cast({a} AS decimal(20, 0))) div (cast({left} AS decimal(20, 0)) + {right})")
+
+
+def _contenders(found: DataFrame, top: int) -> DataFrame:
+    """``lang, words, a``: whole phrases, less those that ``top`` others of their language surely beat.
+
+    No part of a phrase is rarer than the phrase or more common than its own first and last word.
+    So the counts of these two words tell between which limits the score lies.
+    """
     many = found.where("size(words) > 1")
-    cuts = many.select("lang", "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
-    one, two = (found.select(F.col("lang").alias(f"lang_{x}"), F.col("words").alias(f"words_{x}"), F.col("n").alias(x)) for x in "lr")
-    cuts = (cuts.join(one, (F.col("lang") == F.col("lang_l")) & (F.expr("slice(words, 1, k)") == F.col("words_l")))
-            .join(two, (F.col("lang") == F.col("lang_r")) & (F.expr("slice(words, k + 1, size(words))") == F.col("words_r")))
-            .withColumn("score", F.expr("(2000000 * cast(a AS decimal(20, 0))) div (cast(l AS decimal(20, 0)) + r)")))
-    weakest = cuts.groupBy("lang", "words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "words", "a", "cut.*")
     inner = F.expr("flatten(transform(sequence(2, size(words) - 1), "
                    "m -> transform(sequence(1, size(words) - m + 1), i -> slice(words, i, m))))")
     longer = (many.where("size(words) > 2").select("lang", F.explode(inner).alias("words"), "n")
               .groupBy("lang", "words").agg(F.max("n").alias("longer")))
-    return weakest.join(longer, ["lang", "words"], "left").where("longer IS NULL OR 5 * longer < 4 * a")
+    whole = (many.join(longer, ["lang", "words"], "left").where("longer IS NULL OR 5 * longer < 4 * n")
+             .select("lang", "words", F.col("n").alias("a"), F.col("words")[0].alias("first"), F.element_at("words", -1).alias("last")))
+    single = found.where("size(words) = 1").select("lang", F.col("words")[0].alias("word"), "n")
+    for end in ("first", "last"):
+        whole = whole.join(single.select("lang", F.col("word").alias(end), F.col("n").alias("n_" + end)), ["lang", end]).drop(end)
+    whole = stored(whole.select("lang", "words", "a", _score("a", "n_first", "n_last").alias("least"),
+                                _score("a", "a", "greatest(n_first, n_last)").alias("most")), "whole_phrases")
+    as_good = F.sum("phrases").over(Window.partitionBy("lang").orderBy(F.desc("least")))  # a row per score, a million at most
+    limit = (whole.groupBy("lang", "least").agg(F.count("*").alias("phrases")).withColumn("as_good", as_good)
+             .where(F.col("as_good") >= top).groupBy("lang").agg(F.max("least").alias("limit")))
+    return whole.join(F.broadcast(limit), "lang", "left").where("limit IS NULL OR most >= limit").select("lang", "words", "a")
+
+
+def _scored(phrases: DataFrame, found: DataFrame) -> DataFrame:
+    """Each phrase with its weakest cut: ``lang, words, a, l, r, score``."""
+    cuts = phrases.select("lang", "words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
+    one, two = (found.select(F.col("lang").alias(f"lang_{x}"), F.col("words").alias(f"words_{x}"), F.col("n").alias(x)) for x in "lr")
+    cuts = (cuts.join(one, (F.col("lang") == F.col("lang_l")) & (F.expr("slice(words, 1, k)") == F.col("words_l")))
+            .join(two, (F.col("lang") == F.col("lang_r")) & (F.expr("slice(words, k + 1, size(words))") == F.col("words_r"))))
+    return (cuts.groupBy("lang", "words", "a").agg(F.min(F.struct(_score("a", "l", "r").alias("score"), "k", "l", "r")).alias("cut"))
+            .select("lang", "words", "a", "cut.l", "cut.r", "cut.score"))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, top: int = 2000, text: str = "text",
@@ -363,7 +385,7 @@ def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, top: in
     found, ids = phrase_counts(docs, min_count, longest, text, lang)
     found = stored(found, "phrases")
     order = F.col("score").desc(), F.col("a").desc()
-    best = _scored(found)
+    best = _scored(_contenders(found, top), found)
     for keys in (["lang", F.pmod(F.hash("words"), F.lit(64))], ["lang"]):  # a large language is first cut down in parts
         best = best.withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("place") <= top)
     best = stored(best.drop("place"), "collocations")

@@ -87,5 +87,14 @@ def test_a_phrase_takes_few_bytes_on_its_way():
     assert len(data) < 8 * len(table)  # less than the hash of a single word
 
 
+def test_only_phrases_that_may_be_among_the_best_are_cut(spark):
+    words = [("en", [i], 1000) for i in range(1, 401)]
+    pairs = [("en", [2 * i - 1, 2 * i], 5 * i) for i in range(1, 201)]
+    few = [("de", [1], 50), ("de", [2], 900), ("de", [1, 2], 30)]
+    found = spark.createDataFrame(words + pairs + few, "lang string, words array<int>, n long")
+    kept = {(r.lang, r.a) for r in phrase_mining._contenders(found, 5).collect()}
+    assert {("en", a) for a in range(980, 1001, 5)} | {("de", 30)} <= kept and len(kept) < 20
+
+
 def test_no_documents(spark):
     assert phrase_mining.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
